@@ -27,3 +27,19 @@ VIOLATES_SQL = (
     "OR CAST(hombres AS HUGEINT) + CAST(mujeres AS HUGEINT) > 9223372036854775807 "
     "OR CAST(hombres AS HUGEINT) + CAST(mujeres AS HUGEINT) < -9223372036854775808)"
 )
+
+
+def diff_sql(old: str, new: str, cols: list[str], keys: list[str]) -> str:
+    """Reference SQL of the keyed snapshot diff (all pairings, NULL keys never pair)."""
+    on = " AND ".join(f"o.{k} = n.{k}" for k in keys)
+    changed = " OR ".join(f"o.{c} IS DISTINCT FROM n.{c}" for c in cols if c not in keys) or "false"
+    o_cols = ", ".join(f"o.{c} AS old_{c}" for c in cols)
+    n_cols = ", ".join(f"n.{c} AS new_{c}" for c in cols)
+    o_null = ", ".join(f"CAST(NULL AS VARCHAR) AS old_{c}" for c in cols)
+    n_null = ", ".join(f"CAST(NULL AS VARCHAR) AS new_{c}" for c in cols)
+    return (
+        f"WITH o AS ({old}), n AS ({new}) "
+        f"SELECT {o_cols}, {n_cols}, 'MODIFICADO' AS TIPO_CAMBIO FROM o JOIN n ON {on} WHERE {changed} "
+        f"UNION ALL SELECT {o_cols}, {n_null}, 'ELIMINADO' FROM o WHERE NOT EXISTS (SELECT 1 FROM n WHERE {on}) "
+        f"UNION ALL SELECT {o_null}, {n_cols}, 'NUEVO' FROM n WHERE NOT EXISTS (SELECT 1 FROM o WHERE {on})"
+    )
