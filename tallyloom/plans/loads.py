@@ -454,16 +454,14 @@ def replay_keyed_loads(spark: SparkSession, root: str, store: TableStore, reques
     append), written before the next starts.  A year with no file is skipped.
     """
     for r in requests:
-        lines = _year_source(spark, root, r.year)
-        if lines is None:
+        kept = by_sex(_rows(spark, root).filter(F.col("source_file") == year_file_name(r.year)))
+        rows_in = kept.count()
+        if rows_in == 0 and _year_source(spark, root, r.year) is None:
             continue
-        kept = by_sex(
-            _rows(spark, root).filter(F.col("source_file") == year_file_name(r.year))
-        )
         newest = pick_per_key(kept, KEY_COLUMNS, ["ingested_at", "row_id"]).select(*FILE_COLUMNS)
         run_date = F.to_date(F.lit(r.requested_at))
-        rows_in = kept.count()
-        store.upsert(KEYED_TABLE, stamp(newest, run_date), KEY_COLUMNS, run_id=r.run_id, rows_in=rows_in)
+        store.upsert(KEYED_TABLE, stamp(newest, run_date), KEY_COLUMNS, run_id=r.run_id, rows_in=rows_in,
+                     unique_source=True)
         if raw:
             store.append(RAW_TABLE, stamp(kept.select(*FILE_COLUMNS), run_date), run_id=r.run_id)
 

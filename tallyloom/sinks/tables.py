@@ -58,6 +58,9 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._seq = None
+        # name -> (version, schema, rows) of what this store last wrote; saves
+        # schema inference and recounting on the next write.
+        self._known: dict[str, tuple[int, T.StructType, int]] = {}
 
     # -- file system -------------------------------------------------------------
     def _fs_path(self, path: str):
@@ -90,11 +93,21 @@ class TableStore:
         return v[-1] if v else None
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
-        """The table's rows (newest committed version unless ``version`` is given)."""
+        """The table's rows (newest committed version unless ``version`` is given).
+
+        Files appended with new columns are read with schema merging, so rows
+        written before a column existed show NULL in it.
+        """
         v = version or self.current_version(name)
         if v is None:
             raise LookupError(f"table {name!r} does not exist under {self.root}")
-        return self.spark.read.option("mergeSchema", "true").parquet(self._version_path(name, v))
+        path = self._version_path(name, v)
+        known = self._known.get(name)
+        if known and known[0] == v:
+            return self.spark.read.schema(known[1]).parquet(path)
+        fs, marker = self._fs_path(f"{path}/_WIDENED")
+        reader = self.spark.read.option("mergeSchema", "true") if fs.exists(marker) else self.spark.read
+        return reader.parquet(path)
 
     def history(self) -> DataFrame:
         """The audit records of every write, in write order."""
@@ -120,13 +133,18 @@ class TableStore:
 
     def _write_version(self, name: str, df: DataFrame) -> tuple[int, int]:
         version = (self.current_version(name) or 0) + 1
-        obs = Observation(f"rows_{name}_{version}")
+        obs = Observation(f"rows_{name}_{version}_{id(df)}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
             self._version_path(name, version)
         )
-        return version, int(obs.get["rows"])
+        rows = int(obs.get["rows"])
+        self._known[name] = (version, df.schema, rows)
+        return version, rows
 
     def _count(self, name: str) -> int:
+        known = self._known.get(name)
+        if known and known[0] == self.current_version(name):
+            return known[2]
         return self.read(name).count()
 
     def first_load(self, name: str, df: DataFrame, run_id: int | None = None) -> WriteRecord:
@@ -169,28 +187,37 @@ class TableStore:
             version, rows = self._write_version(name, df)
             return self._audit(name, "append", version, rows, rows, run_id)
         before = self._count(name)
-        aligned = align_to(self.read(name).schema, df)
-        obs = Observation(f"append_{name}_{self._seq}_{current}_{before}")
-        aligned.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(
-            self._version_path(name, current)
-        )
+        table_schema = self.read(name).schema
+        aligned = align_to(table_schema, df)
+        path = self._version_path(name, current)
+        present = {f.name.lower() for f in table_schema.fields}
+        added = [f for f in aligned.schema.fields if f.name.lower() not in present]
+        if added:
+            self.spark.createDataFrame([("widened",)], "note string").write.mode("overwrite").text(
+                f"{path}/_WIDENED"
+            )
+        obs = Observation(f"append_{name}_{current}_{before}_{id(df)}")
+        aligned.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
         rows = int(obs.get["rows"])
+        self._known[name] = (current, T.StructType(table_schema.fields + added), before + rows)
         return self._audit(name, "append", current, rows, before + rows, run_id)
 
     def upsert(self, name: str, df: DataFrame, keys: list[str], run_id: int | None = None,
-               rows_in: int | None = None) -> WriteRecord:
+               rows_in: int | None = None, unique_source: bool = False) -> WriteRecord:
         """Update rows whose key matches, insert the rest; never delete.
 
         When the table is absent the source is written as the first version, as is.
         A repeated source key that matches the table raises ``MergeConflictError``
-        before anything is written.  ``rows_in`` overrides the audited input count
-        (for a source reduced from more delivered lines).
+        before anything is written; ``unique_source`` skips that check for a source
+        already reduced to one row per key.  ``rows_in`` overrides the audited input
+        count (for a source reduced from more delivered lines).
         """
         if not self.exists(name):
             version, rows = self._write_version(name, df)
             return self._audit(name, "create", version, rows if rows_in is None else rows_in, rows, run_id)
         target = self.read(name)
-        check_no_conflicts(df, target, keys)
+        if not unique_source:
+            check_no_conflicts(df, target, keys)
         rows_in = df.count() if rows_in is None else rows_in
         version, after = self._write_version(name, merge_upsert(target, df, keys))
         return self._audit(name, "merge", version, rows_in, after, run_id)
