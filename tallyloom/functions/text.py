@@ -51,3 +51,18 @@ def normalize_name(text: Column | str) -> Column:
     """NFC, trimmed, inner white space collapsed; empty text becomes NULL."""
     v = collapse_space(nfc(text))
     return F.when(v != F.lit(""), v)
+
+
+def strip_accents(text: Column | str) -> Column:
+    """Text with combining marks removed after canonical decomposition ('ñ' -> 'n')."""
+    c = _c(text)
+    decomposed = F.when(
+        c.isNotNull(),
+        F.try_reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), c, F.lit(False)),
+    )
+    return F.regexp_replace(decomposed, r"\p{M}+", "")
+
+
+def match_key(text: Column | str) -> Column:
+    """Caseless, accent-free, space-normalised form used to match names."""
+    return case_fold(collapse_space(strip_accents(text)))
