@@ -37,9 +37,13 @@ def case_fold(text: Column | str) -> Column:
     )
 
 
+# White space trimmed at both ends: space, tab, newline, carriage return, form feed, vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_space(text: Column | str) -> Column:
     """Remove leading and trailing white space."""
-    return F.regexp_replace(_c(text), r"^\s+|\s+$", "")
+    return F.btrim(_c(text), F.lit(WHITE_SPACE))
 
 
 def collapse_space(text: Column | str) -> Column:
