@@ -241,29 +241,53 @@ def canonical_spellings(values: DataFrame, column: str) -> DataFrame:
     return counts.groupBy("_fold").agg(best.alias("_b")).select("_fold", F.col("_b.v").alias("_canonical"))
 
 
+def _per_distinct(values: DataFrame, column: str, outputs: dict) -> DataFrame:
+    """Evaluate expressions once per distinct value of ``column`` (NULL included).
+
+    Text normalisation calls into ICU; doing it per distinct spelling instead of
+    per line turns millions of calls into thousands.  The result is joined back
+    on the raw value (NULL-safe); adaptive execution broadcasts it when small.
+    """
+    distinct = values.select(column).distinct()
+    return distinct.select(F.col(column).alias("_raw"), *[e.alias(n) for n, e in outputs.items()])
+
+
 def census_normalized(spark: SparkSession, root: str) -> DataFrame:
     """Province, municipality and sex text of every line normalised for comparison.
 
     All three: NFC, trimmed, inner white space collapsed, empty as NULL.  Province
     also takes the letter case of the most frequent spelling of its case-folded
     form; sex maps caseless matches of the three labels to their published form and
-    anything else to NULL; municipality keeps its case.
+    anything else to NULL; municipality keeps its case.  Each distinct raw value is
+    normalised once and joined back to the lines.
     """
     rows = _rows(spark, root).select("row_id", "provincia", "municipio", "sexo")
-    spellings = canonical_spellings(rows, "provincia")
-    prov = normalize_name("provincia")
-    sex_fold = case_fold(normalize_name("sexo"))
-    sex = F.when(sex_fold == F.lit("ambos sexos"), F.lit(BOTH_SEXES)).when(
-        sex_fold == F.lit("hombres"), F.lit(MEN)
-    ).when(sex_fold == F.lit("mujeres"), F.lit(WOMEN))
-    lines = rows.select(
-        "row_id",
-        case_fold(prov).alias("_fold"),
-        normalize_name("municipio").alias("municipio"),
-        sex.alias("sexo"),
+    prov_counts = (
+        rows.groupBy("provincia").agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_v", normalize_name("provincia"))
+        .withColumn("_fold", case_fold("_v"))
+    )
+    best = F.min(F.struct((-F.col("_n")).alias("neg"), F.col("_v").alias("v")))
+    canon = (
+        prov_counts.filter(F.col("_v").isNotNull())
+        .groupBy("_fold", "_v").agg(F.sum("_n").alias("_n"))
+        .groupBy("_fold").agg(best.alias("_b"))
+        .select("_fold", F.col("_b.v").alias("_canonical"))
     )
-    return lines.join(spellings, "_fold", "left").select(
-        "row_id", F.col("_canonical").alias("provincia"), "municipio", "sexo"
+    prov_map = prov_counts.join(canon, "_fold", "left").select(F.col("provincia").alias("_raw"), "_canonical")
+    sex_fold = case_fold(normalize_name("sexo"))
+    sex_map = _per_distinct(rows, "sexo", {
+        "_sexo": F.when(sex_fold == F.lit("ambos sexos"), F.lit(BOTH_SEXES))
+        .when(sex_fold == F.lit("hombres"), F.lit(MEN))
+        .when(sex_fold == F.lit("mujeres"), F.lit(WOMEN))
+    })
+    muni_map = _per_distinct(rows, "municipio", {"_municipio": normalize_name("municipio")})
+    out = rows
+    for raw, mapping in (("provincia", prov_map), ("municipio", muni_map), ("sexo", sex_map)):
+        out = out.join(mapping, out[raw].eqNullSafe(mapping["_raw"]), "left").drop("_raw")
+    return out.select(
+        "row_id", F.col("_canonical").alias("provincia"), F.col("_municipio").alias("municipio"),
+        F.col("_sexo").alias("sexo"),
     )
 
 
