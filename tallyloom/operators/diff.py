@@ -112,3 +112,36 @@ def change_keys(changes: DataFrame, keys: list[str]) -> DataFrame:
     return changes.select(
         *[F.coalesce(col_of("old_" + k), col_of("new_" + k)).alias(k) for k in keys], LABEL_COLUMN
     )
+
+
+def prefix_columns(df: DataFrame, columns: list[str], prefix: str) -> DataFrame:
+    """Project ``columns`` renamed with ``prefix`` (``old_`` or ``new_``)."""
+    return df.select([col_of(c).alias(prefix + c) for c in columns])
+
+
+def changed_values(value_columns: list[str]):
+    """True when any non-key value differs between ``old_*`` and ``new_*``, NULL equal to NULL.
+
+    False when there are no value columns (a key-only table is never modified).
+    """
+    if not value_columns:
+        return F.lit(False)
+    return reduce(lambda a, b: a | b, [~col_of("old_" + c).eqNullSafe(col_of("new_" + c)) for c in value_columns])
+
+
+def aligned_snapshots(old: DataFrame, new: DataFrame, keys: list[str], columns: list[str] | None = None) -> DataFrame:
+    """Full outer alignment of two snapshots on ``keys`` (``=``, NULL never matches).
+
+    Every pairing of equal keys, plus each unpaired line with NULLs on the other
+    side; identical lines are counted before the join and expanded after it.
+    Columns: ``old_*`` then ``new_*``.
+    """
+    cols = _columns(old, new, keys, columns)
+    o = prefix_columns(old, cols, "old_").groupBy(*["old_" + c for c in cols]).agg(F.count(F.lit(1)).alias(_N_OLD))
+    n = prefix_columns(new, cols, "new_").groupBy(*["new_" + c for c in cols]).agg(F.count(F.lit(1)).alias(_N_NEW))
+    cond = reduce(lambda a, b: a & b, [col_of("old_" + k) == col_of("new_" + k) for k in keys])
+    mult = F.coalesce(F.col(_N_OLD), F.lit(1)) * F.coalesce(F.col(_N_NEW), F.lit(1))
+    joined = o.join(n, cond, "full").select(
+        *[col_of("old_" + c) for c in cols], *[col_of("new_" + c) for c in cols], mult.alias(_MULT)
+    )
+    return expand_counts(joined, _MULT)
