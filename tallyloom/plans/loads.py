@@ -446,18 +446,30 @@ def _year_source(spark: SparkSession, root: str, year: str) -> DataFrame | None:
     return lines if lines.limit(1).take(1) else None
 
 
+def _lines_per_file(spark: SparkSession, root: str) -> dict[str, tuple[int, int]]:
+    """(lines, by-sex lines) per delivered file, in one aggregation (one row per file)."""
+    counts = _rows(spark, root).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("sexo") != F.lit("Ambos sexos"), F.lit(1))).alias("by_sex"),
+    )
+    return {r.source_file: (r.lines, r.by_sex) for r in counts.collect()}
+
+
 def replay_keyed_loads(spark: SparkSession, root: str, store: TableStore, requests: list,
                        raw: bool = False) -> None:
     """Apply requested loads in order: newest delivery per key upserted, then (optionally) raw append.
 
     Requests are the small ordered load schedule; each one is its own upsert (and
     append), written before the next starts.  A year with no file is skipped.
+    Line counts for the audit come from one aggregation per file up front.
     """
+    per_file = _lines_per_file(spark, root)
     for r in requests:
-        kept = by_sex(_rows(spark, root).filter(F.col("source_file") == year_file_name(r.year)))
-        rows_in = kept.count()
-        if rows_in == 0 and _year_source(spark, root, r.year) is None:
+        name = year_file_name(r.year)
+        if name not in per_file:
             continue
+        kept = by_sex(_rows(spark, root).filter(F.col("source_file") == name))
+        rows_in = per_file[name][1]
         newest = pick_per_key(kept, KEY_COLUMNS, ["ingested_at", "row_id"]).select(*FILE_COLUMNS)
         run_date = F.to_date(F.lit(r.requested_at))
         store.upsert(KEYED_TABLE, stamp(newest, run_date), KEY_COLUMNS, run_id=r.run_id, rows_in=rows_in,
