@@ -118,7 +118,10 @@ def dedup_lines(lines: DataFrame, out_dir: str, checkpoint: str) -> StreamingQue
 
     Per batch, the first line of each content (oldest ingested_at, then smallest
     row_id) is kept and appended unless the output already holds that content
-    (NULL equal to NULL), which also makes a replayed batch a no-op.
+    (NULL equal to NULL), which also makes a replayed batch a no-op.  The output
+    is partitioned by file: contents already landed are found with a semi-join
+    from the output to the batch, so when Spark broadcasts the (small) batch side
+    dynamic partition pruning limits the read to the files the batch touches.
     """
     spark = lines.sparkSession
 
@@ -128,14 +131,13 @@ def dedup_lines(lines: DataFrame, out_dir: str, checkpoint: str) -> StreamingQue
             F.col("_f.row_id").alias("row_id"), "source_file", F.col("_f.ingested_at").alias("ingested_at"),
             *FILE_COLUMNS,
         )
-        try:
+        if _has_files(spark, out_dir):
             landed = spark.read.schema(LINE_SCHEMA).parquet(out_dir).select(*CONTENT_COLUMNS)
-            on = [firsts[c].eqNullSafe(landed[c]) for c in CONTENT_COLUMNS]
-            firsts = firsts.join(landed, on, "left_anti")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-        firsts.select(*LINE_COLUMNS).write.mode("append").parquet(out_dir)
+            on = [landed[c].eqNullSafe(firsts[c]) for c in CONTENT_COLUMNS[1:]] + [landed["source_file"] == firsts["source_file"]]
+            seen = landed.join(firsts, on, "left_semi")
+            back = [firsts[c].eqNullSafe(seen[c]) for c in CONTENT_COLUMNS]
+            firsts = firsts.join(seen, back, "left_anti")
+        firsts.select(*LINE_COLUMNS).write.mode("append").partitionBy("source_file").parquet(out_dir)
 
     return (
         lines.writeStream.foreachBatch(apply)
@@ -145,6 +147,17 @@ def dedup_lines(lines: DataFrame, out_dir: str, checkpoint: str) -> StreamingQue
     )
 
 
+def read_dedup(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The first-copy output in line column order."""
+    return spark.read.schema(LINE_SCHEMA).parquet(out_dir).select(*LINE_COLUMNS)
+
+
+def _has_files(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
 def _snapshot_sink(result: DataFrame, store: TableStore, table: str, checkpoint: str) -> StreamingQuery:
     def apply(batch: DataFrame, batch_id: int) -> None:
         store.overwrite(table, batch, run_id=batch_id)
@@ -169,16 +182,28 @@ def running_file_counts(lines: DataFrame, store: TableStore, table: str, checkpo
 def running_sex_consistency(lines: DataFrame, store: TableStore, table: str, checkpoint: str) -> StreamingQuery:
     """Current consistency violations per file, (province, municipality), as lines arrive.
 
-    Late lines count whenever they arrive: the widened groups are kept in state
-    without a watermark, and each batch replaces the table with the violating ones.
+    Late lines count whenever they arrive: the widened groups live in the
+    stream's state without a watermark.  In update mode each batch brings only
+    the groups it changed; the violations table drops those groups (NULL-safe on
+    the group key) and takes back the ones that still violate, so a batch costs
+    the violations plus the changed groups, not every group ever seen.
     """
-    wide = sex_wide(lines, ["source_file", "provincia", "municipio"])
+    groups = ["source_file", "provincia", "municipio"]
+    wide = sex_wide(lines, groups)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store.overwrite(table, batch.filter(~holds(SEX_TOTAL, SEX_PARTS)), run_id=batch_id)
+        changed = batch.select(*batch.columns)
+        violating = changed.filter(~holds(SEX_TOTAL, SEX_PARTS))
+        if store.exists(table):
+            current = store.read(table)
+            keep = current.join(changed, [current[g].eqNullSafe(changed[g]) for g in groups], "left_anti")
+            merged = keep.unionByName(violating)
+        else:
+            merged = violating
+        store.overwrite(table, merged.checkpoint(eager=True), run_id=batch_id)
 
     return (
-        wide.writeStream.outputMode("complete")
+        wide.writeStream.outputMode("update")
         .foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

@@ -96,7 +96,7 @@ def test_streams_survive_restart(spark, tmp_dir):
     assert sorted(r.row_id for r in cs.read_raw(spark, f"{tmp_dir}/raw").collect()) == [1, 2, 3, 4, 5, 6]
     keyed = {(r.provincia, r.sexo): r.total for r in store.read("keyed").collect()}
     assert keyed == {("Norte", "Hombres"): "701", ("Norte", "Mujeres"): "800", (None, "Hombres"): "1"}
-    dedup = sorted(r.row_id for r in spark.read.parquet(f"{tmp_dir}/dedup").collect())
+    dedup = sorted(r.row_id for r in cs.read_dedup(spark, f"{tmp_dir}/dedup").collect())
     assert dedup == [1, 2, 3, 4, 6]
     viol = {(r.provincia, r.municipio): (r.ambos_sexos, r.hombres, r.mujeres) for r in store.read("viol").collect()}
     assert viol == {("Norte", "Alba"): (1500, 701, 800), (None, "Alba"): (None, 1, None)}
