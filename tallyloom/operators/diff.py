@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.keys import col_of
+from tallyloom.functions.keys import all_not_null, col_of
 from tallyloom.operators.expand import expand_counts
 
 # Change labels, as the reports publish them: added, removed, modified.
@@ -97,14 +97,53 @@ def snapshot_diff(old: DataFrame, new: DataFrame, keys: list[str], columns: list
 
 def diff_summary(old: DataFrame, new: DataFrame, keys: list[str], columns: list[str] | None = None,
                  by: list[str] | None = None) -> DataFrame:
-    """Number of change rows per ``TIPO_CAMBIO`` (and optional extra columns).
-
-    Counts come straight from the multiplicities, so no change row is materialised.
-    Labels with no change get no row.
+    """Number of change rows per ``TIPO_CAMBIO`` (and optional key columns ``by``).
+
+    Computed with aggregations only, no join and no pair ever materialised.  Per
+    distinct line (NULL equal to NULL) the old and new copies are counted; per
+    matchable key, with A old lines, B new lines and S pairs of identical lines:
+    modified = A*B - S when both sides exist, removed = A when there is no new
+    line, added = B when there is no old line.  Lines whose key has a NULL part
+    never pair, so they count as removed or added one by one.  Labels with no
+    change get no row.
     """
-    pairs = counted_pairs(old, new, keys, columns)
-    group = list(by or []) + [LABEL_COLUMN]
-    return pairs.groupBy(*group).agg(F.sum(_MULT).cast("bigint").alias("count"))
+    cols = _columns(old, new, keys, columns)
+    group = list(by or [])
+    side = "_side"
+    tagged = old.select(*[col_of(c) for c in cols], F.lit(1).alias(side)).unionByName(
+        new.select(*[col_of(c) for c in cols], F.lit(2).alias(side))
+    )
+    per_line = tagged.groupBy(*[col_of(c) for c in cols]).agg(
+        F.count(F.when(F.col(side) == 1, F.lit(1))).alias("_a"),
+        F.count(F.when(F.col(side) == 2, F.lit(1))).alias("_b"),
+    )
+    matchable = per_line.filter(all_not_null(keys))
+    per_key = matchable.groupBy(*[col_of(k) for k in keys]).agg(
+        F.sum("_a").alias("_A"), F.sum("_b").alias("_B"), F.sum(F.col("_a") * F.col("_b")).alias("_S")
+    )
+    keyed = per_key.select(
+        *[col_of(g) for g in group],
+        F.array(
+            F.struct(F.lit(MODIFIED).alias("l"),
+                     F.when((F.col("_A") > 0) & (F.col("_B") > 0), F.col("_A") * F.col("_B") - F.col("_S")).alias("n")),
+            F.struct(F.lit(REMOVED).alias("l"), F.when(F.col("_B") == 0, F.col("_A")).alias("n")),
+            F.struct(F.lit(ADDED).alias("l"), F.when(F.col("_A") == 0, F.col("_B")).alias("n")),
+        ).alias("_c"),
+    )
+    loose = per_line.filter(~all_not_null(keys)).select(
+        *[col_of(g) for g in group],
+        F.array(
+            F.struct(F.lit(MODIFIED).alias("l"), F.lit(None).cast("bigint").alias("n")),
+            F.struct(F.lit(REMOVED).alias("l"), F.col("_a").cast("bigint").alias("n")),
+            F.struct(F.lit(ADDED).alias("l"), F.col("_b").cast("bigint").alias("n")),
+        ).alias("_c"),
+    )
+    counts = keyed.unionByName(loose).select(*[col_of(g) for g in group], F.explode("_c").alias("_e"))
+    return (
+        counts.groupBy(*[col_of(g) for g in group], F.col("_e.l").alias(LABEL_COLUMN))
+        .agg(F.sum("_e.n").cast("bigint").alias("count"))
+        .filter(F.col("count") > 0)
+    )
 
 
 def change_keys(changes: DataFrame, keys: list[str]) -> DataFrame:

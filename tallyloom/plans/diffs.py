@@ -131,7 +131,7 @@ def year_over_year_diff_all(spark: SparkSession, root: str, first: int = FIRST_Y
 
     Each line is read once and tagged with the comparison it is the new side of
     (its own year) and the one it is the old side of (the next year); the year
-    joins the key, so all comparisons share one pre-aggregation and one join.
+    joins the key, so all comparisons are counted by the same two aggregations.
     """
     lines = census_table(spark, root, "census_rows").select(file_year().alias("_y"), *FILE_COLUMNS)
     new = lines.filter(F.col("_y").between(first, last)).withColumnRenamed("_y", "year")
@@ -140,14 +140,7 @@ def year_over_year_diff_all(spark: SparkSession, root: str, first: int = FIRST_Y
         .filter(F.col("year").between(first, last))
         .select("year", *FILE_COLUMNS)
     )
-    return _yearly_summary(old, new)
-
-
-def _yearly_summary(old: DataFrame, new: DataFrame) -> DataFrame:
-    pairs = counted_pairs(old, new, ["year"] + KEY_COLUMNS)
-    return pairs.groupBy(F.coalesce("old_year", "new_year").alias("year"), LABEL_COLUMN).agg(
-        F.sum("_mult").cast("bigint").alias("count")
-    )
+    return diff_summary(old, new, ["year"] + KEY_COLUMNS, by=["year"])
 
 
 _YEARLY_LINES = (

@@ -90,3 +90,21 @@ def test_properties_on_unique_keys(spark, old, new):
     backward = _labels(spark, new, old)
     swap = {"NUEVO": "ELIMINADO", "ELIMINADO": "NUEVO", "MODIFICADO": "MODIFICADO"}
     assert sorted(swap[x] for x in forward) == backward
+
+
+repeated = st.lists(
+    st.tuples(st.sampled_from(["a", None]), st.sampled_from(["1", "2"]), st.sampled_from(["x", "y", None])),
+    max_size=10,
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(old=repeated, new=repeated)
+def test_summary_counts_equal_change_rows(spark, old, new):
+    from collections import Counter
+
+    o = spark.createDataFrame(old, SCHEMA)
+    n = spark.createDataFrame(new, SCHEMA)
+    rows = Counter(r.TIPO_CAMBIO for r in snapshot_diff(o, n, KEYS).collect())
+    summary = {r.TIPO_CAMBIO: r["count"] for r in diff_summary(o, n, KEYS).collect()}
+    assert summary == dict(rows)
