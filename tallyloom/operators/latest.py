@@ -22,21 +22,21 @@ def pick_per_key(df: DataFrame, keys: list[str], order: list[str], newest: bool
     """One line per all-non-NULL key: largest (or smallest) ``order`` tuple.
 
     Ties on the whole tuple are impossible when ``order`` ends in a unique column.
-    Output columns keep the input's order.
+    Lines with a NULL key part each form their own group (they are kept one by
+    one), so both kinds of line go through the same single aggregation and the
+    input is read once.  Output columns keep the input's order.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
     packed = F.struct(*[col_of(c) for c in order + rest])
     agg = F.max(packed) if newest else F.min(packed)
-    keyed = (
-        df.filter(all_not_null(keys))
-        .groupBy(*[col_of(k) for k in keys])
+    source = df if keep_null_keys else df.filter(all_not_null(keys))
+    solo = F.when(~all_not_null(keys), F.monotonically_increasing_id()) if keep_null_keys else F.lit(None).cast("long")
+    return (
+        source.groupBy(*[col_of(k) for k in keys], solo.alias("_solo"))
         .agg(agg.alias(_PICK))
         .select(*[col_of(k) for k in keys], *[F.col(f"{_PICK}.{c}").alias(c) for c in order + rest])
         .select(*[col_of(c) for c in df.columns])
     )
-    if not keep_null_keys:
-        return keyed
-    return keyed.unionByName(df.filter(~all_not_null(keys)))
 
 
 def first_and_current(df: DataFrame, keys: list[str], order: list[str], value_cols: list[str]) -> DataFrame:

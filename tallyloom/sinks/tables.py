@@ -217,6 +217,8 @@ class TableStore:
             return self._audit(name, "create", version, rows if rows_in is None else rows_in, rows, run_id)
         target = self.read(name)
         if not unique_source:
+            # The source is read by the check, the count and the merge: compute it once.
+            df = df.checkpoint(eager=True)
             check_no_conflicts(df, target, keys)
         rows_in = df.count() if rows_in is None else rows_in
         version, after = self._write_version(name, merge_upsert(target, df, keys))
