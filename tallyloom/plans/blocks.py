@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tallyloom.functions.numbers import parse_grouped_int
 from tallyloom.operators.consistency import sex_violations
-from tallyloom.operators.diff import aligned_snapshots, changed_values, diff_summary, prefix_columns, snapshot_diff
+from tallyloom.operators.diff import aligned_snapshots, changed_values, diff_summary, prefix_columns
 from tallyloom.operators.fields import add_fields, filter_rows
 from tallyloom.operators.latest import pick_per_key
 from tallyloom.plans.loads import DOMAIN, TABLE_COLUMNS, _with_columns, stamp

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tallyloom.plans.loads import stamp
 from tallyloom.session import new_run_dir
 from tallyloom.sinks.files import SAVE_MODES, write_file
-from tallyloom.sources.census import FILE_COLUMNS, census_table, year_lines
+from tallyloom.sources.census import census_table, year_lines
 
 ROUNDTRIP_FORMATS = ["json", "parquet", "orc", "csv"]
 # Reader and writer options per format that keep every value exactly: explicit

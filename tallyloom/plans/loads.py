@@ -14,25 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyloom.functions.numbers import parse_grouped_int
 from tallyloom.operators.diff import diff_summary
 from tallyloom.operators.fields import add_fields, filter_rows, rank_within
 from tallyloom.operators.latest import pick_per_key
-from tallyloom.operators.merge import conflicting_source_keys, merge_upsert
+from tallyloom.operators.merge import conflicting_source_keys
 from tallyloom.plans.dataflow import DataflowRunner
-from tallyloom.plans.document import parse_document
+from tallyloom.plans.document import document_check, parse_document
+from tallyloom.plans.sqltext import n_sql
 from tallyloom.session import new_run_dir
 from tallyloom.sinks.tables import TableStore
+from tallyloom.sources.files import fill_placeholders
 from tallyloom.sources.census import (
     FILE_COLUMNS,
     KEY_COLUMNS,
     LineTableLanding,
     by_sex,
     census_table,
-    require_rows,
     year_file_name,
     year_lines,
 )
-from tallyloom.functions.numbers import parse_grouped_int
 
 LANDING_PREFIX = "/landing/"
 KEYED_TABLE = "census_by_sex"
@@ -95,8 +96,6 @@ def census_year_scan(spark: SparkSession, root: str, year: object = "2024",
     unresolved placeholder, is an error rather than an empty result.
     """
     landing = LineTableLanding(_rows(spark, root))
-    from tallyloom.sources.files import fill_placeholders
-
     return landing.read(fill_placeholders(template, {"year": year}))
 
 
@@ -142,16 +141,10 @@ def window_field_rank(spark: SparkSession, root: str, year: object = "2024") ->
     return rank_within(lines, ["provincia", "sexo"], "total_num", "rank_in_prov")
 
 
-def _n(x: str) -> str:
-    from tallyloom.plans.sqltext import n_sql
-
-    return n_sql(x)
-
-
 WINDOW_FIELD_RANK_SQL = (
     "SELECT provincia, municipio, sexo, total, total_num, CAST(rank() OVER (PARTITION BY provincia, sexo "
     "ORDER BY total_num DESC NULLS LAST) AS INTEGER) AS rank_in_prov FROM "
-    f"(SELECT *, {_n('total')} AS total_num FROM census_rows WHERE source_file = 'poblacion2024.csv') x"
+    f"(SELECT *, {n_sql('total')} AS total_num FROM census_rows WHERE source_file = 'poblacion2024.csv') x"
 )
 
 
@@ -247,8 +240,6 @@ POPULATION_DATAFLOW_RUN_SQL = CHAINED_DATAFLOW_RUN_SQL
 
 def dataflow_document_check(spark: SparkSession, root: str) -> DataFrame:
     """Every submitted document checked against the document shape: valid and first problem."""
-    from tallyloom.plans.document import document_check
-
     docs = census_table(spark, root, "dataflow_docs")
     return docs.select("doc_id", document_check(F.col("document")).alias("c")).select("doc_id", "c.valid", "c.problem")
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import unicodedata
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import parse_grouped_int
 from tallyloom.functions.text import case_fold, match_key, nfc, normalize_name
