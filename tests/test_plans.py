@@ -45,3 +45,23 @@ def test_current_lines_combine_before_the_shuffle(spark, sf001):
 def test_rank_limit_is_applied_before_the_window_shuffle(spark, sf001):
     plan = _plan(trends.top_municipalities_per_province(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_diff_summary_needs_no_join(spark, sf001):
+    plan = _plan(diffs.revision_diff_summary(spark, sf001))
+    assert "Join" not in plan
+
+
+def test_upsert_plan_is_skew_splittable_and_broadcasts_small_sources_at_run_time(spark, sf001):
+    from tallyloom.operators.merge import merge_upsert
+    from tallyloom.sources.census import census_table
+
+    target = census_table(spark, sf001, "census_keyed")
+    source = census_table(spark, sf001, "census_revisions").select("provincia", "municipio", "sexo", "total")
+    merged = merge_upsert(target, source, ["provincia", "municipio", "sexo"])
+    planned = _plan(merged)
+    assert "FullOuter" not in planned
+    assert "LeftOuter" in planned and "LeftAnti" in planned
+    merged.write.format("noop").mode("overwrite").save()
+    final = merged._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in final
