@@ -175,3 +175,20 @@ def test_placeholders():
     assert fill_placeholders("a{{ year }}b{{year}}", {"year": " 2020"}) == "a 2020b 2020"
     with pytest.raises(TemplateError):
         fill_placeholders("a{{ month }}", {"year": "2020"})
+
+
+def test_command_line_runs_and_checks(spark, base, capsys):
+    from tallyloom.run_document import main
+
+    doc_path = f"{base}/doc.json"
+    with open(doc_path, "w", encoding="utf-8") as fh:
+        json.dump(DOCUMENT, fh)
+    assert main([doc_path, "--check"]) == 0
+    assert main([doc_path, "--param", "year=2024", "--base", base]) == 0
+    out = capsys.readouterr().out.strip().splitlines()
+    assert len(out) == 5 and all("\twritten\t" in line for line in out[1:])
+    bad = json.loads(json.dumps(DOCUMENT))
+    bad["dataflows"][0]["outputs"][0]["type"] = "jdbc"
+    with open(doc_path, "w", encoding="utf-8") as fh:
+        json.dump(bad, fh)
+    assert main([doc_path, "--param", "year=2024", "--base", base]) == 2
