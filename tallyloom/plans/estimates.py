@@ -134,7 +134,8 @@ def municipality_name_matching(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def sex_split_raking(spark: SparkSession, root: str, iterations: int = 12, checkpoint_every: int = 4) -> DataFrame:
+def sex_split_raking(spark: SparkSession, root: str, iterations: int = 12, checkpoint_every: int = 4,
+                     tolerance: float = 1e-6) -> DataFrame:
     """Rake men and women per municipality to both-sexes totals and province totals.
 
     Iterative proportional fitting on the municipality x sex table of each file and
@@ -144,7 +145,9 @@ def sex_split_raking(spark: SparkSession, root: str, iterations: int = 12, check
     province's summed both-sexes totals in the proportion of its reported men and
     women, so both margins agree.  A missing part starts from the province
     proportion.  Each round is one grouped sum per province joined back; lineage is
-    cut with a checkpoint every ``checkpoint_every`` rounds.
+    cut with a checkpoint every ``checkpoint_every`` rounds, and fitting stops at
+    such a checkpoint once no municipality misses its both-sexes total by more than
+    ``tolerance`` (or after ``iterations`` rounds).
 
     Columns: source_file, provincia, municipio, ambos_sexos, hombres, mujeres
     (reported), hombres_adj, mujeres_adj, row_gap (|adj sum - both sexes|).
@@ -178,6 +181,9 @@ def sex_split_raking(spark: SparkSession, root: str, iterations: int = 12, check
         )
         if checkpoint_every and (i + 1) % checkpoint_every == 0:
             cells = cells.checkpoint(eager=True)
+            gap = cells.agg(F.max(F.abs(F.col("h") + F.col("m") - F.col("ambos_sexos")))).first()[0]
+            if gap is None or gap <= tolerance:
+                break
     return cells.select(
         *prov, "municipio", "ambos_sexos", "hombres", "mujeres",
         F.col("h").alias("hombres_adj"), F.col("m").alias("mujeres_adj"),

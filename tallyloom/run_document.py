@@ -4,9 +4,9 @@
         --base s3a://bucket/data --tables s3a://bucket/warehouse
 
 or submit ``tallyloom/run_document.py`` with ``spark-submit`` (shipping the
-package with ``--py-files``); the session takes the submitter's configuration.  The document is
-checked as a whole first; outputs are then written in order and a one-line
-report per output is printed.  The exit status is 1 if an output failed (the
+package with ``--py-files``); the session takes the submitter's configuration.
+The document is checked as a whole first; outputs are then written in order and
+a one-line report per output is printed.  The exit status is 1 if an output failed (the
 remaining outputs are skipped, earlier ones stay written), 2 if the document is
 invalid.  ``--check`` only validates.
 """
