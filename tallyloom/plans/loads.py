@@ -212,9 +212,8 @@ _REPORT_SCHEMA = T.StructType(
 )
 
 
-def _report_frame(spark: SparkSession, rows: list[tuple], prefix: tuple = (), prefix_fields=()) -> DataFrame:
-    schema = T.StructType(list(prefix_fields) + _REPORT_SCHEMA.fields)
-    return spark.createDataFrame([prefix + r for r in rows], schema)
+def _report_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    return spark.createDataFrame(rows, _REPORT_SCHEMA)
 
 
 def chained_dataflow_run(spark: SparkSession, root: str, year: object = "2024") -> DataFrame:
@@ -227,7 +226,7 @@ def chained_dataflow_run(spark: SparkSession, root: str, year: object = "2024")
     runner = _runner(spark, root, run, _seeded_store(spark, root, run))
     report = runner.run(document_text(spark, root, CHAINED_DOCUMENT), {"year": year}, on_error="stop")
     last = [o for o in report.outputs if o.status == "written" and o.kind == "file"][-1]
-    schema = runner._written[last.target][1]
+    schema = runner.written_schema(last.target)
     return spark.read.schema(schema).json(last.target).select(*STAMPED_COLUMNS)
 
 

@@ -192,3 +192,41 @@ def test_command_line_runs_and_checks(spark, base, capsys):
     with open(doc_path, "w", encoding="utf-8") as fh:
         json.dump(bad, fh)
     assert main([doc_path, "--param", "year=2024", "--base", base]) == 2
+
+
+@pytest.mark.parametrize("ansi", [True, False])
+def test_document_sql_under_both_ansi_modes(spark, base, ansi):
+    doc = json.loads(json.dumps(DOCUMENT))
+    doc["dataflows"][0]["transformations"][0]["config"]["fields"].append(
+        {"name": "n", "expression": "try_cast(replace(total, '.', '') AS BIGINT)"}
+    )
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    runner = DataflowRunner(spark, base, TableStore(spark, f"{base}/tables"))
+    report = runner.run(json.dumps(doc), {"year": "2024"}, ansi=ansi)
+    assert spark.conf.get("spark.sql.ansi.enabled") == before
+    values = sorted((r.n for r in report.datasets["census"]["stamped"].collect()), key=lambda v: (v is None, v or 0))
+    assert values[:3] == [1, 2, 9] and values[-1] is None
+
+
+def test_plain_cast_fails_under_ansi_only(spark, base):
+    doc = json.loads(json.dumps(DOCUMENT))
+    doc["dataflows"][0]["transformations"][0]["config"]["fields"].append(
+        {"name": "n", "expression": "CAST(total AS BIGINT)"}
+    )
+    doc["dataflows"][0]["outputs"] = doc["dataflows"][0]["outputs"][:1]
+    runner = DataflowRunner(spark, base, TableStore(spark, f"{base}/tables"))
+    report = runner.run(json.dumps(doc), {"year": "2024"}, ansi=False)
+    assert report.outputs[0].status == "written"
+    with pytest.raises(Exception):
+        runner.run(json.dumps(doc), {"year": "2024"}, ansi=True)
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_consistency_sample_under_both_ansi_modes(spark, base, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        lines = spark.read.option("header", "true").option("sep", ";").csv(f"{base}/in/poblacion2024.csv")
+        assert sex_violations(lines).count() == 4
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)

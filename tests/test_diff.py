@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -101,10 +103,25 @@ repeated = st.lists(
 @settings(max_examples=15, deadline=None)
 @given(old=repeated, new=repeated)
 def test_summary_counts_equal_change_rows(spark, old, new):
-    from collections import Counter
-
     o = spark.createDataFrame(old, SCHEMA)
     n = spark.createDataFrame(new, SCHEMA)
     rows = Counter(r.TIPO_CAMBIO for r in snapshot_diff(o, n, KEYS).collect())
     summary = {r.TIPO_CAMBIO: r["count"] for r in diff_summary(o, n, KEYS).collect()}
     assert summary == dict(rows)
+
+
+keyed_rows = st.dictionaries(st.sampled_from(["a", "b", "c", "d"]), st.sampled_from(["x", "y", None]), max_size=4)
+
+
+@settings(max_examples=15, deadline=None)
+@given(old=keyed_rows, new=keyed_rows)
+def test_upserted_table_differs_from_source_only_by_removed_rows(spark, old, new):
+    from tallyloom.operators.merge import merge_upsert
+
+    schema = "k string, v string"
+    o = spark.createDataFrame(list(old.items()), schema)
+    n = spark.createDataFrame(list(new.items()), schema)
+    merged = merge_upsert(o, n, ["k"])
+    labels = Counter(r.TIPO_CAMBIO for r in snapshot_diff(merged, n, ["k"]).collect())
+    assert set(labels) <= {"ELIMINADO"}
+    assert labels.get("ELIMINADO", 0) == len(set(old) - set(new))
