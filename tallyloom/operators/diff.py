@@ -104,41 +104,46 @@ def diff_summary(old: DataFrame, new: DataFrame, keys: list[str], columns: list[
     matchable key, with A old lines, B new lines and S pairs of identical lines:
     modified = A*B - S when both sides exist, removed = A when there is no new
     line, added = B when there is no old line.  Lines whose key has a NULL part
-    never pair, so they count as removed or added one by one.  Labels with no
-    change get no row.
+    never pair: each distinct such line is its own group and counts as removed
+    or added.  One scan, two aggregations; labels with no change get no row.
     """
     cols = _columns(old, new, keys, columns)
-    group = list(by or [])
-    side = "_side"
-    tagged = old.select(*[col_of(c) for c in cols], F.lit(1).alias(side)).unionByName(
-        new.select(*[col_of(c) for c in cols], F.lit(2).alias(side))
+    tagged = old.select(*[col_of(c) for c in cols], F.lit(1).alias(SIDE)).unionByName(
+        new.select(*[col_of(c) for c in cols], F.lit(2).alias(SIDE))
     )
+    return tagged_summary(tagged, keys, cols, by)
+
+
+SIDE = "_side"
+
+
+def tagged_summary(tagged: DataFrame, keys: list[str], columns: list[str], by: list[str] | None = None) -> DataFrame:
+    """``diff_summary`` over one DataFrame whose ``_side`` column is 1 (old) or 2 (new).
+
+    Lets a caller that derives both snapshots from one scan pass a single input.
+    """
+    cols = list(columns)
+    group = list(by or [])
+    side = SIDE
     per_line = tagged.groupBy(*[col_of(c) for c in cols]).agg(
         F.count(F.when(F.col(side) == 1, F.lit(1))).alias("_a"),
         F.count(F.when(F.col(side) == 2, F.lit(1))).alias("_b"),
     )
-    matchable = per_line.filter(all_not_null(keys))
-    per_key = matchable.groupBy(*[col_of(k) for k in keys]).agg(
+    solo = F.when(~all_not_null(keys), F.monotonically_increasing_id())
+    per_key = per_line.groupBy(*[col_of(k) for k in keys], solo.alias("_solo")).agg(
         F.sum("_a").alias("_A"), F.sum("_b").alias("_B"), F.sum(F.col("_a") * F.col("_b")).alias("_S")
     )
+    alone = F.col("_solo").isNotNull()
+    both = (F.col("_A") > 0) & (F.col("_B") > 0) & ~alone
     keyed = per_key.select(
         *[col_of(g) for g in group],
         F.array(
-            F.struct(F.lit(MODIFIED).alias("l"),
-                     F.when((F.col("_A") > 0) & (F.col("_B") > 0), F.col("_A") * F.col("_B") - F.col("_S")).alias("n")),
-            F.struct(F.lit(REMOVED).alias("l"), F.when(F.col("_B") == 0, F.col("_A")).alias("n")),
-            F.struct(F.lit(ADDED).alias("l"), F.when(F.col("_A") == 0, F.col("_B")).alias("n")),
-        ).alias("_c"),
-    )
-    loose = per_line.filter(~all_not_null(keys)).select(
-        *[col_of(g) for g in group],
-        F.array(
-            F.struct(F.lit(MODIFIED).alias("l"), F.lit(None).cast("bigint").alias("n")),
-            F.struct(F.lit(REMOVED).alias("l"), F.col("_a").cast("bigint").alias("n")),
-            F.struct(F.lit(ADDED).alias("l"), F.col("_b").cast("bigint").alias("n")),
+            F.struct(F.lit(MODIFIED).alias("l"), F.when(both, F.col("_A") * F.col("_B") - F.col("_S")).alias("n")),
+            F.struct(F.lit(REMOVED).alias("l"), F.when(alone | (F.col("_B") == 0), F.col("_A")).alias("n")),
+            F.struct(F.lit(ADDED).alias("l"), F.when(alone | (F.col("_A") == 0), F.col("_B")).alias("n")),
         ).alias("_c"),
     )
-    counts = keyed.unionByName(loose).select(*[col_of(g) for g in group], F.explode("_c").alias("_e"))
+    counts = keyed.select(*[col_of(g) for g in group], F.explode("_c").alias("_e"))
     return (
         counts.groupBy(*[col_of(g) for g in group], F.col("_e.l").alias(LABEL_COLUMN))
         .agg(F.sum("_e.n").cast("bigint").alias("count"))

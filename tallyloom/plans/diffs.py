@@ -9,10 +9,12 @@ from tallyloom.functions.numbers import parse_grouped_int
 from tallyloom.operators.diff import (
     LABEL_COLUMN,
     MODIFIED,
+    SIDE,
     change_keys,
     counted_pairs,
     diff_summary,
     snapshot_diff,
+    tagged_summary,
 )
 from tallyloom.operators.gate import quality_gate
 from tallyloom.plans.sqltext import diff_sql, n_sql
@@ -130,17 +132,21 @@ def year_over_year_diff_all(spark: SparkSession, root: str, first: int = FIRST_Y
     """Change counts between every pair of consecutive yearly files, in one job.
 
     Each line is read once and tagged with the comparison it is the new side of
-    (its own year) and the one it is the old side of (the next year); the year
-    joins the key, so all comparisons are counted by the same two aggregations.
+    (its own year) and the one it is the old side of (the next year) in a single
+    scan; the year joins the key, so all comparisons are counted by the same two
+    aggregations, with no join.
     """
     lines = census_table(spark, root, "census_rows").select(file_year().alias("_y"), *FILE_COLUMNS)
-    new = lines.filter(F.col("_y").between(first, last)).withColumnRenamed("_y", "year")
-    old = (
-        lines.withColumn("year", F.col("_y") + 1)
+    roles = F.array(
+        F.struct(F.col("_y").alias("year"), F.lit(2).alias(SIDE)),
+        F.struct((F.col("_y") + 1).alias("year"), F.lit(1).alias(SIDE)),
+    )
+    tagged = (
+        lines.select(F.explode(roles).alias("_r"), *FILE_COLUMNS)
+        .select("_r.year", f"_r.{SIDE}", *FILE_COLUMNS)
         .filter(F.col("year").between(first, last))
-        .select("year", *FILE_COLUMNS)
     )
-    return diff_summary(old, new, ["year"] + KEY_COLUMNS, by=["year"])
+    return tagged_summary(tagged, ["year"] + KEY_COLUMNS, ["year"] + FILE_COLUMNS, by=["year"])
 
 
 _YEARLY_LINES = (

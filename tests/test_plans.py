@@ -65,3 +65,8 @@ def test_upsert_plan_is_skew_splittable_and_broadcasts_small_sources_at_run_time
     merged.write.format("noop").mode("overwrite").save()
     final = merged._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in final
+
+
+def test_all_yearly_comparisons_read_the_lines_once(spark, sf001):
+    plan = _plan(diffs.year_over_year_diff_all(spark, sf001))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
