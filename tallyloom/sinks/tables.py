@@ -68,7 +68,8 @@ class TableStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark._jsc.hadoopConfiguration()), p
 
-    def _versions(self, name: str) -> list[int]:
+    def _versions(self, name: str, committed: bool = True) -> list[int]:
+        """Version numbers present; only committed ones (``_SUCCESS`` written) by default."""
         fs, p = self._fs_path(f"{self.root}/{name}")
         if not fs.exists(p):
             return []
@@ -77,7 +78,7 @@ class TableStore:
             child = st.getPath()
             n = child.getName()
             if st.isDirectory() and n.startswith("v") and n[1:].isdigit():
-                if fs.exists(self.spark._jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
+                if not committed or fs.exists(self.spark._jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
                     found.append(int(n[1:]))
         return sorted(found)
 
@@ -132,7 +133,8 @@ class TableStore:
         return WriteRecord(name, operation, version, rows_in, rows_after)
 
     def _write_version(self, name: str, df: DataFrame) -> tuple[int, int]:
-        version = (self.current_version(name) or 0) + 1
+        # Past any folder a failed write left behind, committed or not.
+        version = max(self._versions(name, committed=False), default=0) + 1
         obs = Observation(f"rows_{name}_{version}_{id(df)}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
             self._version_path(name, version)

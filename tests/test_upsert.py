@@ -94,3 +94,23 @@ def test_append_twice_doubles_and_audits(spark, tmp_dir):
     assert len(_rows(store)) == 4
     audit = [(r.operation, r.rows_in, r.rows_after) for r in store.history().collect()]
     assert audit == [("append", 2, 2), ("append", 2, 4)]
+
+
+def test_write_failing_midway_leaves_previous_version_current(spark, tmp_dir):
+    from pyspark.sql import functions as F
+
+    store = _store(spark, tmp_dir, spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"))
+    # made-up failure: the new rows raise while being computed, after some were written
+    broken = spark.range(0, 1000, numPartitions=4).select(
+        F.col("id").cast("int").alias("k"),
+        F.when(F.col("id") == 999, F.raise_error(F.lit("disk lost"))).otherwise(F.lit("x")).alias("v"),
+    )
+    with pytest.raises(Exception):
+        store.overwrite("t", broken)
+    assert store.current_version("t") == 1
+    assert _rows(store) == [(1, "a"), (2, "b")]
+    with pytest.raises(Exception):
+        store.upsert("t", broken, ["k"])
+    assert _rows(store) == [(1, "a"), (2, "b")]
+    store.overwrite("t", spark.createDataFrame([(3, "c")], "k int, v string"))
+    assert _rows(store) == [(3, "c")]
