@@ -230,3 +230,16 @@ def test_consistency_sample_under_both_ansi_modes(spark, base, ansi):
         assert sex_violations(lines).count() == 4
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_parameters_fill_every_string(spark, base):
+    doc = json.loads(json.dumps(DOCUMENT))
+    doc["dataflows"][0]["transformations"][0]["config"]["fields"].append(
+        {"name": "year_loaded", "expression": "'{{ year }}'"}
+    )
+    doc["dataflows"][0]["outputs"] = [
+        {"name": "raw", "type": "delta", "input": "stamped", "config": {"table": "raw_{{year}}", "save_mode": "append"}}
+    ]
+    store = TableStore(spark, f"{base}/tables")
+    DataflowRunner(spark, base, store).run(json.dumps(doc), {"year": "2024"})
+    assert {r.year_loaded for r in store.read("raw_2024").collect()} == {"2024"}
