@@ -219,15 +219,19 @@ def _report_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 def chained_dataflow_run(spark: SparkSession, root: str, year: object = "2024") -> DataFrame:
     """Run a two-dataflow document: the second copies the latest copy the first wrote.
 
-    The first dataflow finishes all its outputs before the second starts; the
-    second copy is read back with the schema it was written with.
+    The keyed tables start absent (the first upsert is a first load).  The first
+    dataflow finishes all its outputs before the second starts; the second
+    dataflow's copy is read back with the schema it was written with.
     """
     run = new_run_dir(spark, "chained-dataflow-run")
-    runner = _runner(spark, root, run, _seeded_store(spark, root, run))
-    report = runner.run(document_text(spark, root, CHAINED_DOCUMENT), {"year": year}, on_error="stop")
-    last = [o for o in report.outputs if o.status == "written" and o.kind == "file"][-1]
-    schema = runner.written_schema(last.target)
-    return spark.read.schema(schema).json(last.target).select(*STAMPED_COLUMNS)
+    runner = _runner(spark, root, run)
+    report = runner.run(document_text(spark, root, CHAINED_DOCUMENT), {"year": year})
+    last_flow = list(report.datasets)[-1]
+    copies = [o for o in report.outputs if o.dataflow == last_flow and o.kind == "file" and o.status == "written"]
+    if not copies:
+        raise RuntimeError(f"dataflow {last_flow!r} wrote no file copy")
+    target = copies[-1].target
+    return spark.read.schema(runner.written_schema(target)).json(target).select(*STAMPED_COLUMNS)
 
 
 CHAINED_DATAFLOW_RUN_SQL = (

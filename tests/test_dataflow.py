@@ -243,3 +243,21 @@ def test_parameters_fill_every_string(spark, base):
     store = TableStore(spark, f"{base}/tables")
     DataflowRunner(spark, base, store).run(json.dumps(doc), {"year": "2024"})
     assert {r.year_loaded for r in store.read("raw_2024").collect()} == {"2024"}
+
+
+def test_second_dataflow_reads_what_the_first_wrote(spark, base):
+    doc = json.loads(json.dumps(DOCUMENT))
+    doc["dataflows"].append({
+        "name": "copy",
+        "inputs": [{"name": "last", "type": "file", "config": {"path": "/out/last", "format": "json"}}],
+        "transformations": [],
+        "outputs": [{"name": "copy", "type": "file", "input": "last",
+                     "config": {"path": "/out/copy", "format": "json", "save_mode": "overwrite"}}],
+    })
+    runner = DataflowRunner(spark, base, TableStore(spark, f"{base}/tables"))
+    report = runner.run(json.dumps(doc), {"year": "2024"})
+    assert [o.status for o in report.outputs] == ["written"] * 5
+    copy = spark.read.schema(runner.written_schema(f"{base}/out/copy")).json(f"{base}/out/copy")
+    assert copy.columns == ["provincia", "municipio", "sexo", "total", "domain", "load_date"]
+    rows = copy.collect()
+    assert len(rows) == 12 and sum(r.sexo is None for r in rows) == 1
