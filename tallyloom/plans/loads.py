@@ -551,3 +551,13 @@ def population_dataflow_restart(spark: SparkSession, root: str) -> DataFrame:
          T.StructField("rows_written", T.LongType())]
     )
     return spark.createDataFrame(rows, schema)
+
+
+POPULATION_DATAFLOW_RESTART_SQL = (
+    "WITH q AS (SELECT run_id, year, sinks_done FROM load_requests WHERE outcome = 'stopped'), "
+    "c AS (SELECT q.run_id, COUNT(*) AS lines, COUNT(*) FILTER (WHERE c.sexo <> 'Ambos sexos') AS by_sex FROM q "
+    "JOIN census_rows c ON c.source_file = 'poblacion' || q.year || '.csv' GROUP BY 1), "
+    "o AS (SELECT * FROM (VALUES (1, 'latest'), (2, 'history'), (3, 'keyed'), (4, 'raw')) t(i, output)) "
+    "SELECT q.run_id, o.output, CASE WHEN o.i <= 2 THEN c.lines ELSE c.by_sex END AS rows_written "
+    "FROM q JOIN c ON q.run_id = c.run_id JOIN o ON o.i > COALESCE(q.sinks_done, 0)"
+)
