@@ -8,7 +8,7 @@ never matches).  Every old line pairs with every new line of the same key:
 * ``MODIFICADO`` - a pair whose non-key values differ, NULL equal to NULL.
 
 Unchanged pairs are dropped.  Identical lines are counted on each side before the
-join, so the shuffle carries distinct rows only and a key repeated a million times
+joins, so the shuffles carry distinct rows only and a key repeated a million times
 costs one row; the counts are multiplied back afterwards.
 """
 
@@ -52,37 +52,30 @@ def counted_pairs(old: DataFrame, new: DataFrame, keys: list[str], columns: list
 
     Columns: ``old_<c>`` and ``new_<c>`` for every compared column, ``TIPO_CAMBIO``
     and ``_mult`` (how many change rows the row stands for).
+
+    Built as an inner join (modified pairs) plus two anti joins (lines whose key
+    has no partner), instead of one full outer join: adaptive execution can split
+    a skewed key in all three, and never in a full outer join.
     """
     cols = _columns(old, new, keys, columns)
-    o = old.select([col_of(c).alias("old_" + c) for c in cols]).groupBy(*["old_" + c for c in cols]).agg(
-        F.count(F.lit(1)).alias(_N_OLD)
-    )
-    n = new.select([col_of(c).alias("new_" + c) for c in cols]).groupBy(*["new_" + c for c in cols]).agg(
-        F.count(F.lit(1)).alias(_N_NEW)
-    )
+    o = prefix_columns(old, cols, "old_").groupBy(*["old_" + c for c in cols]).agg(F.count(F.lit(1)).alias(_N_OLD))
+    n = prefix_columns(new, cols, "new_").groupBy(*["new_" + c for c in cols]).agg(F.count(F.lit(1)).alias(_N_NEW))
     cond = reduce(lambda a, b: a & b, [col_of("old_" + k) == col_of("new_" + k) for k in keys])
-    joined = o.join(n, cond, "full")
     values = [c for c in cols if c not in keys]
-    if values:
-        changed = reduce(lambda a, b: a | b, [~col_of("old_" + c).eqNullSafe(col_of("new_" + c)) for c in values])
-    else:
-        changed = F.lit(False)
-    has_old, has_new = F.col(_N_OLD).isNotNull(), F.col(_N_NEW).isNotNull()
-    label = (
-        F.when(~has_old, F.lit(ADDED))
-        .when(~has_new, F.lit(REMOVED))
-        .when(changed, F.lit(MODIFIED))
+    old_out = [col_of("old_" + c) for c in cols]
+    new_out = [col_of("new_" + c) for c in cols]
+    old_null = [F.lit(None).cast(old.schema[c].dataType if c in old.columns else "string").alias("old_" + c) for c in cols]
+    new_null = [F.lit(None).cast(n.schema["new_" + c].dataType).alias("new_" + c) for c in cols]
+    modified = o.join(n, cond, "inner").filter(changed_values(values)).select(
+        *old_out, *new_out, F.lit(MODIFIED).alias(LABEL_COLUMN), (F.col(_N_OLD) * F.col(_N_NEW)).alias(_MULT)
     )
-    mult = (
-        F.when(~has_old, F.col(_N_NEW))
-        .when(~has_new, F.col(_N_OLD))
-        .otherwise(F.col(_N_OLD) * F.col(_N_NEW))
+    removed = o.join(n.select(*["new_" + k for k in keys]), cond, "left_anti").select(
+        *old_out, *new_null, F.lit(REMOVED).alias(LABEL_COLUMN), F.col(_N_OLD).alias(_MULT)
     )
-    out = [col_of("old_" + c) for c in cols] + [col_of("new_" + c) for c in cols]
-    return (
-        joined.select(*out, label.alias(LABEL_COLUMN), mult.alias(_MULT))
-        .filter(F.col(LABEL_COLUMN).isNotNull())
+    added = n.join(o.select(*["old_" + k for k in keys]), cond, "left_anti").select(
+        *old_null, *new_out, F.lit(ADDED).alias(LABEL_COLUMN), F.col(_N_NEW).alias(_MULT)
     )
+    return modified.unionByName(removed).unionByName(added)
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame, keys: list[str], columns: list[str] | None = None) -> DataFrame:
