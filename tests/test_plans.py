@@ -70,3 +70,8 @@ def test_upsert_plan_is_skew_splittable_and_broadcasts_small_sources_at_run_time
 def test_all_yearly_comparisons_read_the_lines_once(spark, sf001):
     plan = _plan(diffs.year_over_year_diff_all(spark, sf001))
     assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_diff_rows_use_splittable_joins_only(spark, sf001):
+    plan = _plan(diffs.revision_diff(spark, sf001))
+    assert "FullOuter" not in plan and "LeftAnti" in plan and "Inner" in plan
