@@ -9,13 +9,15 @@ never overwritten while it is being read.  Appends add files to the current
 version (Spark's commit protocol publishes them only when the job succeeds).
 
 Earlier versions are kept, like a table's history; nothing here deletes files.
-Every write appends one record to ``<root>/_audit`` (sequence, table, operation,
-rows in, rows after), counted while the data is written.
+Every write appends one record to the table's ``_audit`` folder (sequence,
+table, operation, rows in, rows after), counted while the data is written; each
+table keeps its own audit so writers of different tables never share a folder.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -58,6 +60,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._seq = None
+        self._lock = threading.Lock()
         # name -> (version, schema, rows) of what this store last wrote; saves
         # schema inference and recounting on the next write.
         self._known: dict[str, tuple[int, T.StructType, int]] = {}
@@ -111,25 +114,32 @@ class TableStore:
         return reader.parquet(path)
 
     def history(self) -> DataFrame:
-        """The audit records of every write, in write order."""
-        fs, p = self._fs_path(f"{self.root}/_audit")
-        if not fs.exists(p):
+        """The audit records of every table's writes, in write order."""
+        fs, p = self._fs_path(self.root)
+        paths = []
+        if fs.exists(p):
+            for st in fs.listStatus(p):
+                audit = self.spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_audit")
+                if st.isDirectory() and fs.exists(audit):
+                    paths.append(audit.toString())
+        if not paths:
             return self.spark.createDataFrame([], AUDIT_SCHEMA)
-        return self.spark.read.schema(AUDIT_SCHEMA).parquet(f"{self.root}/_audit").orderBy("seq")
+        return self.spark.read.schema(AUDIT_SCHEMA).parquet(*paths).orderBy("seq")
 
     # -- writing -----------------------------------------------------------------
     def _next_seq(self) -> int:
-        if self._seq is None:
-            row = self.history().agg(F.max("seq")).first()
-            self._seq = (row[0] or 0) if row else 0
-        self._seq += 1
-        return self._seq
+        with self._lock:
+            if self._seq is None:
+                row = self.history().agg(F.max("seq")).first()
+                self._seq = (row[0] or 0) if row else 0
+            self._seq += 1
+            return self._seq
 
     def _audit(self, name: str, operation: str, version: int, rows_in: int, rows_after: int,
                run_id: int | None) -> WriteRecord:
         rec = [(self._next_seq(), run_id, name, operation, version, rows_in, rows_after,
                 _dt.datetime.now().replace(tzinfo=None))]
-        self.spark.createDataFrame(rec, AUDIT_SCHEMA).write.mode("append").parquet(f"{self.root}/_audit")
+        self.spark.createDataFrame(rec, AUDIT_SCHEMA).write.mode("append").parquet(f"{self.root}/{name}/_audit")
         return WriteRecord(name, operation, version, rows_in, rows_after)
 
     def _write_version(self, name: str, df: DataFrame) -> tuple[int, int]:
