@@ -114,3 +114,22 @@ def test_write_failing_midway_leaves_previous_version_current(spark, tmp_dir):
     assert _rows(store) == [(1, "a"), (2, "b")]
     store.overwrite("t", spark.createDataFrame([(3, "c")], "k int, v string"))
     assert _rows(store) == [(3, "c")]
+
+
+def test_history_interleaves_tables_in_write_order(spark, tmp_dir):
+    import threading
+
+    store = _store(spark, tmp_dir, None)
+    df = spark.createDataFrame([(1, "a")], "k int, v string")
+    store.append("a", df)
+    store.append("b", df)
+    store.upsert("a", spark.createDataFrame([(1, "z")], "k int, v string"), ["k"])
+    threads = [threading.Thread(target=store.append, args=(name, df)) for name in ("c", "d")]
+    for t in threads:
+        t.start()
+    for t in threads:
+        t.join()
+    audit = [(r.seq, r.table_name, r.operation) for r in store.history().collect()]
+    assert [a[0] for a in audit] == [1, 2, 3, 4, 5]
+    assert audit[:3] == [(1, "a", "append"), (2, "b", "append"), (3, "a", "merge")]
+    assert sorted(a[1] for a in audit[3:]) == ["c", "d"]
