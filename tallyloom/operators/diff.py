@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.keys import all_not_null, col_of
@@ -47,35 +47,35 @@ def _columns(old: DataFrame, new: DataFrame, keys: list[str], columns: list[str]
     return cols
 
 
+def counted_lines(df: DataFrame, columns: list[str], line: str, count: str) -> DataFrame:
+    """Each distinct line as one struct column, with how often it occurs."""
+    return df.select(F.struct(*[col_of(c).alias(c) for c in columns]).alias(line)).groupBy(line).agg(
+        F.count(F.lit(1)).alias(count))
+
+
 def counted_pairs(old: DataFrame, new: DataFrame, keys: list[str], columns: list[str] | None = None) -> DataFrame:
     """Change rows with a multiplicity instead of repeats.
 
     Columns: ``old_<c>`` and ``new_<c>`` for every compared column, ``TIPO_CAMBIO``
-    and ``_mult`` (how many change rows the row stands for).
-
-    Built as an inner join (modified pairs) plus two anti joins (lines whose key
-    has no partner), instead of one full outer join: adaptive execution can split
-    a skewed key in all three, and never in a full outer join.
+    and ``_mult`` (how many change rows the row stands for).  A left join from the
+    old lines gives removed and modified ones, an anti join the added ones; adaptive
+    execution can split a skewed key in both.
     """
     cols = _columns(old, new, keys, columns)
-    o = prefix_columns(old, cols, "old_").groupBy(*["old_" + c for c in cols]).agg(F.count(F.lit(1)).alias(_N_OLD))
-    n = prefix_columns(new, cols, "new_").groupBy(*["new_" + c for c in cols]).agg(F.count(F.lit(1)).alias(_N_NEW))
-    cond = reduce(lambda a, b: a & b, [col_of("old_" + k) == col_of("new_" + k) for k in keys])
-    values = [c for c in cols if c not in keys]
-    old_out = [col_of("old_" + c) for c in cols]
-    new_out = [col_of("new_" + c) for c in cols]
-    old_null = [F.lit(None).cast(old.schema[c].dataType if c in old.columns else "string").alias("old_" + c) for c in cols]
-    new_null = [F.lit(None).cast(n.schema["new_" + c].dataType).alias("new_" + c) for c in cols]
-    modified = o.join(n, cond, "inner").filter(changed_values(values)).select(
-        *old_out, *new_out, F.lit(MODIFIED).alias(LABEL_COLUMN), (F.col(_N_OLD) * F.col(_N_NEW)).alias(_MULT)
-    )
-    removed = o.join(n.select(*["new_" + k for k in keys]), cond, "left_anti").select(
-        *old_out, *new_null, F.lit(REMOVED).alias(LABEL_COLUMN), F.col(_N_OLD).alias(_MULT)
-    )
-    added = n.join(o.select(*["old_" + k for k in keys]), cond, "left_anti").select(
-        *old_null, *new_out, F.lit(ADDED).alias(LABEL_COLUMN), F.col(_N_NEW).alias(_MULT)
-    )
-    return modified.unionByName(removed).unionByName(added)
+    before, after = counted_lines(old, cols, "was", _N_OLD), counted_lines(new, cols, "now", _N_NEW)
+    same_key = reduce(lambda a, b: a & b, [F.col("was")[k] == F.col("now")[k] for k in keys])
+    kept = before.join(after, same_key, "left")
+    gone = F.col(_N_NEW).isNull()
+    values = [c for c in cols if c.lower() not in {k.lower() for k in keys}]
+    changed = kept.where(gone | differs(F.col("was"), F.col("now"), values)).select(
+        "was", "now", F.when(gone, REMOVED).otherwise(MODIFIED).alias(LABEL_COLUMN),
+        (F.col(_N_OLD) * F.coalesce(_N_NEW, F.lit(1))).alias(_MULT))
+    added = after.join(before.select("was"), same_key, "left_anti").select(
+        F.lit(None).cast(before.schema["was"].dataType).alias("was"), "now",
+        F.lit(ADDED).alias(LABEL_COLUMN), F.col(_N_NEW).alias(_MULT))
+    return changed.unionByName(added).select(
+        *[F.col("was")[c].alias("old_" + c) for c in cols], *[F.col("now")[c].alias("new_" + c) for c in cols],
+        LABEL_COLUMN, _MULT)
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame, keys: list[str], columns: list[str] | None = None) -> DataFrame:
@@ -156,14 +156,12 @@ def prefix_columns(df: DataFrame, columns: list[str], prefix: str) -> DataFrame:
     return df.select([col_of(c).alias(prefix + c) for c in columns])
 
 
-def changed_values(value_columns: list[str]):
-    """True when any non-key value differs between ``old_*`` and ``new_*``, NULL equal to NULL.
-
-    False when there are no value columns (a key-only table is never modified).
-    """
-    if not value_columns:
+def differs(one: Column, other: Column, fields: list[str]) -> Column:
+    """True when two lines disagree in any of ``fields``, NULL being a value like any other."""
+    if not fields:
         return F.lit(False)
-    return reduce(lambda a, b: a | b, [~col_of("old_" + c).eqNullSafe(col_of("new_" + c)) for c in value_columns])
+    part = lambda line: F.struct(*[line[f].alias(f) for f in fields])
+    return ~part(one).eqNullSafe(part(other))
 
 
 def aligned_snapshots(old: DataFrame, new: DataFrame, keys: list[str], columns: list[str] | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ lost executor only costs a re-read of finished files.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,16 +47,19 @@ def quality_gate(
     sample_order: list[str] | None = None,
     sample_size: int = 10,
     sep: str = ";",
+    single_file: bool = False,
 ) -> GateResult:
     """Run a check's offending rows through the gate.
 
     The report is rewritten on every run, also when the gate passes (then it holds
-    the header only), so an earlier failure never lingers.
+    the header only), so an earlier failure never lingers.  ``<report_path>-verdict``
+    holds one JSON object with ``passed``, the number of offending rows, their number
+    by ``summary_by`` and the first rows in ``sample_order``.
     """
     offenders.write.mode("errorifexists").parquet(stage_path)
     staged = spark.read.parquet(stage_path)
     count = staged.count()
-    export_report(staged, report_path, sep=sep, single_file=True)
+    export_report(staged, report_path, sep=sep, single_file=single_file)
     summary = []
     if summary_by and count:
         summary = [tuple(r) for r in staged.groupBy(summary_by).count().orderBy(summary_by).collect()]
@@ -63,4 +67,8 @@ def quality_gate(
     if sample_order and count:
         order = [F.col(c).asc_nulls_first() for c in sample_order]
         sample = staged.orderBy(*order).limit(sample_size).collect()
+    verdict = {"passed": count == 0, "offenders": count, "summary": {str(k): n for k, n in summary},
+               "sample": [r.asDict() for r in sample]}
+    text = json.dumps(verdict, ensure_ascii=False, default=str)
+    spark.createDataFrame([(text,)], "verdict string").coalesce(1).write.mode("overwrite").text(f"{report_path}-verdict")
     return GateResult(count == 0, count, report_path, staged, summary, sample)

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tallyloom.functions.numbers import parse_grouped_int
 from tallyloom.operators.consistency import sex_violations
-from tallyloom.operators.diff import aligned_snapshots, changed_values, diff_summary, prefix_columns
+from tallyloom.operators.diff import aligned_snapshots, diff_summary, differs, prefix_columns
 from tallyloom.operators.fields import add_fields, filter_rows
 from tallyloom.operators.latest import pick_per_key
 from tallyloom.plans.loads import DOMAIN, TABLE_COLUMNS, _with_columns, stamp
@@ -168,7 +168,7 @@ ALIGNED_REVISION_SQL = (
 def changed_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Every key pairing of the two snapshots with whether a value changed (NULL equal to NULL)."""
     pairs = aligned_revision(spark, root).filter(F.col("old_provincia").isNotNull() & F.col("new_provincia").isNotNull())
-    return pairs.withColumn("changed", changed_values(["total"]))
+    return pairs.withColumn("changed", differs(F.struct(F.col("old_total").alias("total")), F.struct(F.col("new_total").alias("total")), ["total"]))
 
 
 CHANGED_PAIRS_SQL = (

@@ -80,7 +80,7 @@ def sex_consistency_gate(spark: SparkSession, root: str, year: object = "2024",
                          report_path: str | None = None, raise_on_failure: bool = False) -> DataFrame:
     """Gate one yearly file on the consistency rule.
 
-    Violations are exported as one ';'-separated CSV report with a header (replacing
+    Violations are exported as a ';'-separated CSV report with a header (replacing
     any earlier report) and the first ten by province and municipality are kept as
     the display sample.  With ``raise_on_failure`` the gate raises ``GateFailed``
     when any violation exists; otherwise the violations are returned either way.

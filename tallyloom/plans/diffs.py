@@ -53,7 +53,7 @@ def revision_diff_gate(spark: SparkSession, root: str, report_path: str | None =
                        raise_on_failure: bool = False) -> DataFrame:
     """Gate the 2024 file against its republication.
 
-    Every change row is exported as one ';'-separated CSV report with a header,
+    Every change row is exported as a ';'-separated CSV report with a header,
     replacing any earlier report (rewritten also when the gate passes), and counted
     per change type.  With ``raise_on_failure`` a non-empty change set raises
     ``GateFailed``; the change rows are returned either way.
@@ -61,7 +61,7 @@ def revision_diff_gate(spark: SparkSession, root: str, report_path: str | None =
     run = new_run_dir(spark, "revision-diff-gate")
     result = quality_gate(
         spark, revision_diff(spark, root), report_path or f"{run}/report", f"{run}/changes",
-        summary_by=LABEL_COLUMN,
+        summary_by=LABEL_COLUMN, sample_order=["old_" + k for k in KEY_COLUMNS] + ["new_" + k for k in KEY_COLUMNS],
     )
     if raise_on_failure:
         result.raise_if_failed()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import parse_grouped_int
@@ -19,16 +19,22 @@ MIN_YEARS = 4
 MAD_TO_SD = 1.4826
 
 
-def _fit(points: DataFrame, keys: list[str]) -> DataFrame:
-    """Least-squares line per group from sums (one aggregation): intercept a, slope b, n."""
-    x, y = F.col("x").cast("double"), F.col("y").cast("double")
-    s = points.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
-        F.sum(x * x).alias("sxx"), F.sum(x * y).alias("sxy"),
-    )
-    den = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    b = F.when(den != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / den).otherwise(F.lit(0.0))
-    return s.select(*keys, "n", ((F.col("sy") - b * F.col("sx")) / F.col("n")).alias("a"), b.alias("b"))
+def _line(points: Column) -> Column:
+    """Least-squares line through an array of (x, y): a struct of ``a`` (at x = 0) and ``b`` (per year)."""
+    total = lambda value: F.aggregate(F.transform(points, value), F.lit(0.0), lambda s, v: s + v)
+    n, sx, sy = F.size(points), total(lambda p: p["x"]), total(lambda p: p["y"])
+    spread = n * total(lambda p: p["x"] * p["x"]) - sx * sx
+    slope = F.when(spread != 0, (n * total(lambda p: p["x"] * p["y"]) - sx * sy) / spread).otherwise(0.0)
+    return F.struct(((sy - slope * sx) / n).alias("a"), slope.alias("b"))
+
+
+def _off(line: Column, point: Column) -> Column:
+    return F.abs(point["y"] - (line["a"] + line["b"] * point["x"]))
+
+
+def _median_off(line: Column, points: Column) -> Column:
+    """The middle distance of the points from the line (the lower one of two)."""
+    return F.get(F.array_sort(F.transform(points, lambda p: _off(line, p))), F.floor((F.size(points) - 1) / 2).cast("int"))
 
 
 def total_anomaly_model(spark: SparkSession, root: str, score_limit: float = ANOMALY_SCORE) -> DataFrame:
@@ -40,43 +46,32 @@ def total_anomaly_model(spark: SparkSession, root: str, score_limit: float = ANO
     single bad total does not bend its own trend.  A year is an anomaly when its
     residual against the second fit exceeds ``score_limit`` robust deviations and
     ``MIN_RELATIVE`` of the trend value.  Municipalities with fewer than
-    ``MIN_YEARS`` readable years are not modelled.  Everything is grouped sums and
-    per-group quantiles: no group is ever collected.
+    ``MIN_YEARS`` readable years have no trend: their rows have NULL ``expected``,
+    ``residual`` and ``score`` and are not flagged.  A municipality's years, one
+    point each, are gathered in one array and fitted there.
 
     Columns: municipio, year, value, expected, residual, score, is_anomaly.
     """
     lines = census_table(spark, root, "census_rows").filter(
         (F.col("sexo") == F.lit(BOTH_SEXES)) & F.col("municipio").isNotNull()
     )
-    points = (
-        lines.groupBy("municipio", file_year().alias("year"))
-        .agg(F.max(parse_grouped_int("total")).alias("value"))
-        .filter(F.col("value").isNotNull())
-        .select("municipio", "year", "value", F.col("year").alias("x"), F.col("value").alias("y"))
-    )
-    keys = ["municipio"]
-    first = _fit(points, keys).filter(F.col("n") >= MIN_YEARS)
-    resid1 = points.join(first, keys).withColumn("r", F.col("y") - (F.col("a") + F.col("b") * F.col("x")))
-    spread = resid1.groupBy(*keys).agg(F.percentile_approx(F.abs("r"), 0.5, 10_000).alias("mad"))
-    inliers = resid1.join(spread, keys).filter(F.abs("r") <= 3 * MAD_TO_SD * F.col("mad") + 1e-9)
-    second = _fit(inliers.select(*keys, "x", "y"), keys).withColumnRenamed("n", "n_fit")
-    scored = (
-        points.join(second, keys)
-        .join(spread, keys)
-        .withColumn("expected", F.col("a") + F.col("b") * F.col("x"))
-        .withColumn("residual", F.col("y") - F.col("expected"))
-    )
-    inlier_spread = (
-        scored.join(inliers.select(*keys, "x"), keys + ["x"], "left_semi")
-        .groupBy(*keys)
-        .agg(F.percentile_approx(F.abs("residual"), 0.5, 10_000).alias("mad2"))
-    )
-    scale = F.greatest(MAD_TO_SD * F.col("mad2"), F.lit(MIN_RELATIVE) * F.abs("expected") / score_limit, F.lit(1.0))
-    out = scored.join(inlier_spread, keys).withColumn("score", F.abs("residual") / scale)
+    years = lines.groupBy("municipio", file_year().alias("year")).agg(F.max(parse_grouped_int("total")).alias("value"))
+    point = F.struct(F.col("year").cast("double").alias("x"), F.col("value").cast("double").alias("y"), "year", "value")
+    series = years.filter(F.col("value").isNotNull()).groupBy("municipio").agg(F.collect_list(point).alias("points"))
+    series = series.withColumn("first", _line(F.col("points")))
+    series = series.withColumn("limit", 3 * MAD_TO_SD * _median_off(F.col("first"), F.col("points")) + 1e-9)
+    series = series.withColumn("inliers", F.filter("points", lambda p: _off(F.col("first"), p) <= F.col("limit")))
+    series = series.withColumn("trend", F.when(F.size("points") >= MIN_YEARS, _line(F.col("inliers"))))
+    series = series.withColumn("spread", MAD_TO_SD * _median_off(F.col("trend"), F.col("inliers")))
+    rows = series.select("municipio", "trend", "spread", F.explode("points").alias("p")).select(
+        "municipio", F.col("p.year").cast("int").alias("year"), "p.value", "spread",
+        (F.col("trend.a") + F.col("trend.b") * F.col("p.x")).alias("expected"))
+    rows = rows.withColumn("residual", F.col("value") - F.col("expected"))
+    scale = F.greatest(F.col("spread"), F.lit(MIN_RELATIVE) * F.abs("expected") / score_limit, F.lit(1.0))
+    rows = rows.withColumn("score", F.when(F.col("expected").isNotNull(), F.abs("residual") / scale))
     flag = (F.col("score") > score_limit) & (F.abs("residual") > MIN_RELATIVE * F.abs("expected"))
-    return out.select(
-        "municipio", F.col("year").cast("int"), "value", "expected", "residual", "score", flag.alias("is_anomaly")
-    )
+    return rows.select("municipio", "year", "value", "expected", "residual", "score",
+                       F.coalesce(flag, F.lit(False)).alias("is_anomaly"))
 
 
 def municipality_name_matching(spark: SparkSession, root: str) -> DataFrame:
@@ -134,58 +129,62 @@ def municipality_name_matching(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def sex_split_raking(spark: SparkSession, root: str, iterations: int = 12, checkpoint_every: int = 4,
-                     tolerance: float = 1e-6) -> DataFrame:
+def sex_split_raking(spark: SparkSession, root: str, checkpoint_every: int = 4, tolerance: float = 1e-6) -> DataFrame:
     """Rake men and women per municipality to both-sexes totals and province totals.
 
     Iterative proportional fitting on the municipality x sex table of each file and
-    province: alternately scale each municipality's men and women so they add up
-    to its both-sexes total, and scale each sex across the province so it adds up
-    to the province's target for that sex.  The province targets split the
-    province's summed both-sexes totals in the proportion of its reported men and
-    women, so both margins agree.  A missing part starts from the province
-    proportion.  Each round is one grouped sum per province joined back; lineage is
-    cut with a checkpoint every ``checkpoint_every`` rounds, and fitting stops at
-    such a checkpoint once no municipality misses its both-sexes total by more than
-    ``tolerance`` (or after ``iterations`` rounds).
+    province: alternately scale each sex across the province to its target, and each
+    municipality's men and women to its both-sexes total.  The province targets split
+    the province's summed both-sexes totals in the proportion of its reported men and
+    women, so both margins agree.  Missing parts, and parts that are all zero, start
+    from that proportion.  Every ``checkpoint_every`` rounds the largest miss of a
+    province target, relative to it, is measured; fitting ends once that is within
+    ``tolerance`` or has stopped shrinking.  The last step is always the
+    municipalities', so they add up and ``province_gap`` says what their province
+    still misses.  Municipalities without a both-sexes total come back with NULLs.
 
     Columns: source_file, provincia, municipio, ambos_sexos, hombres, mujeres
-    (reported), hombres_adj, mujeres_adj, row_gap (|adj sum - both sexes|).
+    (reported), hombres_adj, mujeres_adj, row_gap (|adj sum - both sexes|), province_gap.
     """
     wide = sex_wide(census_table(spark, root, "census_rows"), ["source_file", "provincia", "municipio"])
-    base = wide.filter(F.col("ambos_sexos").isNotNull() & (F.col("ambos_sexos") >= 0))
-    prov = ["source_file", "provincia"]
-    share = base.groupBy(*prov).agg(
-        F.sum(F.col("ambos_sexos").cast("double")).alias("t_all"),
-        F.sum(F.when(F.col("hombres").isNotNull() & F.col("mujeres").isNotNull(), F.col("hombres")).cast("double")).alias("_h"),
-        F.sum(F.when(F.col("hombres").isNotNull() & F.col("mujeres").isNotNull(), F.col("mujeres")).cast("double")).alias("_m"),
-    )
-    p_h = F.when((F.col("_h") + F.col("_m")) > 0, F.col("_h") / (F.col("_h") + F.col("_m"))).otherwise(F.lit(0.5))
-    share = share.select(*prov, (F.col("t_all") * p_h).alias("t_h"), (F.col("t_all") * (1 - p_h)).alias("t_m"),
-                         p_h.alias("p_h"))
-    cells = base.join(share, prov, "left").select(
-        *prov, "municipio", "ambos_sexos", "hombres", "mujeres", "t_h", "t_m",
-        F.coalesce(F.col("hombres").cast("double"), F.col("ambos_sexos") * F.col("p_h")).alias("h"),
-        F.coalesce(F.col("mujeres").cast("double"), F.col("ambos_sexos") * (1 - F.col("p_h"))).alias("m"),
-    )
-    for i in range(iterations):
-        s = F.col("h") + F.col("m")
-        cells = cells.withColumn("_f", F.when(s > 0, F.col("ambos_sexos") / s).otherwise(F.lit(0.0)))
-        cells = cells.withColumn("h", F.col("h") * F.col("_f")).withColumn("m", F.col("m") * F.col("_f")).drop("_f")
-        col_sums = cells.groupBy(*prov).agg(F.sum("h").alias("_sh"), F.sum("m").alias("_sm"))
-        cells = (
-            cells.join(col_sums, prov)
-            .withColumn("h", F.when(F.col("_sh") > 0, F.col("h") * F.col("t_h") / F.col("_sh")).otherwise(F.col("h")))
-            .withColumn("m", F.when(F.col("_sm") > 0, F.col("m") * F.col("t_m") / F.col("_sm")).otherwise(F.col("m")))
-            .drop("_sh", "_sm")
-        )
-        if checkpoint_every and (i + 1) % checkpoint_every == 0:
-            cells = cells.checkpoint(eager=True)
-            gap = cells.agg(F.max(F.abs(F.col("h") + F.col("m") - F.col("ambos_sexos")))).first()[0]
-            if gap is None or gap <= tolerance:
-                break
-    return cells.select(
-        *prov, "municipio", "ambos_sexos", "hombres", "mujeres",
-        F.col("h").alias("hombres_adj"), F.col("m").alias("mujeres_adj"),
-        F.abs(F.col("h") + F.col("m") - F.col("ambos_sexos")).alias("row_gap"),
-    )
+    wide = wide.withColumn("prov", F.struct("source_file", "provincia"))
+    usable = F.coalesce(F.col("ambos_sexos") >= 0, F.lit(False))
+    total = F.col("ambos_sexos").cast("double")
+    both = F.col("hombres").isNotNull() & F.col("mujeres").isNotNull()
+    share = wide.where(usable).groupBy("prov").agg(
+        F.sum(total).alias("all"), F.sum(F.when(both, F.col("hombres").cast("double"))).alias("h"),
+        F.sum(F.when(both, F.col("mujeres").cast("double"))).alias("m"))
+    share = share.withColumn("p", F.coalesce(F.try_divide(F.col("h"), F.col("h") + F.col("m")), F.lit(0.5))).select(
+        F.col("prov").alias("of"), "p", (F.col("all") * F.col("p")).alias("t_h"), (F.col("all") * (1 - F.col("p"))).alias("t_m"))
+    cells = wide.where(usable).join(share, F.col("prov").eqNullSafe(F.col("of"))).drop("of")
+    seed = lambda part, p: F.greatest(F.coalesce(F.col(part).cast("double"), total * p), F.lit(0.0))
+    cells = cells.withColumns({"h": seed("hombres", F.col("p")), "m": seed("mujeres", 1 - F.col("p"))})
+    empty = F.col("h") + F.col("m") == 0
+    cells = cells.withColumns({"h": F.when(empty, total * F.col("p")).otherwise(F.col("h")),
+                               "m": F.when(empty, total * (1 - F.col("p"))).otherwise(F.col("m"))})
+
+    def with_sums(cells: DataFrame) -> DataFrame:
+        sums = cells.groupBy(F.col("prov").alias("of")).agg(F.sum("h").alias("sh"), F.sum("m").alias("sm"))
+        return cells.join(sums, F.col("prov").eqNullSafe(F.col("of"))).drop("of")
+
+    miss = F.greatest(F.abs(F.col("sh") - F.col("t_h")), F.abs(F.col("sm") - F.col("t_m")))
+    last = float("inf")
+    while True:
+        for _ in range(checkpoint_every):
+            cells = with_sums(cells)
+            h = F.coalesce(F.try_divide(F.col("h") * F.col("t_h"), "sh"), F.col("h"))
+            m = F.coalesce(F.try_divide(F.col("m") * F.col("t_m"), "sm"), F.col("m"))
+            cells = cells.withColumns({"h": h, "m": m}).drop("sh", "sm")
+            fit = F.coalesce(F.try_divide(total, F.col("h") + F.col("m")), F.lit(0.0))
+            cells = cells.withColumn("fit", fit).withColumns(
+                {"h": F.col("h") * F.col("fit"), "m": F.col("m") * F.col("fit")}).drop("fit")
+        cells = cells.checkpoint(eager=True)
+        gap = with_sums(cells).agg(F.max(miss / F.greatest(F.col("t_h") + F.col("t_m"), F.lit(1.0)))).first()[0] or 0.0
+        if gap <= tolerance or gap > 0.9 * last:
+            break
+        last = gap
+    columns = ["source_file", "provincia", "municipio", "ambos_sexos", "hombres", "mujeres"]
+    fitted = with_sums(cells).select(*columns, F.col("h").alias("hombres_adj"), F.col("m").alias("mujeres_adj"),
+                                     F.abs(F.col("h") + F.col("m") - total).alias("row_gap"), miss.alias("province_gap"))
+    none = {c: F.lit(None).cast("double") for c in ("hombres_adj", "mujeres_adj", "row_gap", "province_gap")}
+    return fitted.unionByName(wide.where(~usable).select(*columns).withColumns(none))

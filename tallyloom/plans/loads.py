@@ -18,7 +18,7 @@ from tallyloom.functions.numbers import parse_grouped_int
 from tallyloom.operators.diff import diff_summary
 from tallyloom.operators.fields import add_fields, filter_rows, rank_within
 from tallyloom.operators.latest import pick_per_key
-from tallyloom.operators.merge import conflicting_source_keys
+from tallyloom.operators.merge import MergeConflictError, conflicting_source_keys
 from tallyloom.plans.dataflow import DataflowRunner
 from tallyloom.plans.document import document_check, parse_document
 from tallyloom.plans.sqltext import n_sql
@@ -183,10 +183,18 @@ def population_dataflow_run(spark: SparkSession, root: str, year: object = "2024
     store = _seeded_store(spark, root, run)
     runner = _runner(spark, root, run, store)
     report = runner.run(document_text(spark, root, YEARLY_DOCUMENT), {"year": year}, on_error="stop")
+    _raise_unless_conflict(report)
     flow = next(iter(report.datasets.values()))
     return flow["stamped"].select(*STAMPED_COLUMNS)
 
 
+def _raise_unless_conflict(report) -> None:
+    """Fail if an output failed for any reason but a keyed merge's repeated source keys."""
+    failed = [o for o in report.outputs if o.status == "failed" and not o.error.startswith(MergeConflictError.__name__)]
+    if failed:
+        raise RuntimeError(f"output {failed[0].name!r} failed: {failed[0].error}")
+
+
 def population_dataflow_run_report(spark: SparkSession, root: str, year: object = "2024") -> DataFrame:
     """What each output of the yearly run did: status and rows written."""
     run = new_run_dir(spark, "population-dataflow-run")
@@ -250,8 +258,7 @@ def dataflow_document_check(spark: SparkSession, root: str) -> DataFrame:
 def dataflow_document_run(spark: SparkSession, root: str, year: object = "2024") -> DataFrame:
     """Run every valid submitted document for ``year`` and report each output.
 
-    Each document runs in its own folder with the keyed table starting as
-    ``census_keyed``; a failing output stops its document only.  Rows: doc_id,
+    Each document runs in its own folder and creates its keyed tables; a failing output stops its document only.  Rows: doc_id,
     name, then dataflow, output position and name, kind, target, save mode,
     status, rows written and error.
     """
@@ -260,7 +267,7 @@ def dataflow_document_run(spark: SparkSession, root: str, year: object = "2024")
     rows = []
     for d in docs.select("doc_id", "name", "document").toLocalIterator():
         run = new_run_dir(spark, f"document-{d.doc_id}")
-        runner = _runner(spark, root, run, _seeded_store(spark, root, run))
+        runner = _runner(spark, root, run)
         report = runner.run(d.document, {"year": year}, on_error="stop")
         rows += [(d.doc_id, d.name) + r for r in report.rows()]
     fields = [T.StructField("doc_id", T.LongType()), T.StructField("name", T.StringType())]

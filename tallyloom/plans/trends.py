@@ -144,7 +144,7 @@ def approx_population_quantiles(spark: SparkSession, root: str, accuracy: int =
     """
     values = (
         _both_sexes(_rows(spark, root))
-        .filter(F.col("municipio").isNotNull())
+        .filter(F.col("municipio").isNotNull() & F.col("provincia").isNotNull())
         .groupBy("source_file", "provincia", "municipio")
         .agg(F.max(parse_grouped_int("total")).alias("value"))
         .filter(F.col("value").isNotNull())

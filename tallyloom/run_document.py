@@ -41,13 +41,17 @@ def main(argv: list[str] | None = None) -> int:
         print("document is valid")
         return 0
 
+    if not (args.base or args.tables):
+        print("--base or --tables must name a folder every executor can reach", file=sys.stderr)
+        return 2
+
     from pyspark.sql import SparkSession
 
     from tallyloom.plans.dataflow import DataflowRunner
     from tallyloom.sinks.tables import TableStore
 
     spark = SparkSession.builder.appName("tallyloom-run-document").getOrCreate()
-    tables = args.tables or f"{(args.base or '.').rstrip('/')}/tables"
+    tables = args.tables or f"{args.base.rstrip('/')}/tables"
     runner = DataflowRunner(spark, args.base, TableStore(spark, tables))
     report = runner.run(text, params, skip_outputs=args.skip_outputs, on_error="stop")
     for o in report.outputs:

@@ -40,6 +40,10 @@ AUDIT_SCHEMA = T.StructType(
 )
 
 
+class StaleTableError(RuntimeError):
+    """Another writer committed a version after this write had read the table."""
+
+
 class TableExistsError(RuntimeError):
     """A first load found the table already present."""
 
@@ -59,11 +63,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._seq = None
         self._lock = threading.Lock()
-        # name -> (version, schema, rows) of what this store last wrote; saves
-        # schema inference and recounting on the next write.
-        self._known: dict[str, tuple[int, T.StructType, int]] = {}
 
     # -- file system -------------------------------------------------------------
     def _fs_path(self, path: str):
@@ -106,9 +106,6 @@ class TableStore:
         if v is None:
             raise LookupError(f"table {name!r} does not exist under {self.root}")
         path = self._version_path(name, v)
-        known = self._known.get(name)
-        if known and known[0] == v:
-            return self.spark.read.schema(known[1]).parquet(path)
         fs, marker = self._fs_path(f"{path}/_WIDENED")
         reader = self.spark.read.option("mergeSchema", "true") if fs.exists(marker) else self.spark.read
         return reader.parquet(path)
@@ -128,21 +125,20 @@ class TableStore:
 
     # -- writing -----------------------------------------------------------------
     def _next_seq(self) -> int:
-        with self._lock:
-            if self._seq is None:
-                row = self.history().agg(F.max("seq")).first()
-                self._seq = (row[0] or 0) if row else 0
-            self._seq += 1
-            return self._seq
+        return (self.history().agg(F.max("seq")).first()[0] or 0) + 1
 
     def _audit(self, name: str, operation: str, version: int, rows_in: int, rows_after: int,
                run_id: int | None) -> WriteRecord:
-        rec = [(self._next_seq(), run_id, name, operation, version, rows_in, rows_after,
-                _dt.datetime.now().replace(tzinfo=None))]
-        self.spark.createDataFrame(rec, AUDIT_SCHEMA).write.mode("append").parquet(f"{self.root}/{name}/_audit")
+        with self._lock:  # the next number is known once the record before it is written
+            rec = [(self._next_seq(), run_id, name, operation, version, rows_in, rows_after,
+                    _dt.datetime.now().replace(tzinfo=None))]
+            self.spark.createDataFrame(rec, AUDIT_SCHEMA).write.mode("append").parquet(f"{self.root}/{name}/_audit")
         return WriteRecord(name, operation, version, rows_in, rows_after)
 
-    def _write_version(self, name: str, df: DataFrame) -> tuple[int, int]:
+    def _write_version(self, name: str, df: DataFrame, read: int | None = None) -> tuple[int, int]:
+        """Write ``df`` as the next version; ``read`` is the version it was made from."""
+        if self.current_version(name) != read:
+            raise StaleTableError(f"table {name!r} moved on from version {read}; read it again")
         # Past any folder a failed write left behind, committed or not.
         version = max(self._versions(name, committed=False), default=0) + 1
         obs = Observation(f"rows_{name}_{version}_{id(df)}")
@@ -150,15 +146,8 @@ class TableStore:
             self._version_path(name, version)
         )
         rows = int(obs.get["rows"])
-        self._known[name] = (version, df.schema, rows)
         return version, rows
 
-    def _count(self, name: str) -> int:
-        known = self._known.get(name)
-        if known and known[0] == self.current_version(name):
-            return known[2]
-        return self.read(name).count()
-
     def first_load(self, name: str, df: DataFrame, run_id: int | None = None) -> WriteRecord:
         """Create the table from ``df`` as delivered (no deduplication); fails if it exists."""
         if self.exists(name):
@@ -171,7 +160,7 @@ class TableStore:
 
         Used to start a store from a table kept elsewhere.  Returns the version.
         """
-        version, _ = self._write_version(name, df)
+        version, _ = self._write_version(name, df, self.current_version(name))
         return version
 
     def overwrite(self, name: str, df: DataFrame, run_id: int | None = None) -> WriteRecord:
@@ -179,8 +168,9 @@ class TableStore:
 
         The table keeps its columns: ones ``df`` lacks are NULL, new ones are added.
         """
-        if self.exists(name):
-            current = self.read(name)
+        base = self.current_version(name)
+        if base is not None:
+            current = self.read(name, base)
             aligned = align_to(current.schema, df)
             present = {c.lower() for c in aligned.columns}
             missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in current.schema.fields
@@ -189,7 +179,7 @@ class TableStore:
                 *[f.name for f in current.schema.fields],
                 *[c for c in aligned.columns if c.lower() not in {f.name.lower() for f in current.schema.fields}],
             )
-        version, rows = self._write_version(name, df)
+        version, rows = self._write_version(name, df, base)
         return self._audit(name, "overwrite", version, rows, rows, run_id)
 
     def append(self, name: str, df: DataFrame, run_id: int | None = None) -> WriteRecord:
@@ -198,7 +188,7 @@ class TableStore:
         if current is None:
             version, rows = self._write_version(name, df)
             return self._audit(name, "append", version, rows, rows, run_id)
-        before = self._count(name)
+        before = self.read(name).count()
         table_schema = self.read(name).schema
         aligned = align_to(table_schema, df)
         path = self._version_path(name, current)
@@ -211,7 +201,6 @@ class TableStore:
         obs = Observation(f"append_{name}_{current}_{before}_{id(df)}")
         aligned.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
         rows = int(obs.get["rows"])
-        self._known[name] = (current, T.StructType(table_schema.fields + added), before + rows)
         return self._audit(name, "append", current, rows, before + rows, run_id)
 
     def upsert(self, name: str, df: DataFrame, keys: list[str], run_id: int | None = None,
@@ -224,14 +213,15 @@ class TableStore:
         already reduced to one row per key.  ``rows_in`` overrides the audited input
         count (for a source reduced from more delivered lines).
         """
-        if not self.exists(name):
+        base = self.current_version(name)
+        if base is None:
             version, rows = self._write_version(name, df)
             return self._audit(name, "create", version, rows if rows_in is None else rows_in, rows, run_id)
-        target = self.read(name)
+        target = self.read(name, base)
         if not unique_source:
             # The source is read by the check, the count and the merge: compute it once.
             df = df.checkpoint(eager=True)
             check_no_conflicts(df, target, keys)
         rows_in = df.count() if rows_in is None else rows_in
-        version, after = self._write_version(name, merge_upsert(target, df, keys))
+        version, after = self._write_version(name, merge_upsert(target, df, keys), base)
         return self._audit(name, "merge", version, rows_in, after, run_id)

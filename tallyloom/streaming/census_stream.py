@@ -78,84 +78,56 @@ def read_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
     return spark.read.schema(LINE_SCHEMA).parquet(raw_dir)
 
 
-def newest_wins(table: DataFrame, batch: DataFrame) -> DataFrame:
-    """Table after merging a batch: per all-non-NULL key the newest line (ingested_at, row_id).
-
-    Lines with a NULL key part are all kept, once each (by ``row_id``), so applying
-    a batch a second time changes nothing.
-    """
-    both = table.unionByName(batch)
-    keyed = pick_per_key(both.filter(all_not_null(KEY_COLUMNS)), KEY_COLUMNS, ["ingested_at", "row_id"],
+def newest_per_key(lines: DataFrame) -> DataFrame:
+    """The newest line (ingested_at, row_id) of each key; lines with a NULL key part all stay, once each."""
+    keyed = pick_per_key(lines.filter(all_not_null(KEY_COLUMNS)), KEY_COLUMNS, ["ingested_at", "row_id"],
                          keep_null_keys=False)
-    loose = both.filter(~all_not_null(KEY_COLUMNS)).dropDuplicates(["row_id"])
-    return keyed.unionByName(loose)
+    return keyed.unionByName(lines.filter(~all_not_null(KEY_COLUMNS)).dropDuplicates(["row_id"]))
 
 
 KEYED_STREAM_COLUMNS = ["row_id", "provincia", "municipio", "sexo", "total", "source_file", "ingested_at"]
 
 
-def upsert_keyed(lines: DataFrame, store: TableStore, table: str, checkpoint: str) -> StreamingQuery:
-    """Keep a by-sex keyed table current: each batch merged newest-wins before the next."""
-    by_sex = lines.filter(F.col("sexo") != F.lit(BOTH_SEXES)).select(*KEYED_STREAM_COLUMNS)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if store.exists(table):
-            merged = newest_wins(store.read(table), batch)
-        else:
-            merged = newest_wins(batch.limit(0), batch)
-        store.overwrite(table, merged, run_id=batch_id)
-
+def _append_batches(rows: DataFrame, reduce_batch, out_dir: str, checkpoint: str, mode: str = "append") -> StreamingQuery:
+    """Append what ``reduce_batch`` leaves of each batch; a batch written twice must not matter to readers."""
     return (
-        by_sex.writeStream.foreachBatch(apply)
+        rows.writeStream.outputMode(mode)
+        .foreachBatch(lambda batch, _: reduce_batch(batch).write.mode("append").parquet(out_dir))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def dedup_lines(lines: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
-    """Land each content's first line only; later copies never appear, however late.
-
-    Per batch, the first line of each content (oldest ingested_at, then smallest
-    row_id) is kept and appended unless the output already holds that content
-    (NULL equal to NULL), which also makes a replayed batch a no-op.  The output
-    is partitioned by file: contents already landed are found with a semi-join
-    from the output to the batch, so when Spark broadcasts the (small) batch side
-    dynamic partition pruning limits the read to the files the batch touches.
+def upsert_keyed(lines: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
+    """Keep a by-sex keyed table current: each batch appends its newest line per key.
+
+    ``read_keyed`` takes the newest line over all batches, so a batch costs only its
+    own rows.
     """
-    spark = lines.sparkSession
+    by_sex = lines.filter(F.col("sexo") != F.lit(BOTH_SEXES)).select(*KEYED_STREAM_COLUMNS)
+    return _append_batches(by_sex, newest_per_key, out_dir, checkpoint)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        packed = F.min(F.struct("ingested_at", "row_id"))
-        firsts = batch.groupBy(*CONTENT_COLUMNS).agg(packed.alias("_f")).select(
-            F.col("_f.row_id").alias("row_id"), "source_file", F.col("_f.ingested_at").alias("ingested_at"),
-            *FILE_COLUMNS,
-        )
-        if _has_files(spark, out_dir):
-            landed = spark.read.schema(LINE_SCHEMA).parquet(out_dir).select(*CONTENT_COLUMNS)
-            on = [landed[c].eqNullSafe(firsts[c]) for c in CONTENT_COLUMNS[1:]] + [landed["source_file"] == firsts["source_file"]]
-            seen = landed.join(firsts, on, "left_semi")
-            back = [firsts[c].eqNullSafe(seen[c]) for c in CONTENT_COLUMNS]
-            firsts = firsts.join(seen, back, "left_anti")
-        firsts.select(*LINE_COLUMNS).write.mode("append").partitionBy("source_file").parquet(out_dir)
 
-    return (
-        lines.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def read_keyed(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The keyed table as the batches so far leave it."""
+    return newest_per_key(spark.read.schema(LINE_SCHEMA).parquet(out_dir).select(*KEYED_STREAM_COLUMNS))
 
 
-def read_dedup(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The first-copy output in line column order."""
-    return spark.read.schema(LINE_SCHEMA).parquet(out_dir).select(*LINE_COLUMNS)
+def first_copies(lines: DataFrame) -> DataFrame:
+    """The first line (ingested_at, then row_id) of each content, NULL equal to NULL."""
+    first = lines.groupBy(*CONTENT_COLUMNS).agg(F.min(F.struct("ingested_at", "row_id")).alias("first"))
+    return first.select("first.row_id", "source_file", "first.ingested_at", *FILE_COLUMNS).select(*LINE_COLUMNS)
+
+
+def dedup_lines(lines: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
+    """Land the first line of each content in every batch; ``read_dedup`` keeps the first of all batches."""
+    return _append_batches(lines, first_copies, out_dir, checkpoint)
 
 
-def _has_files(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+def read_dedup(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The first copy of each content, whatever the batches were."""
+    return first_copies(spark.read.schema(LINE_SCHEMA).parquet(out_dir))
 
 
 def _snapshot_sink(result: DataFrame, store: TableStore, table: str, checkpoint: str) -> StreamingQuery:
@@ -218,8 +190,9 @@ def hourly_counts(lines: DataFrame, out_dir: str, checkpoint: str, delay: str =
     timestamp for the watermark and the hour bounds are returned without a zone.
 
     A line whose landing time is older than the watermark (the latest landing
-    seen minus ``delay``) when it arrives is dropped.  Each hour's count is written
-    once, when the watermark passes the end of the hour.
+    seen minus ``delay``) when it arrives is dropped.  Every batch appends the new
+    counts of the hours it changed, so hours still open when the stream stops are
+    there too; ``read_hourly`` takes the newest count of each hour.
     """
     counts = (
         lines.withColumn("_event", F.col("ingested_at").cast("timestamp"))
@@ -233,11 +206,9 @@ def hourly_counts(lines: DataFrame, out_dir: str, checkpoint: str, delay: str =
             "lines",
         )
     )
-    return (
-        counts.writeStream.format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _append_batches(counts, lambda batch: batch, out_dir, checkpoint, mode="update")
+
+
+def read_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Lines per file and hour; counts only grow, so the newest is the largest."""
+    return spark.read.parquet(out_dir).groupBy("source_file", "hour_start", "hour_end").agg(F.max("lines").alias("lines"))

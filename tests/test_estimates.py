@@ -50,6 +50,16 @@ def test_anomaly_model_finds_planted_errors(spark, planted):
     assert len(flagged - errors) <= 2
 
 
+def test_models_return_every_group(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/census_rows.parquet")
+    wide = lines.select("source_file", "provincia", "municipio").distinct().count()
+    raked = estimates.sex_split_raking(spark, sf001)
+    assert raked.count() == wide
+    assert raked.where("row_gap > 0.5").count() == 0
+    towns = estimates.total_anomaly_model(spark, sf001)
+    assert towns.select("municipio").distinct().count() > towns.where("score is not null").select("municipio").distinct().count()
+
+
 def test_raking_meets_both_margins(spark, tmp_dir):
     import datetime as dt
 
@@ -61,7 +71,7 @@ def test_raking_meets_both_margins(spark, tmp_dir):
                 rid += 1
                 rows.append((rid, "poblacion2024.csv", dt.datetime(2025, 1, 2), "Sur", f"m{m}", label, str(v)))
     _write_rows(spark, tmp_dir, rows)
-    out = estimates.sex_split_raking(spark, tmp_dir, iterations=30).collect()
+    out = estimates.sex_split_raking(spark, tmp_dir).collect()
     for r in out:
         assert abs(r.hombres_adj + r.mujeres_adj - r.ambos_sexos) < 1e-6
     total = sum(r.ambos_sexos for r in out)

@@ -62,3 +62,9 @@ def test_match_key_ignores_case_accents_form_and_spacing(spark):
     df = spark.createDataFrame([(v,) for v in variants], "v string")
     keys = {r.k for r in df.select(match_key("v").alias("k")).collect()}
     assert keys == {"penaolmos"}
+
+
+def test_placeholders_are_filled_once():
+    from tallyloom.sources.files import fill_placeholders
+
+    assert fill_placeholders("{{ a }}-{{b}}", {"a": "{{b}}", "b": "x"}) == "{{b}}-x"

@@ -13,7 +13,7 @@ from tallyloom.streaming import census_stream as cs
 
 def test_gate_exports_and_fails(spark, tmp_dir):
     offenders = spark.createDataFrame([("b", None, 1), ("a", "", 2), ("a", " padded ", 3)], "p string, m string, n int")
-    result = quality_gate(spark, offenders, f"{tmp_dir}/report", f"{tmp_dir}/stage", summary_by="p",
+    result = quality_gate(spark, offenders, f"{tmp_dir}/report", f"{tmp_dir}/stage", single_file=True, summary_by="p",
                           sample_order=["p", "m"])
     assert not result.passed and result.offenders == 3
     files = glob.glob(f"{tmp_dir}/report/part-*.csv")
@@ -49,17 +49,21 @@ def test_history_lines_split(spark):
             ("2024-02-12", "f2", '{"provincia":"Sur","munic'),
             ("2024-02-12", "f3", "[1, 2]"),
             ("2024-02-12", "f3", '{"provincia":"Sur"} trailing'),
+            ("2024-02-12", "f3", '{"provincia":"Sur"}{"provincia":"Norte"}'),
+            ("2024-02-12", "f3", '{"provincia":"Sur"}}'),
+            ("2024-02-12", "f3", "{'provincia':'Sur'}"),
+            ("2024-02-12", "f3", '{"provincia":"Sur"},{"provincia":"Norte"}'),
         ],
         "load_date string, file_name string, line string",
     )
-    objects, quarantine, fields = split_history(lines)
-    assert fields == ["provincia", "municipio", "sexo", "total", "domain"]
+    objects, quarantine = split_history(lines)
+    assert objects.columns == ["load_date", "file_name", "provincia", "municipio", "sexo", "total", "domain"]
     got = sorted(tuple(r) for r in objects.collect())
     assert got == [
         ("2022-02-07", "f1", "Norte", "Alba", "Hombres", "1234", None),
         ("2024-02-12", "f2", "Sur", "Era", "Mujeres", "1.500", "demography"),
     ]
-    assert quarantine.count() == 3
+    assert quarantine.count() == 7
 
 
 def _stage(spark, folder, rows):
@@ -87,14 +91,14 @@ def test_streams_survive_restart(spark, tmp_dir):
         _stage(spark, landing, batch)
         for q in (
             cs.land_raw(cs.line_stream(spark, landing, 1), f"{tmp_dir}/raw", f"{tmp_dir}/cp_raw"),
-            cs.upsert_keyed(cs.line_stream(spark, landing, 1), store, "keyed", f"{tmp_dir}/cp_keyed"),
+            cs.upsert_keyed(cs.line_stream(spark, landing, 1), f"{tmp_dir}/keyed", f"{tmp_dir}/cp_keyed"),
             cs.dedup_lines(cs.line_stream(spark, landing, 1), f"{tmp_dir}/dedup", f"{tmp_dir}/cp_dedup"),
             cs.running_sex_consistency(cs.line_stream(spark, landing, 1), store, "viol", f"{tmp_dir}/cp_viol"),
             cs.running_file_counts(cs.line_stream(spark, landing, 1), store, "counts", f"{tmp_dir}/cp_counts"),
         ):
             cs.run_until_caught_up(q)
     assert sorted(r.row_id for r in cs.read_raw(spark, f"{tmp_dir}/raw").collect()) == [1, 2, 3, 4, 5, 6]
-    keyed = {(r.provincia, r.sexo): r.total for r in store.read("keyed").collect()}
+    keyed = {(r.provincia, r.sexo): r.total for r in cs.read_keyed(spark, f"{tmp_dir}/keyed").collect()}
     assert keyed == {("Norte", "Hombres"): "701", ("Norte", "Mujeres"): "800", (None, "Hombres"): "1"}
     dedup = sorted(r.row_id for r in cs.read_dedup(spark, f"{tmp_dir}/dedup").collect())
     assert dedup == [1, 2, 3, 4, 6]
@@ -120,5 +124,26 @@ def test_watermark_drops_lines_later_than_the_delay(spark, tmp_dir):
     for b in batches:
         _stage(spark, landing, b)
         cs.run_until_caught_up(cs.hourly_counts(cs.line_stream(spark, landing, 1), f"{tmp_dir}/hourly", f"{tmp_dir}/cp"))
-    got = {(r.hour_start.hour, r.lines) for r in spark.read.parquet(f"{tmp_dir}/hourly").collect()}
+    got = {(r.hour_start.hour, r.lines) for r in cs.read_hourly(spark, f"{tmp_dir}/hourly").collect()}
     assert (9, 1) in got and (9, 2) not in got
+    assert len(cs.read_hourly(spark, f"{tmp_dir}/hourly").collect()) == 4  # the hours still open are there too
+
+
+def test_dedup_keeps_the_smaller_row_of_equal_times_across_batches(spark, tmp_dir):
+    import datetime as dt
+
+    # made-up delivery: the same line twice at one time, the smaller row in the later batch
+    for row_id in (9, 3):
+        _stage(spark, f"{tmp_dir}/in", [(row_id, "f.csv", dt.datetime(2025, 1, 1), "a", "b", "Hombres", "1")])
+        cs.run_until_caught_up(cs.dedup_lines(cs.line_stream(spark, f"{tmp_dir}/in", 1), f"{tmp_dir}/out", f"{tmp_dir}/cp"))
+    assert [r.row_id for r in cs.read_dedup(spark, f"{tmp_dir}/out").collect()] == [3]
+
+
+def test_gate_writes_its_verdict(spark, tmp_dir):
+    import json
+
+    bad = spark.createDataFrame([(f"x{i:02d}", "k") for i in range(12)], "p string, kind string")
+    quality_gate(spark, bad, f"{tmp_dir}/report", f"{tmp_dir}/s", summary_by="kind", sample_order=["p"])
+    verdict = json.loads("".join(open(f).read() for f in glob.glob(f"{tmp_dir}/report-verdict/part-*")))
+    assert (verdict["passed"], verdict["offenders"], verdict["summary"]) == (False, 12, {"k": 12})
+    assert [r["p"] for r in verdict["sample"]] == [f"x{i:02d}" for i in range(10)]

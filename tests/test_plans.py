@@ -74,4 +74,5 @@ def test_all_yearly_comparisons_read_the_lines_once(spark, sf001):
 
 def test_diff_rows_use_splittable_joins_only(spark, sf001):
     plan = _plan(diffs.revision_diff(spark, sf001))
-    assert "FullOuter" not in plan and "LeftAnti" in plan and "Inner" in plan
+    assert "FullOuter" not in plan and "LeftAnti" in plan and "LeftOuter" in plan
+    assert plan.count("FileScan") <= 4

@@ -133,3 +133,16 @@ def test_history_interleaves_tables_in_write_order(spark, tmp_dir):
     assert [a[0] for a in audit] == [1, 2, 3, 4, 5]
     assert audit[:3] == [(1, "a", "append"), (2, "b", "append"), (3, "a", "merge")]
     assert sorted(a[1] for a in audit[3:]) == ["c", "d"]
+
+
+def test_two_stores_on_one_folder(spark, tmp_dir):
+    from tallyloom.sinks.tables import StaleTableError, TableStore
+
+    a, b = TableStore(spark, tmp_dir), TableStore(spark, tmp_dir)
+    a.first_load("t", spark.createDataFrame([("k", 1)], "k string, v int"))
+    b.append("t", spark.createDataFrame([("l", 2, "new")], "k string, v int, extra string"))
+    a.upsert("t", spark.createDataFrame([("k", 3)], "k string, v int"), ["k"])
+    assert {tuple(r) for r in b.read("t").select("k", "v", "extra").collect()} == {("k", 3, None), ("l", 2, "new")}
+    assert [r.seq for r in a.history().collect()] == [1, 2, 3]
+    with pytest.raises(StaleTableError):
+        a._write_version("t", spark.range(1), read=1)
