@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.components import stored
 from tallyloom.llm.features import counted, texts_of, word_buckets
-from tallyloom.llm.words import find_words, separated_by
+from tallyloom.llm.words import find_words, portions, separated_by
 
 _BITS = 16
 _BETWEEN = bytes(b for b in range(128) if not chr(b).isalpha())
@@ -60,7 +60,7 @@ def fit_languages(
     chosen = docs.where(F.col(lang).isNotNull()).select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(at_most)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(*run) for whole in batches for run in portions(whole[text])):
             lower = pa.array([t.lower() for t in texts_of(batch[text]).to_pylist()], pa.large_string())
             words = find_words(lower, separated_by(_BETWEEN))
             found = counted(*word_buckets(words, _BITS), words.rows)
@@ -94,8 +94,11 @@ def identify_languages(
 
     @F.arrow_udf("array<double>")
     def read(column: pa.Array) -> pa.Array:
-        texts = pa.array([visible_text(t) for t in texts_of(column).to_pylist()], pa.large_string())
-        return pa.array(list(model.likelihoods(texts, most_words)), pa.list_(pa.float64()))
+        out = []
+        for run in portions(column):
+            texts = pa.array([visible_text(t) for t in texts_of(column.slice(*run)).to_pylist()], pa.large_string())
+            out += list(model.likelihoods(texts, most_words))
+        return pa.array(out, pa.list_(pa.float64()))
 
     host = F.regexp_extract(F.lower(url), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)
     tag = F.regexp_extract(html, r"(?i)<html\b[^>]*?\slang\s*=\s*[\"']?([a-zA-Z]+)", 1)

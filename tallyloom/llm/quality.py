@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.features import Adam, Sparse, counted, from_sample, labelled_sample, sigmoid, texts_of, word_buckets
-from tallyloom.llm.words import WHITE_SPACE, find_words, separated_by
+from tallyloom.llm.words import WHITE_SPACE, find_words, portions, separated_by
 
 _BINS = 16
 
@@ -75,8 +75,11 @@ class QualityModel:
         return self.bias + x.times(self.weights) + pairs / 2
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        stats, hashed, _ = structure(texts_of(texts))
-        return sigmoid(self.raw(self.features(stats, hashed, self.edges)))
+        out = [np.zeros(0)]
+        for run in portions(texts):
+            stats, hashed, _ = structure(texts_of(texts.slice(*run)))
+            out.append(sigmoid(self.raw(self.features(stats, hashed, self.edges))))
+        return np.concatenate(out)
 
 
 def fit_quality(
@@ -92,7 +95,7 @@ def fit_quality(
     schema = "label int, stats array<double>, columns array<int>, counts array<float>"
 
     def extract(batches):
-        for batch in batches:
+        for batch in (whole.slice(*run) for whole in batches for run in portions(whole[text])):
             stats, hashed, rows = structure(texts_of(batch[text]))
             cuts = pa.array(np.searchsorted(hashed.row, np.arange(rows + 1)), pa.int32())
             yield pa.RecordBatch.from_arrays([

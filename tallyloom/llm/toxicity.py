@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.features import Adam, Sparse, counted, from_sample, labelled_sample, sigmoid, texts_of, word_buckets
-from tallyloom.llm.words import find_words, separated_by
+from tallyloom.llm.words import find_words, portions, separated_by
 
 _BITS = 18
 # Longer words also count by their first bytes, which catches inflected and joined forms.
@@ -59,7 +59,8 @@ class ToxicityModel:
     weights: np.ndarray
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        return sigmoid(self.bias + _presence(texts).times(self.weights))
+        found = [_presence(texts.slice(*run)).times(self.weights) for run in portions(texts)]
+        return sigmoid(self.bias + np.concatenate([np.zeros(0), *found]))
 
 
 def fit_toxicity(
@@ -78,7 +79,7 @@ def fit_toxicity(
     chosen, share = labelled_sample(docs.select(id_col, text), labels, id_col, label, at_most)
 
     def extract(batches):
-        for batch in batches:
+        for batch in (whole.slice(*run) for whole in batches for run in portions(whole[text])):
             texts = texts_of(batch[text])
             others = pa.array([swapped(t, terms) for t in texts.to_pylist()], pa.large_string())
             lists = []

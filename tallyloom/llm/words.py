@@ -6,6 +6,7 @@ few nanoseconds a character instead of a Python call a word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -103,6 +104,19 @@ def find_words(texts: pa.Array | pa.ChunkedArray, is_word: np.ndarray) -> Words:
     return Words(data, starts, ends, row, len(texts))
 
 
+def portions(texts: pa.Array, at_most: int = 1 << 21) -> Iterator[tuple[int, int]]:
+    """Offset and length of runs of rows with about ``at_most`` bytes of text, one row at least.
+
+    Features take many times the memory of the texts, so large batches are worked
+    through run by run.
+    """
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    run = (np.cumsum(sizes + 1) - 1) // at_most
+    starts = np.flatnonzero(np.concatenate(([True], run[1:] != run[:-1]))) if len(run) else np.zeros(0, np.int64)
+    for start, end in zip(starts, np.append(starts[1:], len(run)), strict=True):
+        yield int(start), int(end - start)
+
+
 def window_hashes(words: np.ndarray, n: int) -> np.ndarray:
     """Hash of each run of ``n`` consecutive word hashes, by its first word.
 
