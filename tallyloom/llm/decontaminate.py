@@ -73,6 +73,7 @@ def benchmark_hits(
     counts = seen[0]
     for more in seen[1:]:
         counts = counts.union(more)
+    counts = stored(counts, "word-counts")
     rarest = Window.partitionBy("nr").orderBy("count", "word", "place")
     keyed = windows.select("*", F.posexplode("words").alias("place", "word")).join(counts, "word")
     # A window with a word that no text has cannot occur.
