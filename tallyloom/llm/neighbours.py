@@ -92,7 +92,7 @@ class _Block:
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector: str = "embedding", k: int = 20,
-    dimensions: int = 8, certainty: float = 0.9, leaf: int = 64, block_rows: int = 65_536, seed: int = 0,
+    dimensions: int = 8, certainty: float = 0.9, leaf: int = 64, block_rows: int = 16_384, seed: int = 0,
 ) -> DataFrame:
     """The ``k`` candidates with the largest inner product for each query: ``(query_id, rank, <id>, score)``.
 
