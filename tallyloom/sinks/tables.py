@@ -191,6 +191,10 @@ class TableStore:
         before = self.read(name).count()
         table_schema = self.read(name).schema
         aligned = align_to(table_schema, df)
+        # Every file holds all the table's columns, so any of them tells the schema.
+        own = {c.lower() for c in aligned.columns}
+        aligned = aligned.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in table_schema.fields
+                                        if f.name.lower() not in own])
         path = self._version_path(name, current)
         present = {f.name.lower() for f in table_schema.fields}
         added = [f for f in aligned.schema.fields if f.name.lower() not in present]
