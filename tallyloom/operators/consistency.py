@@ -9,6 +9,7 @@ from the sum of its parts.  A sum that overflows 64 bits counts as differing.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -57,6 +58,32 @@ def violations(wide: DataFrame, total: str, parts: list[str]) -> DataFrame:
     return wide.filter(~holds(total, parts))
 
 
+@dataclass(frozen=True)
+class PartsRule:
+    """Within equal ``keys``, the ``value`` of the label ``total`` is the sum of those of ``parts``."""
+
+    name: str
+    keys: tuple[str, ...]
+    category: str
+    value: str
+    total: str
+    parts: tuple[str, ...]
+
+
+def broken_totals(lines: DataFrame, rule: PartsRule) -> DataFrame:
+    """Groups that break ``rule``: its keys, ``total_value`` and ``parts_sum``.
+
+    A label counts with its largest number.  ``parts_sum`` is NULL if a part has no
+    number or the sum leaves 64 bits.
+    """
+    names = {label: f"part_{i}" for i, label in enumerate(rule.parts)} | {rule.total: "total_value"}
+    wide = conditional_pivot(lines, list(rule.keys), rule.category, parse_grouped_int(rule.value), names)
+    # Added up as decimals, the order of the parts does not matter even near the limits.
+    whole = reduce(lambda a, b: a + b, [F.col(names[p]).cast("decimal(25,0)") for p in rule.parts])
+    summed = wide.select(*[col_of(k) for k in rule.keys], "total_value", whole.try_cast("bigint").alias("parts_sum"))
+    return violations(summed, "total_value", ["parts_sum"])
+
+
 def sex_wide(lines: DataFrame, group_cols: list[str] | None = None, presence: bool = False) -> DataFrame:
     """Census lines widened to ambos_sexos, hombres, mujeres per group."""
     groups = group_cols or GROUP_COLUMNS

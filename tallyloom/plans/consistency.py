@@ -10,16 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.keys import all_not_null
+from tallyloom.functions.numbers import parse_grouped_int
 from tallyloom.operators.consistency import (
+    SEX_LABELS,
     SEX_PARTS,
     SEX_TOTAL,
     holds,
     sex_violations,
     sex_wide,
     violation_reason,
+    violations,
 )
 from tallyloom.operators.gate import quality_gate
-from tallyloom.operators.latest import pick_per_key
 from tallyloom.plans.sqltext import VIOLATES_SQL, n_sql, wide_sql
 from tallyloom.session import new_run_dir
 from tallyloom.sources.census import census_table, year_lines
@@ -184,18 +187,19 @@ VIOLATION_REASONS_SQL = (
 )
 
 
-def current_lines(lines: DataFrame) -> DataFrame:
-    """Each (file, province, municipality, sex) key reduced to its newest delivery.
+def current_sex_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """The consistency check per yearly file after late corrections replace what they correct.
 
-    Newest ``ingested_at`` wins, ties to the larger ``row_id``; a line with a NULL key
-    part is its own key and always stays.
+    Of each (file, province, municipality, sex) the newest ``ingested_at`` counts, ties
+    to the larger ``row_id``; lines with a NULL key part replace nothing, so the largest
+    of them counts.  Both come out of the one grouped aggregation that widens the lines.
     """
-    return pick_per_key(lines, ["source_file", "provincia", "municipio", "sexo"], ["ingested_at", "row_id"])
-
-
-def current_sex_consistency(spark: SparkSession, root: str) -> DataFrame:
-    """The consistency check per yearly file after late corrections replace what they correct."""
-    return sex_violations(current_lines(_rows(spark, root)), FILE_GROUPS)
+    number = parse_grouped_int("total")
+    newest = F.struct("ingested_at", "row_id", number.alias("number"))
+    of = lambda label, value: F.max(F.when(F.col("sexo") == label, value))
+    value = lambda label: F.when(all_not_null(FILE_GROUPS), of(label, newest)["number"]).otherwise(of(label, number))
+    wide = _rows(spark, root).groupBy(*FILE_GROUPS).agg(*[value(label).alias(name) for label, name in SEX_LABELS.items()])
+    return violations(wide, SEX_TOTAL, SEX_PARTS)
 
 
 CURRENT_LINES_SQL = (

@@ -9,7 +9,7 @@ from tallyloom.functions.keys import all_not_null
 from tallyloom.functions.numbers import parse_grouped_int
 from tallyloom.functions.text import case_fold, collapse_space, nfc, normalize_name, strip_space
 from tallyloom.operators.latest import first_and_current, pick_per_key
-from tallyloom.plans.consistency import CURRENT_LINES_SQL, current_lines
+from tallyloom.plans.consistency import CURRENT_LINES_SQL
 from tallyloom.plans.sqltext import n_sql
 from tallyloom.session import new_run_dir
 from tallyloom.sources.census import BOTH_SEXES, FILE_COLUMNS, MEN, WOMEN, census_table
@@ -26,7 +26,7 @@ def _rows(spark: SparkSession, root: str) -> DataFrame:
 
 def census_current_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every yearly file reduced to its current line per key (late re-deliveries win)."""
-    return current_lines(_rows(spark, root))
+    return pick_per_key(_rows(spark, root), ["source_file", "provincia", "municipio", "sexo"], ["ingested_at", "row_id"])
 
 
 CENSUS_CURRENT_ROWS_SQL = CURRENT_LINES_SQL

@@ -14,19 +14,30 @@ from tallyloom.sources.census import census_table, year_lines
 ROUNDTRIP_FORMATS = ["json", "parquet", "orc", "csv"]
 # Reader and writer options per format that keep every value exactly: explicit
 # NULLs in JSON; in CSV a header, no trimming, empty strings written as "" and
-# NULL written as the marker \N (a text equal to the marker would read as NULL).
+# NULL written as the marker \N.  Texts that start with a backslash get another one
+# in front, so none of them equals the marker.
 CSV_NULL_MARKER = "\\N"
 EXACT_WRITE = {
     "json": {"ignoreNullFields": "false"},
     "csv": {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-            "emptyValue": '""', "nullValue": CSV_NULL_MARKER},
+            "emptyValue": '""', "escape": '"', "nullValue": CSV_NULL_MARKER},
 }
 EXACT_READ = {
     "csv": {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-            "multiLine": "true", "nullValue": CSV_NULL_MARKER},
+            "multiLine": "true", "escape": '"', "nullValue": CSV_NULL_MARKER},
 }
 
 
+def escaped(df: DataFrame) -> DataFrame:
+    """Text columns as they go into a CSV file."""
+    return df.select(*[F.when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(F.col(c)).alias(c) for c in df.columns])
+
+
+def unescaped(df: DataFrame) -> DataFrame:
+    """Text columns of a CSV file as they were before ``escaped``."""
+    return df.select(*[F.when(F.col(c).startswith("\\"), F.substring(c, 2, 2**31 - 1)).otherwise(F.col(c)).alias(c) for c in df.columns])
+
+
 def _multiset_equal(a: DataFrame, b: DataFrame) -> bool:
     """True when both hold the same rows the same number of times (NULL equal to NULL)."""
     cols = a.columns
@@ -50,11 +61,11 @@ def export_format_roundtrip(spark: SparkSession, root: str, year: object = "2024
     for fmt in ROUNDTRIP_FORMATS:
         path = f"{run}/{fmt}"
         written = lines.count() if not out else out[0][1]
-        write_file(lines, path, fmt, "errorifexists", options=EXACT_WRITE.get(fmt))
+        write_file(escaped(lines) if fmt == "csv" else lines, path, fmt, "errorifexists", options=EXACT_WRITE.get(fmt))
         reader = spark.read.format(fmt).schema(schema)
         for k, v in EXACT_READ.get(fmt, {}).items():
             reader = reader.option(k, v)
-        back = reader.load(path)
+        back = unescaped(reader.load(path)) if fmt == "csv" else reader.load(path)
         out.append((fmt, written, back.count(), _multiset_equal(lines, back)))
     schema_out = T.StructType(
         [T.StructField("format", T.StringType()), T.StructField("rows_written", T.LongType()),

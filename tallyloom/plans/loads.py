@@ -16,13 +16,14 @@ from pyspark.sql import types as T
 
 from tallyloom.functions.numbers import parse_grouped_int
 from tallyloom.operators.diff import diff_summary
-from tallyloom.operators.fields import add_fields, filter_rows, rank_within
+from tallyloom.operators.fields import add_fields, rank_within
 from tallyloom.operators.latest import pick_per_key
 from tallyloom.operators.merge import MergeConflictError, conflicting_source_keys
 from tallyloom.plans.dataflow import DataflowRunner
-from tallyloom.plans.document import document_check, parse_document
+from tallyloom.plans.document import document_check
 from tallyloom.plans.sqltext import n_sql
 from tallyloom.session import new_run_dir
+from tallyloom.sinks.files import write_file
 from tallyloom.sinks.tables import TableStore
 from tallyloom.sources.files import fill_placeholders
 from tallyloom.sources.census import (
@@ -43,8 +44,6 @@ CHAINED_DOCUMENT = "census-two-flows"
 DOMAIN = "demography"
 TABLE_COLUMNS = ["provincia", "municipio", "sexo", "total", "domain", "load_date", "quality_flag"]
 STAMPED_COLUMNS = FILE_COLUMNS + ["domain", "load_date"]
-# Roles of the yearly document's four outputs, in document order.
-OUTPUT_ROLES = {"latest_copy": "latest", "history_copy": "history", "keyed_upsert": "keyed", "raw_append": "raw"}
 
 
 def _rows(spark: SparkSession, root: str) -> DataFrame:
@@ -80,7 +79,7 @@ def _runner(spark: SparkSession, root: str, run: str, store: TableStore | None =
     return DataflowRunner(spark, f"{run}/files", store or TableStore(spark, f"{run}/tables"), [landing])
 
 
-def _seeded_store(spark: SparkSession, root: str, run: str, name: str = KEYED_TABLE) -> TableStore:
+def seeded_store(spark: SparkSession, root: str, run: str, name: str = KEYED_TABLE) -> TableStore:
     store = TableStore(spark, f"{run}/tables")
     store.adopt(name, census_table(spark, root, "census_keyed"))
     return store
@@ -148,26 +147,22 @@ WINDOW_FIELD_RANK_SQL = (
 )
 
 
-def sql_expression_fields(spark: SparkSession, root: str, year: object = "2024",
-                          document: str = "census-ranked", step: str = "stamped") -> DataFrame:
-    """Evaluate a submitted document's SQL fields and filters over a yearly file.
+def sql_expression_fields(spark: SparkSession, root: str, year: object = "2024") -> DataFrame:
+    """Every SQL field and filter of all valid submitted documents, evaluated over a yearly file.
 
-    The document's transformations run up to ``step`` over the year's lines (no
-    output is written); any Spark SQL expression a document holds - casts, string
-    functions, window functions, generators - is evaluated as written.
+    Expressions run as written: casts, string functions, windows, generators.  No
+    output is written; a dataflow that reads an earlier one's copy gets its rows.
+    Columns: ``doc_id``, ``dataflow``, ``step`` and ``row``, each row of the step as JSON.
     """
-    doc = parse_document(document_text(spark, root, document))
-    flow = doc["dataflows"][0]
-    data = {i["name"]: year_lines(_rows(spark, root), year) for i in flow["inputs"]}
-    for t in flow["transformations"]:
-        cfg = t["config"]
-        if t["type"] == "add_fields":
-            data[t["name"]] = add_fields(data[t["input"]], [(f["name"], f["expression"]) for f in cfg["fields"]])
-        else:
-            data[t["name"]] = filter_rows(data[t["input"]], cfg["filter"])
-        if t["name"] == step:
-            break
-    return data[step]
+    valid = dataflow_document_check(spark, root).filter("valid").select("doc_id")
+    runner, steps = _runner(spark, root, new_run_dir(spark, "sql-expression-fields")), None
+    for d in census_table(spark, root, "dataflow_docs").join(valid, "doc_id").orderBy("doc_id").toLocalIterator():
+        for (flow, step), rows in runner.evaluate(d.document, {"year": year}).items():
+            text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+            own = rows.select(F.lit(d.doc_id).alias("doc_id"), F.lit(flow).alias("dataflow"), F.lit(step).alias("step"),
+                              text.alias("row"))
+            steps = own if steps is None else steps.unionByName(own)
+    return steps if steps is not None else spark.createDataFrame([], "doc_id bigint, dataflow string, step string, row string")
 
 
 # -- dataflow runs ------------------------------------------------------------------
@@ -180,7 +175,7 @@ def population_dataflow_run(spark: SparkSession, root: str, year: object = "2024
     and the raw append is skipped; the earlier copies stay written.
     """
     run = new_run_dir(spark, "population-dataflow-run")
-    store = _seeded_store(spark, root, run)
+    store = seeded_store(spark, root, run)
     runner = _runner(spark, root, run, store)
     report = runner.run(document_text(spark, root, YEARLY_DOCUMENT), {"year": year}, on_error="stop")
     _raise_unless_conflict(report)
@@ -198,7 +193,7 @@ def _raise_unless_conflict(report) -> None:
 def population_dataflow_run_report(spark: SparkSession, root: str, year: object = "2024") -> DataFrame:
     """What each output of the yearly run did: status and rows written."""
     run = new_run_dir(spark, "population-dataflow-run")
-    store = _seeded_store(spark, root, run)
+    store = seeded_store(spark, root, run)
     report = _runner(spark, root, run, store).run(
         document_text(spark, root, YEARLY_DOCUMENT), {"year": year}, on_error="stop"
     )
@@ -300,7 +295,7 @@ KEYED_TABLE_FIRST_LOAD_SQL = (
 def keyed_table_append(spark: SparkSession, root: str, year: object = "2024") -> DataFrame:
     """Append one year's by-sex rows to the keyed table without matching keys."""
     run = new_run_dir(spark, "keyed-append")
-    store = _seeded_store(spark, root, run)
+    store = seeded_store(spark, root, run)
     store.append(KEYED_TABLE, _by_sex_stamped(spark, root, year))
     return _with_columns(store.read(KEYED_TABLE), TABLE_COLUMNS)
 
@@ -319,7 +314,7 @@ def keyed_table_overwrite(spark: SparkSession, root: str, year: object = "2024")
     a failed write loses nothing and a reader never sees a half-written table.
     """
     run = new_run_dir(spark, "keyed-overwrite")
-    store = _seeded_store(spark, root, run)
+    store = seeded_store(spark, root, run)
     store.overwrite(KEYED_TABLE, _by_sex_stamped(spark, root, year))
     return _with_columns(store.read(KEYED_TABLE), TABLE_COLUMNS)
 
@@ -344,7 +339,7 @@ def keyed_table_upsert(spark: SparkSession, root: str) -> DataFrame:
     domain and load date and keep their quality flag; the rest are inserted.
     """
     run = new_run_dir(spark, "keyed-upsert")
-    store = _seeded_store(spark, root, run)
+    store = seeded_store(spark, root, run)
     source = stamp(_newest_revision(spark, root).select(*FILE_COLUMNS))
     store.upsert(KEYED_TABLE, source, KEY_COLUMNS)
     return _with_columns(store.read(KEYED_TABLE), TABLE_COLUMNS)
@@ -375,7 +370,7 @@ def keyed_table_schema_evolution(spark: SparkSession, root: str) -> DataFrame:
     rows get a NULL file; inserted rows have NULL domain, load date and flag.
     """
     run = new_run_dir(spark, "keyed-schema-evolution")
-    store = _seeded_store(spark, root, run)
+    store = seeded_store(spark, root, run)
     source = _newest_revision(spark, root).select(*FILE_COLUMNS, "source_file")
     store.upsert(KEYED_TABLE, source, KEY_COLUMNS)
     return _with_columns(store.read(KEYED_TABLE), TABLE_COLUMNS + ["source_file"], {"load_date": T.DateType()})
@@ -434,7 +429,7 @@ UPSERT_THEN_DIFF_CHECK_SQL = (
 
 # -- replays of requested loads ---------------------------------------------------------
 
-def _requests(spark: SparkSession, root: str, done_only: bool, min_sinks: int | None = None) -> list:
+def requests_to_apply(spark: SparkSession, root: str, done_only: bool, min_sinks: int | None = None) -> list:
     req = census_table(spark, root, "load_requests")
     ok = F.col("outcome") == "done"
     if min_sinks is not None:
@@ -442,11 +437,6 @@ def _requests(spark: SparkSession, root: str, done_only: bool, min_sinks: int |
     return req.filter(ok).orderBy("requested_at", "run_id").select("run_id", "year", "requested_at").collect()
 
 
-def _year_source(spark: SparkSession, root: str, year: str) -> DataFrame | None:
-    lines = year_lines(_rows(spark, root), year)
-    return lines if lines.limit(1).take(1) else None
-
-
 def _lines_per_file(spark: SparkSession, root: str) -> dict[str, tuple[int, int]]:
     """(lines, by-sex lines) per delivered file, in one aggregation (one row per file)."""
     counts = _rows(spark, root).groupBy("source_file").agg(
@@ -482,16 +472,16 @@ def replay_keyed_loads(spark: SparkSession, root: str, store: TableStore, reques
 def population_dataflow_replay(spark: SparkSession, root: str) -> DataFrame:
     """The keyed table left by replaying every request whose keyed upsert ran, in order."""
     run = new_run_dir(spark, "population-dataflow-replay")
-    store = _seeded_store(spark, root, run)
-    replay_keyed_loads(spark, root, store, _requests(spark, root, done_only=False, min_sinks=3))
+    store = seeded_store(spark, root, run)
+    replay_keyed_loads(spark, root, store, requests_to_apply(spark, root, done_only=False, min_sinks=3))
     return _with_columns(store.read(KEYED_TABLE), TABLE_COLUMNS)
 
 
 def load_audit_log(spark: SparkSession, root: str) -> DataFrame:
     """The audit of replaying completed requests: one record per table write."""
     run = new_run_dir(spark, "load-audit-log")
-    store = _seeded_store(spark, root, run)
-    replay_keyed_loads(spark, root, store, _requests(spark, root, done_only=True), raw=True)
+    store = seeded_store(spark, root, run)
+    replay_keyed_loads(spark, root, store, requests_to_apply(spark, root, done_only=True), raw=True)
     role = F.when(F.col("table_name") == KEYED_TABLE, "keyed").otherwise("raw")
     return store.history().select(
         F.col("seq").cast("int"), "run_id", role.alias("table_name"), "operation", "rows_in", "rows_after"
@@ -528,36 +518,42 @@ RAW_TABLE_REPLAY_SQL = (
 )
 
 
-def population_dataflow_restart(spark: SparkSession, root: str) -> DataFrame:
+def population_dataflow_restart(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     """Resume stopped loads: write only each stopped request's missing outputs.
 
-    A request that stopped after ``sinks_done`` outputs reruns the yearly document
-    skipping those outputs, so no output is written twice for one request; the
-    request is then marked done in the store's request log.
+    All requests write to the same copies and tables under ``run_dir``.  Every output
+    is put down in the ``request_log`` once it is written, so another restart in the
+    same folder writes only what is still missing, and nothing if all went well.  The
+    keyed table takes the newest delivery of each key.  Rows: what this restart wrote.
     """
-    run = new_run_dir(spark, "population-dataflow-restart")
-    req = census_table(spark, root, "load_requests")
-    stopped = req.filter(F.col("outcome") == "stopped").orderBy("requested_at", "run_id").collect()
-    doc = document_text(spark, root, YEARLY_DOCUMENT)
-    rows, done = [], []
-    for r in stopped:
-        if _year_source(spark, root, r.year) is None:
+    run = run_dir or new_run_dir(spark, "population-dataflow-restart")
+    store, log = TableStore(spark, f"{run}/tables"), TableStore(spark, f"{run}/log")
+    written = {tuple(r) for r in log.read("request_log").collect()} if log.exists("request_log") else set()
+    stopped = census_table(spark, root, "load_requests").filter("outcome = 'stopped'").orderBy("requested_at", "run_id")
+    per_file, rows = _lines_per_file(spark, root), []
+    for r in stopped.collect():
+        name = year_file_name(r.year)
+        if name not in per_file:
             continue
-        store = TableStore(spark, f"{run}/request-{r.run_id}/tables")
-        runner = _runner(spark, root, f"{run}/request-{r.run_id}", store)
-        report = runner.run(doc, {"year": r.year}, skip_outputs=int(r.sinks_done or 0), on_error="stop")
-        for o in report.outputs:
-            if o.status == "written":
-                rows.append((r.run_id, OUTPUT_ROLES.get(o.name, o.name), o.rows_written))
-        if not report.failed:
-            done.append((r.run_id, "done"))
-    status = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("outcome", T.StringType())])
-    spark.createDataFrame(done, status).write.mode("append").parquet(f"{run}/request_log")
-    schema = T.StructType(
-        [T.StructField("run_id", T.LongType()), T.StructField("output", T.StringType()),
-         T.StructField("rows_written", T.LongType())]
-    )
-    return spark.createDataFrame(rows, schema)
+        lines = _rows(spark, root).filter(F.col("source_file") == name)
+        stamped, kept = stamp(lines.select(*FILE_COLUMNS)), by_sex(lines)
+        newest = pick_per_key(kept, KEY_COLUMNS, ["ingested_at", "row_id"]).select(*FILE_COLUMNS)
+        outputs = {
+            "latest": lambda: write_file(stamped, f"{run}/files/latest", "json", "overwrite"),
+            "history": lambda: write_file(stamped, f"{run}/files/history", "json", "append", "load_date"),
+            "keyed": lambda: store.upsert(KEYED_TABLE, stamp(newest), KEY_COLUMNS, run_id=r.run_id,
+                                          rows_in=per_file[name][1], unique_source=True),
+            "raw": lambda: store.append(RAW_TABLE, stamp(kept.select(*FILE_COLUMNS)), run_id=r.run_id),
+        }
+        for place, (output, write) in enumerate(outputs.items()):
+            if place < (r.sinks_done or 0) or (r.run_id, output) in written:
+                continue
+            write()
+            log.append("request_log", spark.createDataFrame([(r.run_id, output)], "run_id bigint, output string"))
+            rows.append((r.run_id, output, per_file[name][place >= 2]))
+        if (r.run_id, "done") not in written:
+            log.append("request_log", spark.createDataFrame([(r.run_id, "done")], "run_id bigint, output string"))
+    return spark.createDataFrame(rows, "run_id bigint, output string, rows_written bigint")
 
 
 POPULATION_DATAFLOW_RESTART_SQL = (

@@ -15,6 +15,7 @@ TABLES = [
     "history_lines",
     "dataflow_docs",
     "load_requests",
+    "census_by_age",
 ]
 
 

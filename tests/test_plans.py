@@ -76,3 +76,8 @@ def test_diff_rows_use_splittable_joins_only(spark, sf001):
     plan = _plan(diffs.revision_diff(spark, sf001))
     assert "FullOuter" not in plan and "LeftAnti" in plan and "LeftOuter" in plan
     assert plan.count("FileScan") <= 4
+
+
+def test_corrected_lines_are_widened_in_one_shuffle(spark, sf001):
+    plan = _plan(consistency.current_sex_consistency(spark, sf001))
+    assert plan.count("Exchange hashpartitioning") == 1
