@@ -81,7 +81,7 @@ def _runner(spark: SparkSession, root: str, run: str, store: TableStore | None =
 
 def seeded_store(spark: SparkSession, root: str, run: str, name: str = KEYED_TABLE) -> TableStore:
     store = TableStore(spark, f"{run}/tables")
-    store.adopt(name, census_table(spark, root, "census_keyed"))
+    store.attach(name, f"{root.rstrip('/')}/census_keyed.parquet")
     return store
 
 
@@ -341,7 +341,7 @@ def keyed_table_upsert(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "keyed-upsert")
     store = seeded_store(spark, root, run)
     source = stamp(_newest_revision(spark, root).select(*FILE_COLUMNS))
-    store.upsert(KEYED_TABLE, source, KEY_COLUMNS)
+    store.upsert(KEYED_TABLE, source, KEY_COLUMNS, unique_source=True)
     return _with_columns(store.read(KEYED_TABLE), TABLE_COLUMNS)
 
 
@@ -372,7 +372,7 @@ def keyed_table_schema_evolution(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "keyed-schema-evolution")
     store = seeded_store(spark, root, run)
     source = _newest_revision(spark, root).select(*FILE_COLUMNS, "source_file")
-    store.upsert(KEYED_TABLE, source, KEY_COLUMNS)
+    store.upsert(KEYED_TABLE, source, KEY_COLUMNS, unique_source=True)
     return _with_columns(store.read(KEYED_TABLE), TABLE_COLUMNS + ["source_file"], {"load_date": T.DateType()})
 
 

@@ -64,6 +64,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._lock = threading.Lock()
+        self._attached: dict[str, str] = {}
 
     # -- file system -------------------------------------------------------------
     def _fs_path(self, path: str):
@@ -74,9 +75,9 @@ class TableStore:
     def _versions(self, name: str, committed: bool = True) -> list[int]:
         """Version numbers present; only committed ones (``_SUCCESS`` written) by default."""
         fs, p = self._fs_path(f"{self.root}/{name}")
+        found = [0] if name in self._attached else []
         if not fs.exists(p):
-            return []
-        found = []
+            return found
         for st in fs.listStatus(p):
             child = st.getPath()
             n = child.getName()
@@ -86,7 +87,7 @@ class TableStore:
         return sorted(found)
 
     def _version_path(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/v{version:06d}"
+        return f"{self.root}/{name}/v{version:06d}" if version else self._attached[name]
 
     # -- reading -----------------------------------------------------------------
     def exists(self, name: str) -> bool:
@@ -102,10 +103,12 @@ class TableStore:
         Files appended with new columns are read with schema merging, so rows
         written before a column existed show NULL in it.
         """
-        v = version or self.current_version(name)
+        v = self.current_version(name) if version is None else version
         if v is None:
             raise LookupError(f"table {name!r} does not exist under {self.root}")
         path = self._version_path(name, v)
+        if not v:
+            return self.spark.read.parquet(path)
         fs, marker = self._fs_path(f"{path}/_WIDENED")
         reader = self.spark.read.option("mergeSchema", "true") if fs.exists(marker) else self.spark.read
         return reader.parquet(path)
@@ -163,6 +166,13 @@ class TableStore:
         version, _ = self._write_version(name, df, self.current_version(name))
         return version
 
+    def attach(self, name: str, path: str) -> None:
+        """Start the table from Parquet data kept elsewhere, as version 0.
+
+        The data is only read, never copied or changed, and only this store knows of it.
+        """
+        self._attached[name] = path
+
     def overwrite(self, name: str, df: DataFrame, run_id: int | None = None) -> WriteRecord:
         """Replace the table's rows with ``df``; the old version stays current until the new one commits.
 
@@ -188,6 +198,8 @@ class TableStore:
         if current is None:
             version, rows = self._write_version(name, df)
             return self._audit(name, "append", version, rows, rows, run_id)
+        if current == 0:  # attached data is not to be added to
+            current = self.adopt(name, self.read(name))
         before = self.read(name).count()
         table_schema = self.read(name).schema
         aligned = align_to(table_schema, df)

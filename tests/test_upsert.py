@@ -146,3 +146,19 @@ def test_two_stores_on_one_folder(spark, tmp_dir):
     assert [r.seq for r in a.history().collect()] == [1, 2, 3]
     with pytest.raises(StaleTableError):
         a._write_version("t", spark.range(1), read=1)
+
+
+def test_attached_data_is_read_but_never_changed(spark, tmp_dir):
+    from tallyloom.sinks.tables import TableStore
+
+    start = f"{tmp_dir}/elsewhere"
+    spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int").write.parquet(start)
+    store = TableStore(spark, f"{tmp_dir}/tables")
+    store.attach("appended", start)
+    store.attach("merged", start)
+    store.append("appended", spark.createDataFrame([("a", 3)], "k string, v int"))
+    store.upsert("merged", spark.createDataFrame([("a", 3)], "k string, v int"), ["k"])
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    assert rows(store.read("appended")) == [("a", 1), ("a", 3), ("b", 2)]
+    assert rows(store.read("merged")) == [("a", 3), ("b", 2)]
+    assert rows(store.read("merged", 0)) == rows(spark.read.parquet(start)) == [("a", 1), ("b", 2)]
