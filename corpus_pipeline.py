@@ -12,8 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm import decontaminate, simhash, substring_dedup, toxicity
-from tallyloom.llm.jobs import TOXIC_FROM, mixed_words
+from tallyloom.llm import decontaminate, mixing, simhash, substring_dedup, toxicity
+from tallyloom.llm.jobs import TOXIC_FROM, source_weights
 from tallyloom.session import new_run_dir
 
 
@@ -46,9 +46,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the mix takes, with how many of their words it takes and when it first does."""
-    planned, _ = mixed_words(docs)
-    return docs.join(planned.where("taken > 0"), "doc_id")
+    """The mix: a row for each piece of a document in it, with the text of just that piece.
+
+    ``slot`` is its place in the training order, ``start`` and ``words`` say which words
+    of the document it holds.  A document that the mix repeats has its pieces repeated.
+    """
+    mix = mixing.mixed_texts(docs, source_weights(docs))
+    return mix.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

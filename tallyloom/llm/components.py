@@ -15,6 +15,11 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str = "row") -> DataFrame:
+    """``df`` stored with a number for each row, which tells rows apart whose ids are NULL or repeat."""
+    return stored(df.withColumn(name, F.monotonically_increasing_id()), "numbered")
+
+
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """One row ``(node, component)`` for each node of ``links``; ``component`` is one of its nodes.
 

@@ -73,18 +73,14 @@ def source_weights(docs: DataFrame) -> DataFrame:
     return docs.select("source").distinct().withColumn("weight", weights[place % len(SOURCE_WEIGHTS)])
 
 
-def mixed_words(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What the mix takes of each document, and the pieces it is taken in."""
-    planned, pieces = mixing.mixing_schedule(docs, source_weights(docs))
-    taken = pieces.groupBy("id").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
-    return planned.join(taken, "id", "left").select(
-        F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
-        "first_slot"), pieces
-
-
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of all sources by weight takes of each document."""
-    return mixed_words(_table(spark, root, "documents"))[0]
+    docs = _table(spark, root, "documents")
+    planned, pieces = mixing.mixing_schedule(docs, source_weights(docs))
+    taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
+    return planned.join(taken, "row", "left").select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
+        "first_slot")
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

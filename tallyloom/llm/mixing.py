@@ -15,11 +15,14 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.llm.components import stored
+from tallyloom.llm.bundles import unused_name
+from tallyloom.llm.components import numbered, stored
 
 _GOLDEN = (math.sqrt(5) - 1) / 2
 # Rows that one task puts in order at a time, on average.
 _RUN_ROWS = 20_000
+# A word with the white space after it, and before it at the start of a text.
+_WORD_AND_SPACE = r"(?:^[\x20\x09-\x0D]+)?[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
 
 
 def word_count(text: Column) -> Column:
@@ -67,23 +70,25 @@ def running_before(rows: DataFrame, key: str, run: Column, order: str, value: Co
 
 def mixing_schedule(
     docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", source: str = "source", text: str = "text",
-    block_words: int = 2048, most_repeats: int = 3, seed: int = 0,
+    block_words: int = 2048, most_repeats: int = 3, seed: int = 0, row: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The mix as ``(documents, pieces)``.
 
     ``weights`` has a row ``(source, weight)`` for each source, NULL being a source
     of its own; sources that it lacks, or gives no positive weight, are not taken.
-    ``documents`` has a row for each document: ``id``, ``source``, ``size`` in words,
-    ``source_size`` and ``target``, the words its source should give.  ``pieces`` has
-    a row for each stretch of a document in the training order: ``slot``, ``id``,
-    ``start`` (first word, from 0) and ``words``.  Each source gives its target to
-    the word, whole rounds before any repeat, so no document is used more than
-    ``most_repeats`` times.  The same input and seed give the same schedule; rows
-    that share an id are told apart by nothing but their size.  Texts without words
-    and NULL texts have no pieces.
+    ``documents`` has a row for each document: ``row``, ``id``, ``source``, ``size`` in
+    words, ``source_size`` and ``target``, the words its source should give.  ``pieces``
+    has a row for each stretch of a document in the training order: ``slot``, ``row``,
+    ``id``, ``start`` (first word, from 0) and ``words``.  Each source gives its target
+    to the word, whole rounds before any repeat, so no document is used more than
+    ``most_repeats`` times.  ``row`` tells documents apart, also those whose ids are
+    NULL or repeat; it is the column of that name, or a new number without one.  The
+    order follows ids and texts, so the same input and seed give the same schedule.
+    Texts without words and NULL texts have no pieces.
     """
-    sizes = stored(docs.select(F.col(id_col).alias("id"), F.col(source).alias("source"),
-                               word_count(F.col(text)).alias("size")), "sizes")
+    sizes = stored(docs.select((F.col(row) if row else F.monotonically_increasing_id()).alias("row"),
+                               F.col(id_col).alias("id"), F.col(source).alias("source"),
+                               word_count(F.col(text)).alias("size"), F.xxhash64(text).alias("content")), "sizes")
     weights = weights.select(F.col(source).alias("name"), F.greatest("weight", F.lit(0)).alias("weight"))
     totals = sizes.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
     totals = totals.join(weights, totals["source"].eqNullSafe(weights["name"]), "left").select(
@@ -94,7 +99,7 @@ def mixing_schedule(
     runs, slots = -(-(all_rows or 0) // _RUN_ROWS) or 1, -(-(all_words or 0) // block_words)
 
     placed = sizes.withColumn("key", F.xxhash64("source", F.col("source").isNull())).withColumn(
-        "shuffled", F.struct(F.xxhash64(F.lit(seed), "id").alias("hash"), "id", "size"))
+        "shuffled", F.struct(F.xxhash64(F.lit(seed), "id", "content").alias("hash"), "id", "size", "row"))
     placed = running_before(placed, "key", F.pmod(F.col("shuffled.hash"), F.lit(runs)), "shuffled", F.col("size"), "first")
     lengths = shares.select("key", F.col("size").alias("source_size"), "target", "goal")
     placed = placed.join(lengths, "key")
@@ -107,17 +112,44 @@ def mixing_schedule(
     cut = rounds.withColumn("block", F.explode(F.sequence(
         F.floor(F.col("first") / block_words), F.floor((F.col("end") - 1) / block_words))))
     begin = F.greatest("first", F.col("block") * block_words)
-    pieces = cut.select("key", "block", "id", (begin - F.col("first")).alias("start"),
+    pieces = cut.select("key", "block", "row", "id", (begin - F.col("first")).alias("start"),
                         (F.least("end", (F.col("block") + 1) * block_words) - begin).alias("words"))
 
     blocks = _slots(docs, shares, slots)
     slot = F.coalesce("slot", F.lit(slots) + F.col("block"))  # blocks that found no slot end the order
     return (
-        placed.select("id", "source", "size", "source_size", "target"),
-        pieces.join(blocks, ["key", "block"], "left").select(slot.alias("slot"), "id", "start", "words"),
+        placed.select("row", "id", "source", "size", "source_size", "target"),
+        pieces.join(blocks, ["key", "block"], "left").select(slot.alias("slot"), "row", "id", "start", "words"),
     )
 
 
+def mixed_texts(
+    docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", source: str = "source", text: str = "text",
+    block_words: int = 2048, most_repeats: int = 3, seed: int = 0,
+) -> DataFrame:
+    """The texts of the mix: a row of ``docs`` for each of its pieces in ``mixing_schedule``.
+
+    ``text`` holds the words of the piece and the white space after them, so the
+    pieces of one use of a document add up to its text.  ``slot``, ``start`` and
+    ``words`` are added; columns of ``docs`` with these names are replaced.
+    """
+    docs = docs.drop("slot", "start", "words")
+    row = unused_name(docs, "row")
+    kept = numbered(docs, row)
+    _, pieces = mixing_schedule(kept, weights, id_col, source, text, block_words, most_repeats, seed, row)
+    uses = unused_name(docs, "uses")
+    by_row = pieces.groupBy(F.col("row").alias(row)).agg(F.collect_list(F.struct("slot", "start", "words")).alias(uses))
+    words = F.regexp_extract_all(text, F.lit(_WORD_AND_SPACE), F.lit(0))
+    piece = lambda every, use: F.struct(
+        F.array_join(F.slice(every, use["start"].cast("int") + 1, use["words"].cast("int")), "").alias("text"),
+        use["slot"].alias("slot"), use["start"].alias("start"), use["words"].alias("words"))
+    # As the variable of a lambda, the words of a text are found once for all of its pieces.
+    cut = F.transform(F.array(words), lambda every: F.transform(uses, lambda use: piece(every, use)))[0]
+    found = kept.join(by_row, row).select(*(c for c in docs.columns if c != text), F.explode(cut).alias(uses))
+    return found.select(*(F.col(uses)["text"].alias(c) if c == text else c for c in docs.columns),
+                        f"{uses}.slot", f"{uses}.start", f"{uses}.words")
+
+
 def _slots(docs: DataFrame, shares: DataFrame, slots: int) -> DataFrame:
     """``(key, block, slot)``: which block of which source each slot takes."""
     upto = Window.orderBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -164,3 +164,24 @@ def test_mix_meets_its_targets(spark, docs, texts):
     assert all(abs(by_source[s] - target[s]) <= 1 for s in target)
     assert sorted(map(tuple, used)) == sorted(map(tuple, mixing.mixing_schedule(docs, weights, block_words=50)[1].collect()))
     assert mixing.mixing_schedule(docs.limit(0), weights)[1].count() == 0
+
+
+def test_mixed_texts_hold_the_words_of_the_mix(spark, docs, texts):
+    # made-up rows whose ids are missing or repeat, besides the others
+    odd = [(i, t, None, 0, "x") for i, t in [(None, " none\tof these\n"), (None, "has an id"), (6, "again six"), (6, texts[6])]]
+    rows = docs.union(spark.createDataFrame(odd, docs.schema))
+    weights = spark.createDataFrame([("a", 1), (None, 9)], "source string, weight int")
+    mix = mixing.mixed_texts(rows, weights, block_words=50)
+    assert mix.columns == [*docs.columns, "slot", "start", "words"]
+    target = {r.source: r.target for r in mixing.mixing_schedule(rows, weights)[0].collect()}
+    full, got, used = defaultdict(list), Counter(), Counter()
+    for r in rows.collect():
+        full[r.doc_id].append(r.text or "")
+    for r in mix.collect():
+        assert len(r.text.split()) == r.words
+        assert any(t.split()[r.start : r.start + r.words] == r.text.split() and r.text in t for t in full[r.doc_id])
+        got[r.source] += r.words
+        used.update(r.text.split())
+    assert all(abs(got[s] - target[s]) <= 1 for s in target)
+    given = Counter(w for r in rows.where("source IS NULL").collect() for w in (r.text or "").split())
+    assert all(1 <= used[w] <= 3 for w in ("none", "these", "has", "again", "six")) and used["q"] > given["q"]
