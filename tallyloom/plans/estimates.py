@@ -25,7 +25,7 @@ def _line(points: Column) -> Column:
     n, sx, sy = F.size(points), total(lambda p: p["x"]), total(lambda p: p["y"])
     spread = n * total(lambda p: p["x"] * p["x"]) - sx * sx
     slope = F.when(spread != 0, (n * total(lambda p: p["x"] * p["y"]) - sx * sy) / spread).otherwise(0.0)
-    return F.struct(((sy - slope * sx) / n).alias("a"), slope.alias("b"))
+    return F.struct(F.try_divide(sy - slope * sx, n).alias("a"), slope.alias("b"))
 
 
 def _off(line: Column, point: Column) -> Column:
@@ -47,21 +47,24 @@ def total_anomaly_model(spark: SparkSession, root: str, score_limit: float = ANO
     residual against the second fit exceeds ``score_limit`` robust deviations and
     ``MIN_RELATIVE`` of the trend value.  Municipalities with fewer than
     ``MIN_YEARS`` readable years have no trend: their rows have NULL ``expected``,
-    ``residual`` and ``score`` and are not flagged.  A municipality's years, one
-    point each, are gathered in one array and fitted there.
+    ``residual`` and ``score`` and are not flagged.  Every year in which a municipality
+    has lines has a row; without a readable both-sexes total its ``value``,
+    ``residual`` and ``score`` are NULL.  Lines without a municipality belong to
+    none.  A municipality's years, one point each, are gathered in one array and
+    fitted there.
 
     Columns: municipio, year, value, expected, residual, score, is_anomaly.
     """
-    lines = census_table(spark, root, "census_rows").filter(
-        (F.col("sexo") == F.lit(BOTH_SEXES)) & F.col("municipio").isNotNull()
-    )
-    years = lines.groupBy("municipio", file_year().alias("year")).agg(F.max(parse_grouped_int("total")).alias("value"))
+    lines = census_table(spark, root, "census_rows").filter(F.col("municipio").isNotNull())
+    total = F.when(F.col("sexo") == F.lit(BOTH_SEXES), parse_grouped_int("total"))
+    years = lines.groupBy("municipio", file_year().alias("year")).agg(F.max(total).alias("value"))
     point = F.struct(F.col("year").cast("double").alias("x"), F.col("value").cast("double").alias("y"), "year", "value")
-    series = years.filter(F.col("value").isNotNull()).groupBy("municipio").agg(F.collect_list(point).alias("points"))
-    series = series.withColumn("first", _line(F.col("points")))
-    series = series.withColumn("limit", 3 * MAD_TO_SD * _median_off(F.col("first"), F.col("points")) + 1e-9)
-    series = series.withColumn("inliers", F.filter("points", lambda p: _off(F.col("first"), p) <= F.col("limit")))
-    series = series.withColumn("trend", F.when(F.size("points") >= MIN_YEARS, _line(F.col("inliers"))))
+    series = years.groupBy("municipio").agg(F.collect_list(point).alias("points"))
+    series = series.withColumn("known", F.filter("points", lambda p: p["y"].isNotNull()))
+    series = series.withColumn("first", _line(F.col("known")))
+    series = series.withColumn("limit", 3 * MAD_TO_SD * _median_off(F.col("first"), F.col("known")) + 1e-9)
+    series = series.withColumn("inliers", F.filter("known", lambda p: _off(F.col("first"), p) <= F.col("limit")))
+    series = series.withColumn("trend", F.when(F.size("known") >= MIN_YEARS, _line(F.col("inliers"))))
     series = series.withColumn("spread", MAD_TO_SD * _median_off(F.col("trend"), F.col("inliers")))
     rows = series.select("municipio", "trend", "spread", F.explode("points").alias("p")).select(
         "municipio", F.col("p.year").cast("int").alias("year"), "p.value", "spread",

@@ -8,6 +8,7 @@ import unicodedata
 import pytest
 
 from tallyloom.plans import estimates
+from tallyloom.sources.census import file_year
 
 
 def _write_rows(spark, folder, rows):
@@ -58,6 +59,9 @@ def test_models_return_every_group(spark, sf001):
     assert raked.where("row_gap > 0.5").count() == 0
     towns = estimates.total_anomaly_model(spark, sf001)
     assert towns.select("municipio").distinct().count() > towns.where("score is not null").select("municipio").distinct().count()
+    years = lines.where("municipio is not null").select("municipio", file_year().alias("year")).distinct()
+    assert towns.count() == years.count() and years.join(towns, ["municipio", "year"], "left_anti").isEmpty()
+    assert towns.where("value is null").where("residual is not null or score is not null or is_anomaly").isEmpty()
 
 
 def test_raking_meets_both_margins(spark, tmp_dir):
