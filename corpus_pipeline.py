@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm import decontaminate, mixing, simhash, substring_dedup, toxicity
+from tallyloom.llm.components import numbered
 from tallyloom.llm.jobs import TOXIC_FROM, source_weights
 from tallyloom.session import new_run_dir
 
@@ -25,10 +26,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id.  Rows without an id stay."""
-    groups = simhash.near_duplicate_groups(docs)
-    others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies: the one with the smallest id, the first of several rows with it.
+
+    Rows without an id stay.
+    """
+    rows = numbered(docs)
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    groups = simhash.near_duplicate_groups(rows.select(place.alias("place"), "text"), "place")
+    others = groups.where((F.col("place") != F.col("component_id")) & ~F.col("place.no_id")).select("place.row")
+    return rows.join(others, "row", "left_anti").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,8 +47,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    found = decontaminate.contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    found = decontaminate.contamination(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), "row")
+    return rows.join(found.select("row"), "row", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

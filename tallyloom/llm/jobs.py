@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm import decontaminate, language, mixing, neighbours, quality, simhash, substring_dedup, toxicity
+from tallyloom.llm.components import numbered
 
 # Weights of the sources in the order of their names, repeating.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -57,11 +58,11 @@ def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Words and benchmark items that each document shares with the benchmark."""
-    docs = _table(spark, root, "documents")
-    found = decontaminate.contamination(docs, _table(spark, root, "benchmark"))
-    sizes = docs.select("doc_id", F.size(decontaminate.plain_words(F.col("text"))).cast("long").alias("n_words"))
+    docs = numbered(_table(spark, root, "documents").select("doc_id", "text"))
+    found = decontaminate.contamination(docs, _table(spark, root, "benchmark"), "row")
+    sizes = docs.select("row", "doc_id", F.size(decontaminate.plain_words(F.col("text"))).cast("long").alias("n_words"))
     items = F.coalesce("items", F.array().cast("array<string>"))
-    return sizes.join(found, "doc_id", "left").select(
+    return sizes.join(found, "row", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), F.col("n_hit").isNotNull().alias("contaminated"))
 
