@@ -9,8 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyloom.llm import decontaminate, language, mixing, neighbours, quality, simhash, substring_dedup, toxicity
+from tallyloom.llm import (
+    decontaminate,
+    language,
+    lexical_search,
+    mixing,
+    neighbours,
+    quality,
+    simhash,
+    substring_dedup,
+    toxicity,
+    warc,
+)
 from tallyloom.llm.components import numbered
+from tallyloom.session import new_run_dir
 
 # Weights of the sources in the order of their names, repeating.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -94,3 +106,18 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = _table(spark, root, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every web page as its record in newly written archives describes it."""
+    folder = new_run_dir(spark, "archives")
+    warc.write_archives(_table(spark, root, "pages"), folder)
+    whole = lambda c: F.col(c).cast("bigint")
+    return warc.read_archives(spark, folder).select(
+        whole("source_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", whole("refers_to").alias("refers_to"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    found = lexical_search.search(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return found.withColumnRenamed("query_id", "item_id")
