@@ -23,6 +23,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.llm.components import stored
 from tallyloom.operators.running import running_totals
 
 MANIFEST = "manifest"
@@ -103,34 +104,38 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url:
     payload = F.coalesce(F.col(html).cast("binary"), F.lit(b""))
     id_text = F.col(id_col).cast("string")
     place = F.concat_ws("\n", F.coalesce(url, F.lit("")), F.coalesce(id_text, F.lit("")), F.sha2(payload, 256))
-    rows = pages.select(
-        F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id")).alias("rank"), id_text.alias("id"),
-        F.col(url).alias("url"), payload.alias("payload"), place.alias("place"), F.sha2(payload, 256).alias("sha256"),
-        F.octet_length(payload).cast("long").alias("size"))
+    rank = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"))
+    known = stored(pages.select(place.alias("key"), id_text.alias("id"), rank.alias("rank"), F.sha2(payload, 256).alias("sha256"),
+                                F.octet_length(payload).cast("long").alias("size")), "archive-order")
 
-    ordered = running_totals(rows.select(F.col("place").alias("key"), "size"), [], [F.col("key")], {"upto": F.col("size") + 1024})
+    ordered = running_totals(known.select("key", "size"), [], [F.col("key")], {"upto": F.col("size") + 1024})
     shard = F.floor((F.col("upto") - F.col("size") - 1024) / F.greatest(F.lit(shard_bytes), F.col("upto_whole") / _SHARDS))
     starts = sorted(r[0] for r in ordered.groupBy(shard).agg(F.min("key").alias("start")).select("start").collect())
 
-    @F.pandas_udf("long")
+    @F.pandas_udf("int")
     def shard_of(places: pd.Series) -> pd.Series:
-        return places.map(lambda p: bisect.bisect_right(starts, p) - 1)
-
-    firsts = rows.where(F.col("size") >= revisit_from).groupBy("sha256").agg(
-        F.min(F.struct("rank", "place", "id")).alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
-    told = rows.join(firsts.select("sha256", F.struct("first.id", "first.place").alias("first")), "sha256", "left")
-    repeated = F.col("first").isNotNull() & (F.col("first.place") != F.col("place"))
-    told = told.select(
-        shard_of("place").alias("shard"), "place", "id", "url", "size", F.sha1("payload").alias("sha1"), "first",
-        F.when(~repeated, F.col("payload")).alias("payload"))
-    dealt = told.repartition(max(1, len(starts)), "shard").sortWithinPartitions("shard", "place")
+        return places.map(lambda p: bisect.bisect_right(starts, p) - 1).astype("int32")
+
+    # Pages go to their shards once; what repeats is told by small rows that stand before them there.
+    firsts = known.where(F.col("size") >= revisit_from).groupBy("sha256").agg(
+        F.min(F.struct("rank", "key", "id")).alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    notes = known.join(firsts, "sha256").select(
+        shard_of("key").alias("shard"), F.col("key").alias("place"), F.struct("first.id", F.col("first.key").alias("place")).alias("first"))
+    told = pages.select(
+        shard_of(place).alias("shard"), place.alias("place"), id_text.alias("id"), F.col(url).alias("url"),
+        F.octet_length(payload).cast("long").alias("size"), F.sha1(payload).alias("sha1"), payload.alias("payload"))
+    told = told.unionByName(notes, allowMissingColumns=True)
+    dealt = told.repartitionById(max(1, len(starts)), "shard").sortWithinPartitions("shard", "place", F.col("first").isNull())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _open(folder)
         store.create_dir(f"{root}/_temporary", recursive=True)
-        out, shard, number, before, copy = None, None, 0, None, 0
+        out, shard, number, before, copy, noted, first = None, None, 0, None, 0, None, None
         for batch in batches:
             for row in batch.to_pylist():
+                if row["first"] is not None:
+                    noted, first = row["place"], row["first"]
+                    continue
                 if out is not None and (row["shard"] != shard or out.bytes >= file_bytes):
                     yield out.close()
                     out = None
@@ -140,7 +145,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url:
                     out, number = _ArchiveFile(store, root, shard, number, date), number + 1
                 copy = copy + 1 if row["place"] == before else 0
                 before = row["place"]
-                out.add(_page_record(row, copy, date))
+                out.add(_page_record(row | {"first": first if noted == before else None}, copy, date))
         if out is not None:
             yield out.close()
 
