@@ -96,8 +96,13 @@ def format_conversations(messages: DataFrame, best: int | None = None, learn: st
     paths of a tree are ranked by their mean score (NULL scores count as 0), equal
     ones by the smaller leaf; ``best`` keeps that many, None all.  ``loss_spans`` are
     the character ranges of ``formatted`` that hold the texts of the role ``learn``.
-    NULL roles and texts are empty; further columns are ignored.
+    NULL roles and texts are empty; further columns are ignored.  Messages with a NULL
+    ``tree`` form one tree.  Of rows that share ``tree`` and ``id`` one counts, the
+    smallest by parent, role, text and score.
     """
+    row = F.struct("parent", "role", "text", "score")
+    messages = messages.groupBy(F.struct("tree").alias("tree"), "id").agg(F.min(row).alias("row"))  # a struct of NULL equals itself
+    messages = stored(messages.select("tree", "id", "row.*"), "messages")
     paths = reply_paths(messages)
     score = messages.select("tree", F.col("id").alias("node"), F.coalesce("score", F.lit(0.0)).alias("score"),
                             F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
@@ -116,7 +121,7 @@ def format_conversations(messages: DataFrame, best: int | None = None, learn: st
                              "loss_spans": [[{"begin": a, "end": b} for a, b in spans] for _, spans in rows]})
 
     ranked = ranked.withColumn("out", rendered(F.col("turns.role"), F.col("turns.text")))
-    return ranked.select("tree", "rank", "leaf", "out.formatted", "out.loss_spans")
+    return ranked.select("tree.tree", "rank", "leaf", "out.formatted", "out.loss_spans")
 
 
 def read_back(formatted: Column, spans: Column) -> Column:
@@ -141,8 +146,8 @@ def conversation_digests(rows: DataFrame) -> DataFrame:
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     place = F.row_number().over(order)
-    messages = stored(rows.select(F.col("conv_id").alias("tree"), place.alias("id"), (place - 1).alias("parent"),
-                                  "role", "text", F.lit(0.0).alias("score")), "messages")
+    messages = rows.select(F.col("conv_id").alias("tree"), place.alias("id"), (place - 1).alias("parent"),
+                           "role", "text", F.lit(0.0).alias("score"))
     out = format_conversations(messages).withColumn("read", read_back(F.col("formatted"), F.col("loss_spans")))
     turns = F.array_join(F.transform(F.arrays_zip("read.roles", "read.texts"),
                                      lambda t: F.concat(t["roles"], F.lit("\n"), t["texts"], F.lit("\n"))), "")

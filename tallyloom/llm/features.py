@@ -48,21 +48,27 @@ def word_buckets(words: Words, bits: int, prefixes: tuple[int, ...] = ()) -> tup
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, id_col: str, label: str, at_most: int
+    docs: DataFrame, labels: DataFrame, id_col: str, text: str, label: str, at_most: int, numbers: tuple[str, ...] = ()
 ) -> tuple[DataFrame, float]:
     """Up to ``at_most`` labelled documents, half of each label if there are as many; and the share labelled 1.
 
-    The choice depends on the ids alone, so it is the same on every run.  Labels
-    other than 0 and 1, labels without a document and repeated ids are left out.
+    Columns: ``label``, ``text`` and ``numbers``, an array of those columns of ``docs``.  The
+    choice depends on the ids alone, so it is the same on every run.  Labels other than 0
+    and 1 and labels without a document are left out.  An id that repeats counts once, with
+    its smallest label and text.
     """
-    known = labels.where(F.col(label).isin(0, 1)).select(id_col, F.col(label).cast("int").alias("label"))
-    known = known.groupBy(id_col).agg(F.min("label").alias("label"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"),
+                        F.array(*[F.col(n).cast("double") for n in numbers]).cast("array<double>").alias("numbers"))
+    known = labels.where(F.col(label).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label).cast("int").alias("label"))
+    known = known.groupBy("id").agg(F.min("label").alias("label")).join(texts.select("id"), "id", "left_semi")
     share = known.agg(F.avg("label")).first()[0]
     chosen = None
     for value in (0, 1):
-        part = known.where(F.col("label") == value).orderBy(F.xxhash64(id_col), id_col).limit(at_most // 2)
+        part = known.where(F.col("label") == value).orderBy(F.xxhash64("id"), "id").limit(at_most // 2)
         chosen = part if chosen is None else chosen.union(part)
-    return docs.join(F.broadcast(chosen), id_col), share or 0.0  # at most ``at_most`` small rows
+    found = texts.join(F.broadcast(chosen), "id")  # at most ``at_most`` small rows
+    once = found.groupBy("id", "label").agg(F.min(F.struct("text", "numbers")).alias("row"))
+    return once.select("label", "row.text", "row.numbers"), share or 0.0
 
 
 def sigmoid(z: np.ndarray) -> np.ndarray:

@@ -40,10 +40,11 @@ def _fold(folds: int, held_out: int) -> Column:
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Quality of every document, learnt from two thirds of the labels."""
+    """Quality of every document by its text and stated length, learnt from two thirds of the labels."""
     docs, labels, held_out = _table(spark, root, "documents"), _table(spark, root, "labels"), _fold(3, 1)
-    model = quality.fit_quality(docs, labels.where(~held_out))
-    scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score("text", model).alias("score"))
+    model = quality.fit_quality(docs, labels.where(~held_out), metadata=("n_chars",))
+    score = quality.quality_score("text", model, ("n_chars",))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
 
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.components import stored
@@ -24,7 +24,8 @@ from tallyloom.llm.words import find_words, portions, separated_by
 
 _BITS = 16
 _BETWEEN = bytes(b for b in range(128) if not chr(b).isalpha())
-_HIDDEN = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.DOTALL | re.IGNORECASE)
+# What is not closed hides the rest of the page, so that no text is read twice.
+_HIDDEN = re.compile(r"<(script|style)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[^<>]*>", re.DOTALL | re.IGNORECASE)
 
 
 def visible_text(html: str) -> str:
@@ -56,21 +57,35 @@ class TextLanguages:
 def fit_languages(
     docs: DataFrame, id_col: str = "doc_id", text: str = "text", lang: str = "lang", at_most: int = 3000
 ) -> TextLanguages:
-    """Word probabilities from at most ``at_most`` documents whose language is known."""
-    chosen = docs.where(F.col(lang).isNotNull()).select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(at_most)
+    """Word probabilities from at most ``at_most`` documents whose language is known.
+
+    Every language that a document has is known to the model, however rare; each gives
+    an equal share of the sample, or all its documents if they are fewer, one at least.
+    Rows that share an id and a language count once.  Without any known language the
+    model has none.
+    """
+    rows = docs.where(F.col(lang).isNotNull()).select(
+        F.col(id_col).alias("id"), F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))
+    names = sorted(r.lang for r in rows.select("lang").distinct().collect())
+    if not names:
+        return TextLanguages([], np.zeros((0, 1 << _BITS)))
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
+    chosen = rows.select("id", "lang").withColumn("place", F.row_number().over(order))
+    chosen = chosen.where(F.col("place") <= max(1, at_most // len(names))).select("id", "lang").distinct()
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(*run) for whole in batches for run in portions(whole[text])):
-            lower = pa.array([t.lower() for t in texts_of(batch[text]).to_pylist()], pa.large_string())
+        for batch in (whole.slice(*run) for whole in batches for run in portions(whole["text"])):
+            lower = pa.array([t.lower() for t in texts_of(batch["text"]).to_pylist()], pa.large_string())
             words = find_words(lower, separated_by(_BETWEEN))
             found = counted(*word_buckets(words, _BITS), words.rows)
             cuts = pa.array(np.searchsorted(found.row, np.arange(found.rows + 1)), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [batch[lang], pa.ListArray.from_arrays(cuts, pa.array(found.column, pa.int32()))], ["lang", "words"])
+                [batch["lang"], pa.ListArray.from_arrays(cuts, pa.array(found.column, pa.int32()))], ["lang", "words"])
 
-    sample = docs.where(F.col(lang).isNotNull()).join(F.broadcast(chosen), id_col).select(lang, text)
+    same = F.col("a.id").eqNullSafe(F.col("b.id")) & (F.col("a.lang") == F.col("b.lang"))
+    sample = rows.alias("a").join(F.broadcast(chosen).alias("b"), same, "left_semi")
+    sample = sample.groupBy("id", "lang").agg(F.min("text").alias("text")).select("lang", "text")
     sample = sample.mapInArrow(extract, "lang string, words array<int>").toArrow()
-    names = sorted(set(sample["lang"].to_pylist()))
     counts = np.full((len(names), 1 << _BITS), 0.05)
     for name, words in zip(sample["lang"].to_pylist(), sample["words"], strict=True):
         counts[names.index(name), words.values.to_numpy()] += 1
@@ -87,7 +102,7 @@ def identify_languages(
     belief a host takes over from its domain, and a domain from the corpus.  A page
     without text, address or declaration is judged by what it has; with nothing at
     all it gets the commonest language.  Equal probabilities go to the language that
-    sorts first.
+    sorts first.  A model without languages gives NULL for all but ``declared``.
     """
     k = len(model.names)
     names = F.array(*map(F.lit, model.names))
@@ -100,8 +115,12 @@ def identify_languages(
             out += list(model.likelihoods(texts, most_words))
         return pa.array(out, pa.list_(pa.float64()))
 
-    host = F.regexp_extract(F.lower(url), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)
     tag = F.regexp_extract(html, r"(?i)<html\b[^>]*?\slang\s*=\s*[\"']?([a-zA-Z]+)", 1)
+    if not k:
+        none = F.lit(None)
+        return pages.select(F.col(id_col), none.cast("string").alias("lang"), none.cast("double").alias("confidence"),
+                            none.cast("string").alias("text_lang"), F.nullif(F.lower(tag), F.lit("")).alias("declared"))
+    host = F.regexp_extract(F.lower(url), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)
     read_pages = stored(
         pages.select(F.col(id_col).alias("id"), F.coalesce(host, F.lit("")).alias("host"),
                      F.coalesce(F.lower(tag), F.lit("")).alias("declared"), read(html).alias("text"))

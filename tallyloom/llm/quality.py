@@ -1,4 +1,4 @@
-"""Text quality by a factorisation machine over words and structure.
+"""Text quality by a factorisation machine over words, structure and metadata.
 
 Every feature has a weight and a short vector; the score adds the weights and the
 products of all pairs of vectors.  The pairs cost no more than the features, since
@@ -74,29 +74,35 @@ class QualityModel:
             pairs += np.bincount(x.row, own, minlength=x.rows) ** 2 - np.bincount(x.row, own**2, minlength=x.rows)
         return self.bias + x.times(self.weights) + pairs / 2
 
-    def score(self, texts: pa.Array) -> np.ndarray:
-        out = [np.zeros(0)]
-        for run in portions(texts):
-            stats, hashed, _ = structure(texts_of(texts.slice(*run)))
+    def score(self, texts: pa.Array, *numbers: pa.Array) -> np.ndarray:
+        """Scores of texts; ``numbers`` are the metadata columns that the model was fitted with."""
+        out, columns = [np.zeros(0)], [n.to_numpy(zero_copy_only=False).astype(float) for n in numbers]
+        for start, length in portions(texts):
+            stats, hashed, _ = structure(texts_of(texts.slice(start, length)))
+            stats = np.column_stack([stats, *[c[start : start + length] for c in columns]])
             out.append(sigmoid(self.raw(self.features(stats, hashed, self.edges))))
         return np.concatenate(out)
 
 
 def fit_quality(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text: str = "text", label: str = "quality",
-    at_most: int = 4000, factors: int = 6, rounds: int = 60, seed: int = 0,
+    metadata: tuple[str, ...] = (), at_most: int = 4000, factors: int = 6, rounds: int = 60, seed: int = 0,
 ) -> QualityModel:
     """Fit a model on at most ``at_most`` labelled documents, brought to the driver as counted features.
 
+    ``metadata`` names columns of numbers, which are cut into bins like the statistics
+    of the text; NULLs fall into the last bin.
     Without labelled documents every text scores a half; with one label only, all
     texts score near it.
     """
-    chosen, share = labelled_sample(docs.select(id_col, text), labels, id_col, label, at_most)
+    chosen, share = labelled_sample(docs, labels, id_col, text, label, at_most, metadata)
     schema = "label int, stats array<double>, columns array<int>, counts array<float>"
 
     def extract(batches):
-        for batch in (whole.slice(*run) for whole in batches for run in portions(whole[text])):
-            stats, hashed, rows = structure(texts_of(batch[text]))
+        for batch in (whole.slice(*run) for whole in batches for run in portions(whole["text"])):
+            stats, hashed, rows = structure(texts_of(batch["text"]))
+            own = np.array(batch["numbers"].to_pylist(), float).reshape(rows, len(metadata))
+            stats = np.column_stack([stats, own])
             cuts = pa.array(np.searchsorted(hashed.row, np.arange(rows + 1)), pa.int32())
             yield pa.RecordBatch.from_arrays([
                 batch["label"], pa.array(list(stats), pa.list_(pa.float64())),
@@ -104,16 +110,17 @@ def fit_quality(
                 pa.ListArray.from_arrays(cuts, pa.array(hashed.value, pa.float32())),
             ], ["label", "stats", "columns", "counts"])
 
-    sample = chosen.select("label", text).mapInArrow(extract, schema).toArrow()
-    width = (1 << 16) + 9 * _BINS
+    sample = chosen.mapInArrow(extract, schema).toArrow()
+    n_stats = 9 + len(metadata)
+    width = (1 << 16) + n_stats * _BINS
     y = sample["label"].to_numpy().astype(float)
     if not len(y):
-        return QualityModel(np.zeros((_BINS - 1, 9)), 0.0, np.zeros(width, np.float32), np.zeros((width, factors), np.float32))
+        return QualityModel(np.zeros((_BINS - 1, n_stats)), 0.0, np.zeros(width, np.float32), np.zeros((width, factors), np.float32))
     stats = np.array(sample["stats"].to_pylist())
     sizes = np.array([len(c) for c in sample["columns"]])
     join = lambda name: np.concatenate([c.flatten().to_numpy() for c in sample[name].chunks])
     hashed = Sparse(np.repeat(np.arange(len(y)), sizes), join("columns").astype(np.int64), join("counts"), len(y))
-    edges = np.quantile(stats, np.linspace(0, 1, _BINS + 1)[1:-1], axis=0)
+    edges = np.nan_to_num(np.nanquantile(stats, np.linspace(0, 1, _BINS + 1)[1:-1], axis=0))
     x = QualityModel.features(stats, hashed, edges)
 
     start = np.random.default_rng(seed).normal(0, 0.01, (width, factors)).astype(np.float32)
@@ -136,11 +143,14 @@ def fit_quality(
     return model
 
 
-def quality_score(text: str, model: QualityModel) -> Column:
-    """A column with the quality of each whole text, 0 to 1; NULL scores like an empty text."""
+def quality_score(text: str, model: QualityModel, metadata: tuple[str, ...] = ()) -> Column:
+    """A column with the quality of each whole text, 0 to 1; NULL scores like an empty text.
+
+    ``metadata`` names the same columns as in :func:`fit_quality`.
+    """
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.score(texts), pa.float64())
+    def score(*columns: pa.Array) -> pa.Array:
+        return pa.array(model.score(*columns), pa.float64())
 
-    return score(text)
+    return score(text, *[F.col(c).cast("double") for c in metadata])

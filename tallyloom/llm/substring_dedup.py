@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallyloom.llm.bundles import packed, unpacked, unused_name, write_bundles
 from tallyloom.llm.words import WHITE_SPACE, Words, find_words, mixed, separated_by, window_hashes
@@ -103,11 +104,13 @@ def remove_repeated_passages(
     texts as given.  Two columns are added: ``n_words``, the words a text had, and
     ``n_removed``.  A text that loses words keeps the others joined by single
     spaces (possibly none: an empty text); any other text, NULL included, stays as
-    it is.  Words are runs of characters other than ASCII white space, so an empty
+    it is.  Ids are whole numbers; others raise a TypeError.  Words are runs of characters other than ASCII white space, so an empty
     text or one shorter than a window loses nothing.  NULL ids count as the
     largest; rows that share an id follow each other in a fixed but arbitrary
     order.  Columns of ``docs`` called ``n_words`` or ``n_removed`` are replaced.
     """
+    if not isinstance(docs.schema[id_col].dataType, IntegralType):
+        raise TypeError(f"column {id_col!r} holds no whole numbers")
     docs = docs.drop("n_words", "n_removed")
     bundle = unused_name(docs, "bundle")
     stored, total_bytes = write_bundles(docs, text, bundle, bundle_bytes)

@@ -21,6 +21,10 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # One space between two other characters always begins a new piece, whatever stands around them.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _SEGMENT = 512
+# White space that is encoded in parts, as one piece of a million characters is more than an encoder takes.
+_LONG_SPACE = re.compile(r"\s{8192,}")
+_STRETCH = re.compile(r"(.)\1*", re.DOTALL)
+_SPACE_PART = 4096
 
 
 def cut(text: str, size: int = _SEGMENT) -> list[str]:
@@ -34,6 +38,24 @@ def cut(text: str, size: int = _SEGMENT) -> list[str]:
     return parts
 
 
+def space_cuts(space: str, joined: set[str]) -> Iterator[int]:
+    """Where a long run of white space can be cut without changing its tokens.
+
+    No token reaches over two characters that are not in ``joined``.  A stretch of one
+    repeated character is merged from its start in blocks of powers of two.  The last
+    two characters stay together, as the next word can take the last.
+    """
+    last = 0
+    for stretch in _STRETCH.finditer(space):
+        begin, end = stretch.span()
+        if begin and space[begin - 1 : begin + 1] in joined:
+            continue
+        for at in range(begin, min(end, len(space) - 2), _SPACE_PART):
+            if at - last >= _SPACE_PART:
+                yield at
+                last = at
+
+
 class TokenTree:
     """Characters and tokens of a text's segments, with the sums of every subtree."""
 
@@ -93,7 +115,18 @@ def load_counter(ranks: bytes) -> Callable[[str], int]:
 
     table = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, ranks.splitlines())}
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
-    return lambda text: len(encoding.encode_ordinary(text))
+    spaces = [piece.decode() for piece in table if len(piece) > 1 and piece.decode(errors="replace").isspace()]
+    joined = {space[i : i + 2] for space in spaces for i in range(len(space) - 1)}
+
+    def count(text: str) -> int:
+        total, at = 0, 0
+        for run in _LONG_SPACE.finditer(text):
+            for place in space_cuts(run[0], joined):
+                total += len(encoding.encode_ordinary(text[at : run.start() + place]))
+                at = run.start() + place
+        return total + len(encoding.encode_ordinary(text[at:]))
+
+    return count
 
 
 def rank_file(path: str | None = None) -> bytes:

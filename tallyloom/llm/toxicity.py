@@ -76,11 +76,11 @@ def fit_toxicity(
     stand in one toxic text add no noise to long texts.  Without labelled documents
     every text scores a half.
     """
-    chosen, share = labelled_sample(docs.select(id_col, text), labels, id_col, label, at_most)
+    chosen, share = labelled_sample(docs, labels, id_col, text, label, at_most)
 
     def extract(batches):
-        for batch in (whole.slice(*run) for whole in batches for run in portions(whole[text])):
-            texts = texts_of(batch[text])
+        for batch in (whole.slice(*run) for whole in batches for run in portions(whole["text"])):
+            texts = texts_of(batch["text"])
             others = pa.array([swapped(t, terms) for t in texts.to_pylist()], pa.large_string())
             lists = []
             for found in (_presence(texts), _presence(others)):
@@ -89,7 +89,7 @@ def fit_toxicity(
             yield pa.RecordBatch.from_arrays([batch["label"], *lists, others.is_valid()],
                                              ["label", "columns", "others", "named"])
 
-    sample = chosen.select("label", text).mapInArrow(
+    sample = chosen.select("label", "text").mapInArrow(
         extract, "label int, columns array<int>, others array<int>, named boolean").toArrow()
     y = sample["label"].to_numpy().astype(float)
     if not len(y):

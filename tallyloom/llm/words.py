@@ -12,6 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 # Bytes that separate words when words are runs of anything but white space.
 WHITE_SPACE = b"\t\n\x0b\x0c\r "
@@ -20,6 +21,8 @@ _BASE = np.uint64(0x9E3779B97F4A7C15 | 3)
 _MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 # Bytes hashed at a time; arrays of eight times this size stay in the processor's cache.
 _BLOCK = 1 << 17
+# Longest word whose hash is a sum over its bytes.
+_SUMMED = 48
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -77,7 +80,11 @@ class Words:
             begin, end = self.starts[at:to] - first, self.ends[at:to] - first
             out[at:to] = (sums[end] - sums[begin]) * inverses[begin]
             at = to
-        return mixed(out + (self.ends - self.starts).astype(np.uint64))
+        out = mixed(out + (self.ends - self.starts).astype(np.uint64))
+        # Long words can be built to agree in such a sum, so they are hashed one by one.
+        for i in np.flatnonzero(self.ends - self.starts > _SUMMED):
+            out[i] = xxhash.xxh3_64_intdigest(self.data[self.starts[i] : self.ends[i]].tobytes(), seed)
+        return out
 
 
 def find_words(texts: pa.Array | pa.ChunkedArray, is_word: np.ndarray) -> Words:
