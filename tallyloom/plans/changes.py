@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.keys import all_not_null
 from tallyloom.operators.latest import pick_per_key
-from tallyloom.operators.merge import merge_upsert
 from tallyloom.plans.loads import KEYED_TABLE, TABLE_COLUMNS, replay_keyed_loads, requests_to_apply, seeded_store, stamp
 from tallyloom.session import new_run_dir
+from tallyloom.sinks.parts import PartedTable, value_parts
 from tallyloom.sources.census import FILE_COLUMNS, KEY_COLUMNS, by_sex, census_table, year_lines
 
 # Requests that reached the keyed table, the third output of the yearly document.
@@ -87,28 +87,22 @@ def load_change_feed(spark: SparkSession, root: str) -> DataFrame:
 def late_correction_upsert(spark: SparkSession, root: str, year: object = "2023") -> DataFrame:
     """Upsert the newest day of a file's deliveries, writing only the provinces that it touches.
 
-    The table is kept in one folder for each province under ``version=<n>``.  A new
-    version holds the touched provinces alone; of every province the newest version
-    counts, and nothing is deleted.  Returns what happened to each province.
+    Returns what happened to each province.
     """
     run = new_run_dir(spark, "late-correction-upsert")
-    # Folder names that tell NULL, the empty text and any letter case apart.
-    folder = F.when(F.col("provincia").isNull(), "none").otherwise(F.concat(F.lit("p"), F.hex("provincia"))).alias("province")
-    census_table(spark, root, "census_keyed").select("*", folder).write.partitionBy("province").parquet(f"{run}/version=0")
-    table = spark.read.parquet(f"{run}/version=0")
+    table = PartedTable(spark, f"{run}/{KEYED_TABLE}", KEY_COLUMNS, value_parts("provincia"),
+                        base=f"{root.rstrip('/')}/census_keyed.parquet")
+    before = table.read()
 
     lines = by_sex(year_lines(census_table(spark, root, "census_rows"), year, None))
     last_day = year_lines(census_table(spark, root, "census_rows"), year, None).agg(F.to_date(F.max("ingested_at"))).first()[0]
     newest = pick_per_key(lines.where(F.to_date("ingested_at") == F.lit(last_day)), KEY_COLUMNS, ["ingested_at", "row_id"])
-    stamp(newest.select(*FILE_COLUMNS)).write.parquet(f"{run}/source")
-    source = spark.read.parquet(f"{run}/source")
-
-    touched = table.join(source.select(folder).distinct(), "province", "left_semi").drop("province")
-    merge_upsert(touched, source, KEY_COLUMNS).select("*", folder).write.partitionBy("province").parquet(f"{run}/version=1")
-    written = spark.read.schema(table.schema).parquet(f"{run}/version=1")
+    source = stamp(newest.select(*FILE_COLUMNS)).checkpoint()
+    version = table.upsert(source, unique_source=True)
+    written = table.written(version) if version else before.limit(0)
 
     hits = source.where(all_not_null(KEY_COLUMNS)).select(*KEY_COLUMNS, F.lit(1).alias("hit"))
-    before = table.join(hits, KEY_COLUMNS, "left").select("provincia", F.lit(1).alias("old"), "hit", F.lit(0).alias("new"))
+    before = before.join(hits, KEY_COLUMNS, "left").select("provincia", F.lit(1).alias("old"), "hit", F.lit(0).alias("new"))
     after = written.select("provincia", F.lit(0).alias("old"), F.lit(0).alias("hit"), F.lit(1).alias("new"))
     counts = before.unionByName(after).groupBy("provincia").agg(
         F.sum("old").alias("rows_before"), F.coalesce(F.sum("hit"), F.lit(0)).alias("updated"), F.sum("new").alias("new"))

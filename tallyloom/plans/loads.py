@@ -24,6 +24,7 @@ from tallyloom.plans.document import document_check
 from tallyloom.plans.sqltext import n_sql
 from tallyloom.session import new_run_dir
 from tallyloom.sinks.files import write_file
+from tallyloom.sinks.parts import PartedTable, hashed_parts
 from tallyloom.sinks.tables import TableStore
 from tallyloom.sources.files import fill_placeholders
 from tallyloom.sources.census import (
@@ -85,6 +86,12 @@ def seeded_store(spark: SparkSession, root: str, run: str, name: str = KEYED_TAB
     return store
 
 
+def bucketed_table(spark: SparkSession, root: str, run: str, buckets: int = 64) -> PartedTable:
+    """The keyed table in buckets by key: an upsert writes only those that its rows fall into."""
+    return PartedTable(spark, f"{run}/{KEYED_TABLE}", KEY_COLUMNS, hashed_parts(KEY_COLUMNS, buckets, "total"),
+                       base=f"{root.rstrip('/')}/census_keyed.parquet")
+
+
 # -- reading and stamping --------------------------------------------------------
 
 def census_year_scan(spark: SparkSession, root: str, year: object = "2024",
@@ -338,11 +345,9 @@ def keyed_table_upsert(spark: SparkSession, root: str) -> DataFrame:
     stay and are inserted).  Matched rows, every copy, take the source total,
     domain and load date and keep their quality flag; the rest are inserted.
     """
-    run = new_run_dir(spark, "keyed-upsert")
-    store = seeded_store(spark, root, run)
-    source = stamp(_newest_revision(spark, root).select(*FILE_COLUMNS))
-    store.upsert(KEYED_TABLE, source, KEY_COLUMNS, unique_source=True)
-    return _with_columns(store.read(KEYED_TABLE), TABLE_COLUMNS)
+    table = bucketed_table(spark, root, new_run_dir(spark, "keyed-upsert"))
+    table.upsert(stamp(_newest_revision(spark, root).select(*FILE_COLUMNS)), unique_source=True)
+    return _with_columns(table.read(), TABLE_COLUMNS)
 
 
 _NEWEST_REVISION_SQL = (
@@ -369,11 +374,9 @@ def keyed_table_schema_evolution(spark: SparkSession, root: str) -> DataFrame:
     Matched rows take the source total and file and keep the rest; other table
     rows get a NULL file; inserted rows have NULL domain, load date and flag.
     """
-    run = new_run_dir(spark, "keyed-schema-evolution")
-    store = seeded_store(spark, root, run)
-    source = _newest_revision(spark, root).select(*FILE_COLUMNS, "source_file")
-    store.upsert(KEYED_TABLE, source, KEY_COLUMNS, unique_source=True)
-    return _with_columns(store.read(KEYED_TABLE), TABLE_COLUMNS + ["source_file"], {"load_date": T.DateType()})
+    table = bucketed_table(spark, root, new_run_dir(spark, "keyed-schema-evolution"))
+    table.upsert(_newest_revision(spark, root).select(*FILE_COLUMNS, "source_file"), unique_source=True)
+    return _with_columns(table.read(), TABLE_COLUMNS + ["source_file"], {"load_date": T.DateType()})
 
 
 KEYED_TABLE_SCHEMA_EVOLUTION_SQL = (
