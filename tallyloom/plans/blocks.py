@@ -16,6 +16,7 @@ from tallyloom.operators.consistency import sex_violations
 from tallyloom.operators.diff import aligned_snapshots, diff_summary, differs, prefix_columns
 from tallyloom.operators.fields import add_fields, filter_rows
 from tallyloom.operators.latest import pick_per_key
+from tallyloom.operators.running import running_totals
 from tallyloom.plans.loads import DOMAIN, TABLE_COLUMNS, _with_columns, stamp
 from tallyloom.plans.sqltext import n_sql
 from tallyloom.session import new_run_dir
@@ -245,22 +246,19 @@ LOAD_DATE_FIELD_SQL = f"SELECT provincia, municipio, sexo, total, current_date A
 
 
 def window_fields(spark: SparkSession, root: str) -> DataFrame:
-    """Ranking and framed window expressions written as document fields.
+    """Ranks and running sums within province and sex, worked out by ranges so that no province is one task's work.
 
     ``rank_in_prov`` ranks cleaned totals within province and sex; ``prov_total``
     sums them over the same window; ``running`` is a framed running sum in
     descending order of total (ties by municipality).
     """
     lines = add_fields(_lines(spark, root), [("total_num", parse_grouped_int("total"))])
-    return add_fields(
-        lines,
-        [
-            ("rank_in_prov", "rank() OVER (PARTITION BY provincia, sexo ORDER BY total_num DESC NULLS LAST)"),
-            ("prov_total", "sum(total_num) OVER (PARTITION BY provincia, sexo)"),
-            ("running", "sum(total_num) OVER (PARTITION BY provincia, sexo ORDER BY total_num DESC NULLS LAST, "
-                        "municipio ASC NULLS FIRST, total ASC NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"),
-        ],
-    ).select(*FILE_COLUMNS, "total_num", F.col("rank_in_prov").cast("int"), "prov_total", "running")
+    order = [F.desc_nulls_last("total_num"), F.asc_nulls_first("municipio"), F.asc_nulls_first("total")]
+    summed = running_totals(lines, ["provincia", "sexo"], order, {"running": F.col("total_num")})
+    equal = F.struct("provincia", "sexo", "total_num")
+    ranks = summed.groupBy(equal.alias("equal")).agg(F.min("place").cast("int").alias("rank_in_prov"))
+    return summed.withColumn("equal", equal).join(ranks, "equal").select(
+        *FILE_COLUMNS, "total_num", "rank_in_prov", F.col("running_whole").alias("prov_total"), "running")
 
 
 WINDOW_FIELDS_SQL = (

@@ -23,6 +23,7 @@ from tallyloom.operators.consistency import (
     violations,
 )
 from tallyloom.operators.gate import quality_gate
+from tallyloom.operators.sample import sample_per_group
 from tallyloom.plans.sqltext import VIOLATES_SQL, n_sql, wide_sql
 from tallyloom.session import new_run_dir
 from tallyloom.sources.census import census_table, year_lines
@@ -213,3 +214,15 @@ CURRENT_LINES_SQL = (
 CURRENT_SEX_CONSISTENCY_SQL = (
     f"SELECT * FROM ({wide_sql('(' + CURRENT_LINES_SQL + ')', 'source_file, provincia, municipio')}) w WHERE {VIOLATES_SQL}"
 )
+
+
+def violation_review_sample(spark: SparkSession, root: str, k: int = 20, seed: int = 0) -> DataFrame:
+    """``k`` violating groups of each reason from all yearly files, drawn at random.
+
+    ``reason_groups`` counts all groups with that reason, so the sample can be
+    extrapolated.
+    """
+    wide = sex_wide(_rows(spark, root), FILE_GROUPS, presence=True).withColumn("reason", violation_reason())
+    found = wide.where(F.col("reason").isNotNull()).select("reason", *FILE_GROUPS, *WIDE_COLUMNS).checkpoint()
+    counts = found.groupBy("reason").agg(F.count(F.lit(1)).alias("reason_groups"))
+    return sample_per_group(found, "reason", FILE_GROUPS, k, seed).join(counts, "reason")

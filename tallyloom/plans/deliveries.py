@@ -13,6 +13,7 @@ from tallyloom.plans.consistency import CURRENT_LINES_SQL
 from tallyloom.plans.sqltext import n_sql
 from tallyloom.session import new_run_dir
 from tallyloom.sources.census import BOTH_SEXES, FILE_COLUMNS, MEN, WOMEN, census_table
+from tallyloom.sources.deliveries import read_deliveries
 
 LINE_KEY = ["source_file", "provincia", "municipio", "sexo"]
 KNOWN_LABELS = [BOTH_SEXES, MEN, WOMEN]
@@ -421,3 +422,16 @@ def snapshot_fingerprint(spark: SparkSession, root: str) -> DataFrame:
     cols = ["source_file"] + FILE_COLUMNS
     lines = _rows(spark, root).select(*cols).unionByName(census_table(spark, root, "census_revisions").select(*cols))
     return snapshot_fingerprints(lines)
+
+
+def raw_delivery_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the yearly files in ``folder``, whatever the order of their columns.
+
+    Lines with too few or too many fields come back whole in ``raw``.  The files are
+    read once; what they hold is written to the folders ``ragged=false`` and
+    ``ragged=true``, the second being the quarantine.
+    """
+    lines = read_deliveries(spark, folder, FILE_COLUMNS)
+    out = f"{new_run_dir(spark, 'raw-delivery-intake')}/lines"
+    lines.withColumn("ragged", F.col("raw").isNotNull()).write.partitionBy("ragged").parquet(out)
+    return spark.read.schema(lines.schema).parquet(out).drop("ragged")

@@ -17,6 +17,7 @@ from tallyloom.operators.diff import (
     tagged_summary,
 )
 from tallyloom.operators.gate import quality_gate
+from tallyloom.operators.typos import typo_pairs
 from tallyloom.plans.sqltext import diff_sql, n_sql
 from tallyloom.session import new_run_dir
 from tallyloom.sources.census import (
@@ -179,3 +180,8 @@ KEYED_TABLE_DRIFT_SQL = diff_sql(
     FILE_COLUMNS,
     KEY_COLUMNS,
 )
+
+
+def key_typo_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Removed and new keys of the 2024 republication that differ by a typing error only."""
+    return typo_pairs(_old_2024(spark, root), _revision(spark, root), KEY_COLUMNS)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import parse_grouped_int
@@ -72,3 +72,56 @@ def keyed_table_recovery(spark: SparkSession, root: str, out_dir: str | None = N
     store = TableStore(spark, f"{run}/tables")
     store.first_load(KEYED_TABLE, newest.withColumn("domain", F.lit(DOMAIN)).select(*STAMPED_COLUMNS))
     return store.read(KEYED_TABLE)
+
+
+# Types that a JSON number can have; text and objects have others.
+_NUMBER_TYPES = "^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
+_TOTAL_DIGITS = r'"total"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+
+
+def grouped_number(digits: Column) -> Column:
+    """A number's text as published: whole numbers with '.' between thousands, others as they stand."""
+    whole = F.regexp_replace(digits, r"(?<=[0-9])(?=([0-9]{3})+$)", ".")
+    return F.when(digits.rlike("^-?[0-9]+$"), whole).otherwise(digits)
+
+
+def migrated_history(lines: DataFrame) -> DataFrame:
+    """The history partitions that hold an object of the older form, with all objects in today's.
+
+    Old objects lack ``domain`` or carry ``total`` as a number.  ``line`` is NULL for lines
+    that are no complete object; ``was`` keeps every line as it stood.
+    """
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("line"), "$.total", "variant"))
+    read = lines.withColumn("object", parsed_object(F.col("line"))).withColumn(
+        "numeric", F.col("object").isNotNull() & F.coalesce(kind.rlike(_NUMBER_TYPES), F.lit(False)))
+    old = F.col("object").isNotNull() & (F.col("object")["domain"].isNull() | F.col("numeric"))
+    dates = read.groupBy("load_date").agg(F.max(old).alias("old")).where("old").select("load_date")
+    total = F.when(F.col("numeric"), grouped_number(F.regexp_extract("line", _TOTAL_DIGITS, 1))).otherwise(F.col("object")["total"])
+    renewed = {"domain": F.coalesce(F.col("object")["domain"], F.lit(DOMAIN)), "total": total}
+    others = F.map_filter("object", lambda name, value: ~name.isin(list(renewed)) & value.isNotNull())
+    new = F.map_filter(F.create_map(*[x for name, value in renewed.items() for x in (F.lit(name), value)]), lambda _, v: v.isNotNull())
+    return read.join(dates, "load_date").select(
+        "load_date", "file_name", F.to_json(F.map_concat(others, new)).alias("line"), F.col("line").alias("was"))
+
+
+def history_format_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Every object of the history folder after its older partitions were brought to today's form.
+
+    The folder is laid out by load date.  Partitions that need it are written anew in
+    place of the old ones, in one step at the end; the others' files stay as they are.
+    Lines of rewritten partitions that are no complete object go to ``quarantine``.
+    """
+    run = new_run_dir(spark, "history-format-migration")
+    folder, columns = f"{run}/history", ["load_date", "file_name", "line"]
+    stored = census_table(spark, root, "history_lines").select(columns)
+    stored.write.partitionBy("load_date").parquet(folder)
+    history = spark.read.schema(stored.schema).parquet(folder)
+
+    changed = migrated_history(history).checkpoint()
+    changed.where("line IS NULL").select("load_date", "file_name", F.col("was").alias("line")).write.parquet(f"{run}/quarantine")
+    changed.where("line IS NOT NULL").select(columns).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("load_date").parquet(folder)
+
+    dates = [r[0] for r in changed.select("load_date").distinct().collect()]  # one for each rewritten partition
+    objects, _ = split_history(spark.read.schema(stored.schema).parquet(folder))
+    return objects.drop("file_name").withColumn("rewritten", F.col("load_date").isin(dates))

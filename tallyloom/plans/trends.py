@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import parse_grouped_int
+from tallyloom.operators.running import running_totals
 from tallyloom.plans.sqltext import n_sql
 from tallyloom.sources.census import BOTH_SEXES, FIRST_YEAR, LAST_YEAR, census_table, file_year, year_lines
 
@@ -200,3 +201,26 @@ MUNICIPALITY_YEAR_GAPS_SQL = (
     "SELECT s.municipio, CAST(g.year AS INTEGER) AS year FROM s, LATERAL (SELECT unnest(range(s.a + 1, s.b)) AS year) g "
     "WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.municipio = s.municipio AND p.y = g.year)"
 )
+
+
+def population_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Every municipality's rank in its yearly file and the share that it and all larger ones hold.
+
+    Equal populations are ranked by province and municipality.  A file is ranked by
+    ranges of population, so no task has to sort a whole file.
+    """
+    lines = _both_sexes(_rows(spark, root)).where(F.col("provincia").isNotNull() & F.col("municipio").isNotNull())
+    towns = lines.groupBy("source_file", "provincia", "municipio").agg(F.max(parse_grouped_int("total")).alias("population"))
+    ranked = running_totals(towns.where("population >= 1"), ["source_file"], [F.desc("population"), F.col("provincia"), F.col("municipio")],
+                            {"running": F.col("population").cast("decimal(28,0)")}, place="rank")
+    return ranked.select("source_file", "provincia", "municipio", "population", "rank", F.col("running").cast("decimal(38,0)").alias("running"),
+                         (F.col("running").cast("double") / F.col("running_whole").cast("double")).alias("share"))
+
+
+POPULATION_CONCENTRATION_SQL = (
+    f"WITH t AS (SELECT source_file, provincia, municipio, MAX({n_sql('total')}) AS population FROM census_rows "
+    "WHERE sexo = 'Ambos sexos' AND provincia IS NOT NULL AND municipio IS NOT NULL GROUP BY ALL HAVING population >= 1), "
+    "r AS (SELECT *, row_number() OVER w AS rank, SUM(population) OVER w AS running, SUM(population) OVER (PARTITION BY source_file) "
+    "AS whole FROM t WINDOW w AS (PARTITION BY source_file ORDER BY population DESC, provincia, municipio)) "
+    "SELECT source_file, provincia, municipio, population, rank, running, running::DOUBLE / whole::DOUBLE AS share FROM r"
+)
