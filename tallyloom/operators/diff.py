@@ -53,29 +53,37 @@ def counted_lines(df: DataFrame, columns: list[str], line: str, count: str) -> D
         F.count(F.lit(1)).alias(count))
 
 
+def counted_matches(old: DataFrame, new: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
+    """Every old line with every new one of its key, and the lines that find none: ``was``, ``now``, ``_mult``.
+
+    Identical lines are one row with the number of pairs they stand for.  A left join from the
+    old lines and an anti join from the new ones give the pairs; adaptive execution can split
+    a skewed key in both.
+    """
+    before, after = counted_lines(old, cols, "was", _N_OLD), counted_lines(new, cols, "now", _N_NEW)
+    same_key = reduce(lambda a, b: a & b, [F.col("was")[k] == F.col("now")[k] for k in keys])
+    kept = before.join(after, same_key, "left").select(
+        "was", "now", (F.col(_N_OLD) * F.coalesce(_N_NEW, F.lit(1))).alias(_MULT))
+    added = after.join(before.select("was"), same_key, "left_anti")
+    return kept.unionByName(added.select("now", F.col(_N_NEW).alias(_MULT)), allowMissingColumns=True)
+
+
+def _side_by_side(cols: list[str]) -> list[Column]:
+    return [F.col(line)[c].alias(side + c) for line, side in (("was", "old_"), ("now", "new_")) for c in cols]
+
+
 def counted_pairs(old: DataFrame, new: DataFrame, keys: list[str], columns: list[str] | None = None) -> DataFrame:
     """Change rows with a multiplicity instead of repeats.
 
     Columns: ``old_<c>`` and ``new_<c>`` for every compared column, ``TIPO_CAMBIO``
-    and ``_mult`` (how many change rows the row stands for).  A left join from the
-    old lines gives removed and modified ones, an anti join the added ones; adaptive
-    execution can split a skewed key in both.
+    and ``_mult`` (how many change rows the row stands for).
     """
     cols = _columns(old, new, keys, columns)
-    before, after = counted_lines(old, cols, "was", _N_OLD), counted_lines(new, cols, "now", _N_NEW)
-    same_key = reduce(lambda a, b: a & b, [F.col("was")[k] == F.col("now")[k] for k in keys])
-    kept = before.join(after, same_key, "left")
-    gone = F.col(_N_NEW).isNull()
     values = [c for c in cols if c.lower() not in {k.lower() for k in keys}]
-    changed = kept.where(gone | differs(F.col("was"), F.col("now"), values)).select(
-        "was", "now", F.when(gone, REMOVED).otherwise(MODIFIED).alias(LABEL_COLUMN),
-        (F.col(_N_OLD) * F.coalesce(_N_NEW, F.lit(1))).alias(_MULT))
-    added = after.join(before.select("was"), same_key, "left_anti").select(
-        F.lit(None).cast(before.schema["was"].dataType).alias("was"), "now",
-        F.lit(ADDED).alias(LABEL_COLUMN), F.col(_N_NEW).alias(_MULT))
-    return changed.unionByName(added).select(
-        *[F.col("was")[c].alias("old_" + c) for c in cols], *[F.col("now")[c].alias("new_" + c) for c in cols],
-        LABEL_COLUMN, _MULT)
+    gone, fresh = F.col("now").isNull(), F.col("was").isNull()
+    label = F.when(gone, REMOVED).when(fresh, ADDED).when(differs(F.col("was"), F.col("now"), values), MODIFIED)
+    matches = counted_matches(old, new, keys, cols).withColumn(LABEL_COLUMN, label)
+    return matches.where(F.col(LABEL_COLUMN).isNotNull()).select(*_side_by_side(cols), LABEL_COLUMN, _MULT)
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame, keys: list[str], columns: list[str] | None = None) -> DataFrame:
@@ -165,18 +173,10 @@ def differs(one: Column, other: Column, fields: list[str]) -> Column:
 
 
 def aligned_snapshots(old: DataFrame, new: DataFrame, keys: list[str], columns: list[str] | None = None) -> DataFrame:
-    """Full outer alignment of two snapshots on ``keys`` (``=``, NULL never matches).
+    """Both snapshots side by side, changed or not: ``old_*`` then ``new_*`` columns.
 
-    Every pairing of equal keys, plus each unpaired line with NULLs on the other
-    side; identical lines are counted before the join and expanded after it.
-    Columns: ``old_*`` then ``new_*``.
+    Lines of equal ``keys`` stand together in every pairing; a line without a partner,
+    like any whose key has a NULL part, has NULLs on the other side.
     """
     cols = _columns(old, new, keys, columns)
-    o = prefix_columns(old, cols, "old_").groupBy(*["old_" + c for c in cols]).agg(F.count(F.lit(1)).alias(_N_OLD))
-    n = prefix_columns(new, cols, "new_").groupBy(*["new_" + c for c in cols]).agg(F.count(F.lit(1)).alias(_N_NEW))
-    cond = reduce(lambda a, b: a & b, [col_of("old_" + k) == col_of("new_" + k) for k in keys])
-    mult = F.coalesce(F.col(_N_OLD), F.lit(1)) * F.coalesce(F.col(_N_NEW), F.lit(1))
-    joined = o.join(n, cond, "full").select(
-        *[col_of("old_" + c) for c in cols], *[col_of("new_" + c) for c in cols], mult.alias(_MULT)
-    )
-    return expand_counts(joined, _MULT)
+    return expand_counts(counted_matches(old, new, keys, cols).select(*_side_by_side(cols), _MULT), _MULT)

@@ -123,3 +123,34 @@ LATE_CORRECTION_UPSERT_SQL = (
     "SELECT provincia, SUM(old) AS rows_before, SUM(hit) AS updated, SUM(ins) AS inserted, SUM(old + ins) AS rows_after, "
     "SUM(hit + ins) > 0 AS rewritten FROM e GROUP BY provincia"
 )
+
+
+def suspect_row_trace(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivered line behind the keyed table's rows that are flagged as suspect.
+
+    ``in_table`` says whether the table holds the line's total for its key.  Keys are
+    few beside the lines, so only their lines leave the scan once Spark sees their size.
+    """
+    table = census_table(spark, root, "census_keyed").where(all_not_null(KEY_COLUMNS))
+    suspect = table.where("quality_flag = 'suspect'").select(*KEY_COLUMNS).distinct()
+    totals = table.join(suspect, KEY_COLUMNS, "left_semi").groupBy(*KEY_COLUMNS).agg(
+        F.collect_set("total").alias("totals"), F.max(F.col("total").isNull()).alias("has_null"))
+    found = None
+    for name, delivered in (("census_rows", "ingested_at"), ("census_revisions", "published_at")):
+        own = census_table(spark, root, name).select(
+            F.lit(name).alias("source"), "row_id", "source_file", F.col(delivered).alias("delivered_at"), *FILE_COLUMNS)
+        found = own if found is None else found.unionByName(own)
+    known = F.when(F.col("total").isNull(), F.col("has_null")).otherwise(F.array_contains("totals", F.col("total")))
+    return found.join(totals, KEY_COLUMNS).select(
+        "source", "row_id", "source_file", "delivered_at", *FILE_COLUMNS, known.alias("in_table"))
+
+
+_DELIVERED_SQL = (
+    "SELECT 'census_rows' AS source, row_id, source_file, ingested_at AS delivered_at, provincia, municipio, sexo, total FROM census_rows "
+    "UNION ALL SELECT 'census_revisions', row_id, source_file, published_at, provincia, municipio, sexo, total FROM census_revisions"
+)
+SUSPECT_ROW_TRACE_SQL = (
+    f"SELECT d.*, EXISTS (SELECT 1 FROM census_keyed k WHERE k.provincia = d.provincia AND k.municipio = d.municipio AND "
+    f"k.sexo = d.sexo AND k.total IS NOT DISTINCT FROM d.total) AS in_table FROM ({_DELIVERED_SQL}) d WHERE EXISTS (SELECT 1 FROM "
+    "census_keyed k WHERE k.quality_flag = 'suspect' AND k.provincia = d.provincia AND k.municipio = d.municipio AND k.sexo = d.sexo)"
+)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.keys import all_not_null
+from tallyloom.functions.numbers import parse_grouped_int
 from tallyloom.operators.consistency import (
     GROUP_COLUMNS,
     SEX_PARTS,
@@ -143,3 +144,38 @@ VALIDATED_POPULATION_LOAD_SQL = (
     "UNION ALL SELECT provincia, municipio, sexo, total, 'demography', current_date, NULL FROM s WHERE NOT EXISTS "
     "(SELECT 1 FROM census_keyed t WHERE t.provincia = s.provincia AND t.municipio = s.municipio AND t.sexo = s.sexo)"
 )
+
+
+ALL_AGES = "Todas las edades"
+
+
+def age_file_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Keys whose total in a file by age differs from the yearly file's, or can't be compared.
+
+    The file by age counts with the largest number of the line for all ages, the yearly
+    one with its newest line.  ``kind`` is ``missing`` without such a line, ``unreadable``
+    if a number is none, else ``different``.
+    """
+    number, known = parse_grouped_int("total"), F.col("sexo").isin(BOTH_SEXES, MEN, WOMEN) & all_not_null(KEY_COLUMNS)
+    key = ["source_file", *KEY_COLUMNS]
+    by_age = census_table(spark, root, "census_by_age").where(known & (F.col("edad") == ALL_AGES)).groupBy(*key).agg(
+        F.max(number).alias("by_age"))
+    file_name = F.replace("source_file", F.lit("poblacion_edad"), F.lit("poblacion")).alias("yearly")
+    newest = census_table(spark, root, "census_rows").where(known).groupBy(F.col("source_file").alias("yearly"), *KEY_COLUMNS).agg(
+        F.max(F.struct("ingested_at", "row_id", number.alias("number"))).alias("newest"))
+    both = by_age.select("*", file_name).join(newest, ["yearly", *KEY_COLUMNS], "left").withColumn("by_census", F.col("newest.number"))
+    kind = F.when(F.col("newest").isNull(), "missing").when(
+        F.col("by_age").isNull() | F.col("by_census").isNull(), "unreadable").when(F.col("by_age") != F.col("by_census"), "different")
+    return both.select(*key, "by_age", "by_census", kind.alias("kind")).where("kind IS NOT NULL")
+
+
+AGE_FILE_RECONCILIATION_SQL = (
+    f"WITH a AS (SELECT source_file, provincia, municipio, sexo, MAX({n_sql('total')}) AS by_age FROM census_by_age "
+    f"WHERE edad = '{ALL_AGES}' GROUP BY ALL), c AS (SELECT *, {n_sql('total')} AS by_census, true AS found FROM (SELECT *, "
+    "row_number() OVER (PARTITION BY source_file, provincia, municipio, sexo ORDER BY ingested_at DESC, row_id DESC) AS rn "
+    "FROM census_rows) x WHERE rn = 1) SELECT * FROM (SELECT a.source_file, a.provincia, a.municipio, a.sexo, by_age, by_census, "
+    "CASE WHEN found IS NULL THEN 'missing' WHEN by_age IS NULL OR by_census IS NULL THEN 'unreadable' "
+    "WHEN by_age <> by_census THEN 'different' END AS kind FROM a LEFT JOIN c ON c.source_file = replace(a.source_file, '_edad', '') "
+    "AND a.provincia = c.provincia AND a.municipio = c.municipio AND a.sexo = c.sexo WHERE a.provincia IS NOT NULL AND "
+    "a.municipio IS NOT NULL AND a.sexo IN ('Ambos sexos', 'Hombres', 'Mujeres')) r WHERE kind IS NOT NULL"
+)

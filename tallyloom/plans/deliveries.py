@@ -435,3 +435,79 @@ def raw_delivery_intake(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{new_run_dir(spark, 'raw-delivery-intake')}/lines"
     lines.withColumn("ragged", F.col("raw").isNotNull()).write.partitionBy("ragged").parquet(out)
     return spark.read.schema(lines.schema).parquet(out).drop("ragged")
+
+
+def clean_population_release(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """One row for each municipality and yearly file, with what can be told of its population.
+
+    Spellings of a label or municipality are joined, the newest number of each label
+    counts, and one that is missing is derived from the other two.  ``status`` is
+    ``delivered``, ``derived``, ``conflict`` (the numbers don't add up) or ``incomplete``.
+    Lines without a code, a known label or a number are set aside whole in ``set_aside``
+    under ``out_dir``, next to the clean table.
+    """
+    out, rows = out_dir or new_run_dir(spark, "clean-population-release"), _rows(spark, root)
+    clean, space = normalize_name("municipio"), F.instr(F.col("_clean"), " ")
+    code = F.when(space > 0, F.substring(F.col("_clean"), F.lit(1), space - 1)).otherwise(F.col("_clean"))
+    towns = rows.select("municipio").distinct().withColumn("_clean", clean).select(
+        F.struct("municipio").alias("_town"), F.when(code.rlike("^[0-9]{10}$"), code).alias("code"),
+        F.when(space > 0, F.nullif(F.substring(F.col("_clean"), space + 1, F.length("_clean")), F.lit(""))).alias("name"))
+    folded, labels = case_fold(normalize_name("sexo")), {BOTH_SEXES: "ambos_sexos", MEN: "hombres", WOMEN: "mujeres"}
+    label = F.coalesce(*[F.when(folded == text.lower(), F.lit(column)) for text, column in labels.items()])
+    sexes = rows.select("sexo").distinct().select(F.struct("sexo").alias("_sex"), label.alias("label"))
+    number = parse_grouped_int("total")
+    # A struct of NULL equals itself, so lines without a text find its row too.
+    read = rows.withColumns({"_town": F.struct("municipio"), "_sex": F.struct("sexo"), "number": F.when(number >= 0, number)}).join(
+        towns, "_town").join(sexes, "_sex")
+    whole = F.col("code").isNotNull() & F.col("label").isNotNull() & F.col("number").isNotNull()
+    read.where(~whole).select(*rows.columns).write.parquet(f"{out}/set_aside")
+
+    newest = lambda c: F.max(F.when(F.col("label") == c, F.struct("ingested_at", "row_id", "number")))["number"].alias(c)
+    numbers = read.where(whole).groupBy("source_file", "code").agg(*map(newest, labels.values()))
+    all_, men, women = (F.col(c) for c in labels.values())
+    known = sum((F.col(c).isNotNull().cast("int") for c in labels.values()), F.lit(0))
+    fits = lambda value: F.when(value >= 0, value)
+    derived = {"ambos_sexos": F.try_add(men, women), "hombres": fits(all_ - women), "mujeres": fits(all_ - men)}
+    filled = numbers.select("source_file", "code", known.alias("known"), *[
+        F.when(known == 2, F.coalesce(F.col(c), value)).otherwise(F.col(c)).alias(c) for c, value in derived.items()])
+    complete = all_.isNotNull() & men.isNotNull() & women.isNotNull()
+    status = F.when(~complete, "incomplete").when(F.col("known") == 2, "derived").when(
+        F.coalesce(F.try_add(men, women) == all_, F.lit(False)), "delivered").otherwise("conflict")
+
+    coded = read.where(F.col("code").isNotNull())
+    provinces = rows.select("provincia").distinct().select(F.struct("provincia").alias("_province"), normalize_name("provincia").alias("province"))
+    names = _most_frequent(coded, "name").join(_most_frequent(
+        coded.withColumn("_province", F.struct("provincia")).join(provinces, "_province"), "province"), "code", "full")
+    released = filled.join(names, "code", "left").select(
+        "source_file", "code", F.col("province").alias("provincia"), "name", *labels.values(), status.alias("status"))
+    released.write.parquet(f"{out}/population")
+    return spark.read.schema(released.schema).parquet(f"{out}/population")
+
+
+def _most_frequent(rows: DataFrame, column: str) -> DataFrame:
+    """Each code's most frequent text in ``column``; the smallest of equally frequent ones."""
+    counts = rows.where(F.col(column).isNotNull()).groupBy("code", column).agg((-F.count(F.lit(1))).alias("n"))
+    return counts.groupBy("code").agg(F.min(F.struct("n", column))[column].alias(column))
+
+
+_CLEAN_SQL = "nullif(regexp_replace(regexp_replace(nfc_normalize({0}), '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g'), '')"
+_LATEST_SQL = "arg_max(n, (ingested_at, row_id)) FILTER (WHERE label = '{}') AS {}"
+CLEAN_POPULATION_RELEASE_SQL = (
+    f"WITH l AS (SELECT *, {_CLEAN_SQL.format('municipio')} AS m, {_CLEAN_SQL.format('provincia')} AS p, "
+    f"lower({_CLEAN_SQL.format('sexo')}) AS label, {n_sql('total')} AS n FROM census_rows), "
+    "c AS (SELECT *, split_part(m, ' ', 1) AS code, nullif(substr(m, length(split_part(m, ' ', 1)) + 2), '') AS name FROM l "
+    "WHERE regexp_full_match(split_part(m, ' ', 1), '[0-9]{10}')), "
+    "v AS (SELECT source_file, code, " + ", ".join(_LATEST_SQL.format(*x) for x in (("ambos sexos", "a"), ("hombres", "h"), ("mujeres", "w")))
+    + " FROM c WHERE n >= 0 AND label IN ('ambos sexos', 'hombres', 'mujeres') GROUP BY ALL), "
+    "f AS (SELECT *, (a IS NOT NULL)::INT + (h IS NOT NULL)::INT + (w IS NOT NULL)::INT AS k, "
+    "COALESCE(a, TRY_CAST(h::HUGEINT + w AS BIGINT)) AS a2, COALESCE(h, CASE WHEN a >= w THEN a - w END) AS h2, "
+    "COALESCE(w, CASE WHEN a >= h THEN a - h END) AS w2 FROM v), "
+    "names AS (SELECT code, name FROM (SELECT code, name, row_number() OVER (PARTITION BY code ORDER BY COUNT(*) DESC, name) AS r FROM c "
+    "WHERE name IS NOT NULL GROUP BY code, name) x WHERE r = 1), "
+    "provinces AS (SELECT code, p FROM (SELECT code, p, row_number() OVER (PARTITION BY code ORDER BY COUNT(*) DESC, p) AS r FROM c "
+    "WHERE p IS NOT NULL GROUP BY code, p) x WHERE r = 1) "
+    "SELECT source_file, f.code, p AS provincia, name, a2 AS ambos_sexos, h2 AS hombres, w2 AS mujeres, "
+    "CASE WHEN a2 IS NULL OR h2 IS NULL OR w2 IS NULL THEN 'incomplete' WHEN k = 2 THEN 'derived' "
+    "WHEN a2 = h2::HUGEINT + w2 THEN 'delivered' ELSE 'conflict' END AS status "
+    "FROM f LEFT JOIN names USING (code) LEFT JOIN provinces USING (code)"
+)

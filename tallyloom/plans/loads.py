@@ -10,7 +10,7 @@ paths; everything written goes to a fresh run folder under the shared folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -567,3 +567,39 @@ POPULATION_DATAFLOW_RESTART_SQL = (
     "SELECT q.run_id, o.output, CASE WHEN o.i <= 2 THEN c.lines ELSE c.by_sex END AS rows_written "
     "FROM q JOIN c ON q.run_id = c.run_id JOIN o ON o.i > COALESCE(q.sinks_done, 0)"
 )
+
+
+_FLOWS = ("struct<dataflows:array<struct<inputs:array<struct<config:struct<path:string>>>,"
+          "outputs:array<struct<type:string,config:struct<path:string>>>>>>")
+
+
+def load_request_preflight(spark: SparkSession, root: str) -> DataFrame:
+    """Which requested loads can run, and how many lines each would read; nothing is written.
+
+    ``problem`` is ``document`` if the request's document is missing or invalid, ``input`` if
+    one of its inputs is no delivered file and no earlier dataflow writes it.  The year
+    only ever fills a file's name, whatever characters it holds.
+    """
+    requests = census_table(spark, root, "load_requests").select("run_id", "doc_id", "year")
+    valid = dataflow_document_check(spark, root).where("valid").select("doc_id")
+    docs = census_table(spark, root, "dataflow_docs").join(valid, "doc_id")
+    flows = requests.join(docs, "doc_id").select("run_id", "year", F.posexplode(F.from_json("document", _FLOWS)["dataflows"]).alias("nth", "flow"))
+
+    def filled(text: Column) -> Column:
+        for mark in ("{{ year }}", "{{year}}"):
+            text = F.replace(text, F.lit(mark), F.col("year"))
+        return text
+
+    path = F.col("step.config.path")
+    inputs = flows.select("run_id", "year", "nth", F.posexplode("flow.inputs").alias("place", "step")).select(
+        "run_id", "nth", "place", filled(path).alias("path"), filled(F.substring_index(path, "/", -1)).alias("source_file"))
+    written = flows.select("run_id", "year", "nth", F.explode("flow.outputs").alias("step")).where("step.type = 'file'").groupBy(
+        "run_id", filled(path).alias("path")).agg(F.min("nth").alias("since"))
+    files = [census_table(spark, root, t).select("source_file") for t in ("census_rows", "census_revisions")]
+    sizes = files[0].unionByName(files[1]).groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"))
+    found = F.col("lines").isNotNull() | F.coalesce(F.col("since") < F.col("nth"), F.lit(False))
+    read = inputs.join(sizes, "source_file", "left").join(written, ["run_id", "path"], "left").groupBy("run_id").agg(
+        F.min(found).alias("all_found"), F.sum("lines").alias("lines"))
+    problem = F.when(F.col("valid").isNull(), "document").when(~F.coalesce("all_found", F.lit(True)), "input")
+    judged = requests.join(valid.withColumn("valid", F.lit(True)), "doc_id", "left").join(read, "run_id", "left")
+    return judged.select("run_id", problem.alias("problem"), F.when(problem.isNull(), F.coalesce("lines", F.lit(0))).alias("lines"))

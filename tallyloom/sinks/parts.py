@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.keys import any_null, col_of
 from tallyloom.operators.merge import check_no_conflicts, merge_upsert
+from tallyloom.sinks.folders import committed, folders_named
 
 _PART = "_part"
 
@@ -43,21 +44,13 @@ class PartedTable:
     def __init__(self, spark: SparkSession, path: str, keys: list[str], part: Column, base: str | None = None):
         self.spark, self.path, self.keys, self.part, self.base = spark, path.rstrip("/"), keys, part, base
 
-    def _folders(self, path: str, prefix: str) -> dict[str, str]:
-        """Names after ``prefix`` and paths of the folders in ``path``."""
-        where = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        fs = where.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        inside = fs.listStatus(where) if fs.exists(where) else []
-        return {s.getPath().getName().removeprefix(prefix): s.getPath().toString() for s in inside
-                if s.getPath().getName().startswith(prefix)}
-
     def versions(self) -> list[int]:
         """The committed versions, oldest first."""
-        return sorted(int(v) for v, folder in self._folders(self.path, "version=").items() if self._folders(folder, "_SUCCESS"))
+        return sorted(map(int, committed(self.spark, self.path, "version=")))
 
     def parts_written(self, version: int) -> list[str]:
         """The parts that a version wrote."""
-        return sorted(self._folders(f"{self.path}/version={version}", f"{_PART}="))
+        return sorted(folders_named(self.spark, f"{self.path}/version={version}", f"{_PART}="))
 
     def read(self, parts: list[str] | None = None) -> DataFrame:
         """The table's rows: the newest version of every part, or of those in ``parts``.
@@ -66,7 +59,7 @@ class PartedTable:
         """
         newest, versions = {}, self.versions()
         for version in versions:
-            newest |= self._folders(f"{self.path}/version={version}", f"{_PART}=")
+            newest |= folders_named(self.spark, f"{self.path}/version={version}", f"{_PART}=")
         wanted = list(newest.values()) if parts is None else [newest[p] for p in parts if p in newest]
         found = []
         if self.base is not None:

@@ -11,7 +11,14 @@ duplicates a line:
 * running counts and consistency - stateful aggregations whose complete result
   replaces a versioned table each batch;
 * hourly counts    - event-time windows with a watermark; lines later than the
-  allowed delay are dropped by Spark.
+  allowed delay are dropped by Spark;
+* episodes         - each batch lands the newest number of every group, date and
+  label; when a group's numbers stopped adding up is read from those;
+* sending periods  - each batch lands what every file sent in each stretch of time,
+  from which unbroken periods are read however late a line arrives.
+
+Sinks written batch by batch keep a folder for each batch.  ``compact`` joins them
+into one, between two runs or while the stream goes on.
 
 ``run_until_caught_up`` drains what is available (``availableNow``) and returns,
 which is how a scheduled job or a test drives a stream.
@@ -19,14 +26,19 @@ which is how a scheduled job or a test drives a stream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.functions.keys import all_not_null
-from tallyloom.operators.consistency import SEX_PARTS, SEX_TOTAL, holds, sex_wide
+from tallyloom.functions.numbers import parse_grouped_int
+from tallyloom.operators.consistency import SEX_LABELS, SEX_PARTS, SEX_TOTAL, holds, sex_wide
 from tallyloom.operators.latest import pick_per_key
+from tallyloom.sinks.folders import committed
 from tallyloom.sinks.tables import TableStore
 from tallyloom.sources.census import BOTH_SEXES, FILE_COLUMNS, KEY_COLUMNS
 
@@ -88,17 +100,45 @@ def newest_per_key(lines: DataFrame) -> DataFrame:
 KEYED_STREAM_COLUMNS = ["row_id", "provincia", "municipio", "sexo", "total", "source_file", "ingested_at"]
 
 
-def _append_batches(rows: DataFrame, reduce_batch, out_dir: str, checkpoint: str, mode: str = "append") -> StreamingQuery:
-    """Append what ``reduce_batch`` leaves of each batch; a batch written twice must not matter to readers."""
+def _land_batches(rows: DataFrame, reduce_batch, out_dir: str, checkpoint: str, mode: str = "append") -> StreamingQuery:
+    """Write what ``reduce_batch`` leaves of each batch to its own folder; a batch that runs again replaces its own."""
     return (
         rows.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, _: reduce_batch(batch).write.mode("append").parquet(out_dir))
+        .foreachBatch(lambda batch, number: reduce_batch(batch).write.mode("overwrite").parquet(f"{out_dir}/batch={number}"))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
+def _landed_folders(spark: SparkSession, out_dir: str) -> tuple[int, list[str]]:
+    """The number of the last batch, and the folders that hold all batches: the newest compacted one and those after it."""
+    batches = {int(n): folder for n, folder in committed(spark, out_dir, "batch=").items()}
+    compacted = {int(n.split("-")[0]): folder for n, folder in committed(spark, out_dir, "compacted=").items()}
+    upto = max(compacted, default=-1)
+    after = [folder for n, folder in sorted(batches.items()) if n > upto]
+    return max([upto, *batches]), ([compacted[upto]] if compacted else []) + after
+
+
+def read_landed(spark: SparkSession, out_dir: str, schema: T.StructType | str) -> DataFrame:
+    """The rows of all batches so far, or what a compaction left of them; none yet give no rows."""
+    _, folders = _landed_folders(spark, out_dir)
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def compact(spark: SparkSession, out_dir: str, read: Callable[[SparkSession, str], DataFrame]) -> None:
+    """Store what ``read`` makes of the batches so far, so that readers need those no more.
+
+    ``read`` must give the same when its own result takes the place of the batches, as
+    :func:`read_keyed` and the other readers here do.  The new folder counts once it is
+    complete; until then, and for readers that have started, the batches' folders stay.
+    Batches that land meanwhile are read after it.
+    """
+    last, folders = _landed_folders(spark, out_dir)
+    if len(folders) > 1:
+        read(spark, out_dir).write.parquet(f"{out_dir}/compacted={last}-{uuid.uuid4().hex}")
+
+
 def upsert_keyed(lines: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
     """Keep a by-sex keyed table current: each batch appends its newest line per key.
 
@@ -106,12 +146,12 @@ def upsert_keyed(lines: DataFrame, out_dir: str, checkpoint: str) -> StreamingQu
     own rows.
     """
     by_sex = lines.filter(F.col("sexo") != F.lit(BOTH_SEXES)).select(*KEYED_STREAM_COLUMNS)
-    return _append_batches(by_sex, newest_per_key, out_dir, checkpoint)
+    return _land_batches(by_sex, newest_per_key, out_dir, checkpoint)
 
 
 def read_keyed(spark: SparkSession, out_dir: str) -> DataFrame:
     """The keyed table as the batches so far leave it."""
-    return newest_per_key(spark.read.schema(LINE_SCHEMA).parquet(out_dir).select(*KEYED_STREAM_COLUMNS))
+    return newest_per_key(read_landed(spark, out_dir, LINE_SCHEMA).select(*KEYED_STREAM_COLUMNS))
 
 
 def first_copies(lines: DataFrame) -> DataFrame:
@@ -122,12 +162,12 @@ def first_copies(lines: DataFrame) -> DataFrame:
 
 def dedup_lines(lines: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
     """Land the first line of each content in every batch; ``read_dedup`` keeps the first of all batches."""
-    return _append_batches(lines, first_copies, out_dir, checkpoint)
+    return _land_batches(lines, first_copies, out_dir, checkpoint)
 
 
 def read_dedup(spark: SparkSession, out_dir: str) -> DataFrame:
     """The first copy of each content, whatever the batches were."""
-    return first_copies(spark.read.schema(LINE_SCHEMA).parquet(out_dir))
+    return first_copies(read_landed(spark, out_dir, LINE_SCHEMA))
 
 
 def _snapshot_sink(result: DataFrame, store: TableStore, table: str, checkpoint: str) -> StreamingQuery:
@@ -206,9 +246,99 @@ def hourly_counts(lines: DataFrame, out_dir: str, checkpoint: str, delay: str =
             "lines",
         )
     )
-    return _append_batches(counts, lambda batch: batch, out_dir, checkpoint, mode="update")
+    return _land_batches(counts, lambda batch: batch, out_dir, checkpoint, mode="update")
 
 
 def read_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
     """Lines per file and hour; counts only grow, so the newest is the largest."""
-    return spark.read.parquet(out_dir).groupBy("source_file", "hour_start", "hour_end").agg(F.max("lines").alias("lines"))
+    landed = read_landed(spark, out_dir, "source_file string, hour_start timestamp_ntz, hour_end timestamp_ntz, lines bigint")
+    return landed.groupBy("source_file", "hour_start", "hour_end").agg(F.max("lines").alias("lines"))
+
+
+GROUPS = ["source_file", "provincia", "municipio"]
+_DAILY = ("source_file string, provincia string, municipio string, day date, sexo string, "
+          "newest struct<ingested_at:timestamp_ntz,row_id:bigint,number:bigint>")
+
+
+def land_daily_numbers(lines: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
+    """Land each batch's newest number of every group, date and label.
+
+    Groups with a NULL part are left out.  Other labels than the three known ones only
+    say that the group exists.
+    """
+    known = F.when(F.col("sexo").isin(list(SEX_LABELS)), F.col("sexo"))
+    rows = lines.where(all_not_null(GROUPS)).select(
+        *GROUPS, F.to_date("ingested_at").alias("day"), known.alias("sexo"),
+        F.struct("ingested_at", "row_id", parse_grouped_int("total").alias("number")).alias("newest"))
+    return _land_batches(rows, _newest_numbers, out_dir, checkpoint)
+
+
+def _newest_numbers(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*GROUPS, "day", "sexo").agg(F.max("newest").alias("newest"))
+
+
+def read_daily_numbers(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest number of every group, date and label over all batches."""
+    return _newest_numbers(read_landed(spark, out_dir, _DAILY))
+
+
+def violation_episodes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """When each group's numbers stopped adding up (``opened_on``), and when they did again (``closed_on``).
+
+    At the end of a date each label counts with its newest line so far, so a correction
+    can lower a number or make it unreadable.  ``closed_on`` is NULL while a period lasts.
+    A period that opens and closes within a date leaves no trace.
+    """
+    days = read_daily_numbers(spark, out_dir).groupBy(*GROUPS, "day").agg(
+        *[F.max(F.when(F.col("sexo") == label, F.col("newest"))).alias(name) for label, name in SEX_LABELS.items()])
+    order = Window.partitionBy(*GROUPS).orderBy("day")
+    # The struct is there even if its number is NULL, so an unreadable correction replaces what it corrects.
+    as_of = [F.last(name, ignorenulls=True).over(order)["number"].alias(name) for name in SEX_LABELS.values()]
+    judged = days.select(*GROUPS, "day", *as_of).select(*GROUPS, "day", (~holds(SEX_TOTAL, SEX_PARTS)).alias("broken"))
+    turns = judged.withColumn("before", F.lag("broken", 1, False).over(order)).where("broken <> before")
+    return turns.select(*GROUPS, F.col("day").alias("opened_on"), F.lead("day").over(order).alias("closed_on"), "broken").where(
+        "broken").drop("broken")
+
+
+_SENT = ("source_file string, stretch bigint, first struct<micros:bigint,at:timestamp_ntz>, "
+         "last struct<micros:bigint,at:timestamp_ntz>, lines bigint, arrived timestamp_ntz")
+ARRIVAL_SCHEMA = "arrival_id bigint, source_file string, sent_at timestamp_ntz, arrived_at timestamp_ntz"
+
+
+def _micros(at: str) -> Column:
+    """Microseconds since 1970 of a time without a zone."""
+    return (F.unix_date(F.to_date(at)).cast("bigint") * 86400 + F.hour(at) * 3600 + F.minute(at) * 60) * 1_000_000 + (
+        F.expr(f"extract(SECOND FROM {at})") * 1_000_000).cast("bigint")
+
+
+def land_sending(arrivals: DataFrame, out_dir: str, checkpoint: str, gap_seconds: int = 3600) -> StreamingQuery:
+    """Land what each batch adds to every stretch of ``gap_seconds`` of every file.
+
+    Lines of one stretch are never further apart than the gap, so only the stretches'
+    ends are needed to tell periods apart.
+    """
+    at = F.struct(_micros("sent_at").alias("micros"), F.col("sent_at").alias("at"))
+    rows = arrivals.select("source_file", F.floor(_micros("sent_at") / (gap_seconds * 1_000_000)).alias("stretch"),
+                           at.alias("first"), at.alias("last"), F.lit(1).cast("bigint").alias("lines"), F.col("arrived_at").alias("arrived"))
+    return _land_batches(rows, _joined_stretches, out_dir, checkpoint)
+
+
+def _joined_stretches(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("source_file", "stretch").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("lines").alias("lines"), F.max("arrived").alias("arrived"))
+
+
+def read_sending(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What every file sent in each stretch of time, over all batches."""
+    return _joined_stretches(read_landed(spark, out_dir, _SENT))
+
+
+def sending_periods(spark: SparkSession, out_dir: str, gap_seconds: int = 3600) -> DataFrame:
+    """Periods in which each file's lines follow each other by at most the gap that they were landed with."""
+    order = Window.partitionBy("source_file").orderBy("stretch")  # as many rows as the feed has stretches
+    pause = F.col("first.micros") - F.lag("last.micros").over(order) > gap_seconds * 1_000_000
+    numbered = read_sending(spark, out_dir).withColumn("new", F.coalesce(pause, F.lit(True)).cast("int"))
+    numbered = numbered.withColumn("period", F.sum("new").over(order))
+    return numbered.groupBy("source_file", "period").agg(
+        F.min("first")["at"].alias("started_at"), F.max("last")["at"].alias("ended_at"), F.sum("lines").alias("lines"),
+        F.max("arrived").alias("complete_at")).drop("period")

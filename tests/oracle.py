@@ -16,6 +16,8 @@ TABLES = [
     "dataflow_docs",
     "load_requests",
     "census_by_age",
+    "census_arrivals",
+    "municipal_register",
 ]
 
 
