@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.llm import chat, language, quality, substring_dedup, token_counts, toxicity
+from tallyloom.llm import chat, language, neighbours, quality, substring_dedup, token_counts, toxicity
 from tallyloom.llm.words import find_words, separated_by
 
 GOOD, BAD = "The river runs to the sea, and boats follow it.", "BUY NOW!!! $$$ click click click 1234"
@@ -98,3 +98,22 @@ def test_nameless_trees_and_repeated_messages(spark):
     out = chat.format_conversations(spark.createDataFrame(rows, "tree long, id long, parent long, role string, text string, score double"))
     assert {r.tree: chat.read_turns(r.formatted) for r in out.collect()} == {
         None: [("user", "hi"), ("assistant", "yes")], 5: [("user", "alone")]}
+
+
+def test_neighbours_of_equal_and_repeated_rows(spark):
+    # Half of all vectors are equal, so no cut can part them; one id is there twice, and one length is rare.
+    gen = np.random.default_rng(1)
+    x = np.where(np.arange(600)[:, None] % 2, 1.0, gen.normal(size=(600, 8)))
+    rows = [(i, v.tolist(), "x") for i, v in enumerate(x)] + [(20, x[40].tolist(), "x"), (None, x[0].tolist(), "x"), (900, [1.0, 2.0], "x")]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, query string")
+    got = neighbours.nearest_neighbours(table, table.where("vec_id % 20 = 0"), k=5, block_rows=50, certainty=1).collect()
+    lists = {}
+    for r in got:
+        lists.setdefault(r.query_id, []).append((r.rank, r.vec_id))
+    assert 900 not in lists and sorted(rank for rank, _ in lists[20]) == [1, 1, 2, 2, 3, 3, 4, 4, 5, 5]
+    full = [(i, np.array(v, np.float32).astype(float)) for i, v, _ in rows if i is not None and len(v) == 8]
+    for q in (0, 40, 580):
+        best = sorted((-(v @ full[q][1]), i) for i, v in full if i != q)[:5]
+        assert [i for _, i in sorted(lists[q])] == [i for _, i in best]
+    assert neighbours.nearest_neighbours(table.limit(0), table).count() == 0
+    assert neighbours.nearest_neighbours(table, table.limit(0)).count() == 0
