@@ -51,7 +51,29 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return out
 
 
-def reply_paths(messages: DataFrame) -> DataFrame:
+def leaf_scores(messages: DataFrame) -> DataFrame:
+    """The mean score of the path to each unanswered message: ``(tree, leaf, score)``.
+
+    No path is written out: every message keeps the sum of the scores up to some message
+    above it, and each round takes over the sum that this one has.  Messages whose path
+    never ends, as they answer each other in a circle, are left out.
+    """
+    own = messages.select("tree", "id", F.col("parent").alias("up"), F.coalesce("score", F.lit(0.0)).alias("total"), F.lit(1).alias("n"))
+    ids = own.select("tree", F.col("id").alias("up"), F.lit(True).alias("there"))
+    answered = own.select("tree", F.col("up").alias("id")).distinct()
+    state = stored(own.join(ids, ["tree", "up"], "left").select(
+        "tree", "id", F.when(F.col("there"), F.col("up")).alias("up"), "total", "n"), "sums")
+    most = messages.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
+    for _ in range(most.bit_length()):
+        above = state.select("tree", F.col("id").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"), F.col("n").alias("m"))
+        state = stored(state.join(above, ["tree", "up"], "left").select(
+            "tree", "id", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
+            (F.col("n") + F.coalesce("m", F.lit(0))).alias("n")), "sums")
+    ended = state.where("up IS NULL").join(answered, ["tree", "id"], "left_anti")
+    return ended.select("tree", F.col("id").alias("leaf"), (F.col("total") / F.col("n")).alias("score"))
+
+
+def reply_paths(messages: DataFrame, leaves: DataFrame | None = None) -> DataFrame:
     """Every message of every path from a first message to an unanswered one.
 
     ``messages`` has ``tree``, ``id`` (unique in its tree) and ``parent``; the result
@@ -59,13 +81,17 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     on the way to the leaf.  Each round joins the paths so far with links twice as
     long, so a thread of a thousand answers takes ten rounds.  A message whose parent
     is missing starts a path; messages that answer each other in a circle have none.
+    ``leaves`` (``tree``, ``leaf``) chooses paths; without it there are all.
     """
     links = stored(messages.select("tree", "id", F.col("parent").alias("up")), "replies")
     known = links.select("tree", F.col("id").alias("up"))
     links = stored(links.join(known, ["tree", "up"], "left_semi").select("tree", "id", "up"), "replies")
     answered = links.select("tree", F.col("up").alias("id")).distinct()
     most = messages.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
-    paths = stored(messages.join(answered, ["tree", "id"], "left_anti").select(
+    ends = messages.join(answered, ["tree", "id"], "left_anti")
+    if leaves is not None:
+        ends = ends.join(leaves.select("tree", F.col("leaf").alias("id")), ["tree", "id"], "left_semi")
+    paths = stored(ends.select(
         "tree", F.col("id").alias("leaf"), F.col("id").alias("node"), F.lit(0).cast("long").alias("above")), "paths")
     parts, length = [paths], 1
     while length <= most:
@@ -103,16 +129,17 @@ def format_conversations(messages: DataFrame, best: int | None = None, learn: st
     row = F.struct("parent", "role", "text", "score")
     messages = messages.groupBy(F.struct("tree").alias("tree"), "id").agg(F.min(row).alias("row"))  # a struct of NULL equals itself
     messages = stored(messages.select("tree", "id", "row.*"), "messages")
-    paths = reply_paths(messages)
+    order = Window.partitionBy("tree").orderBy(F.desc("score"), "leaf")
+    chosen = None
+    if best is not None:  # ranked before any path is written out
+        chosen = leaf_scores(messages).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
+    paths = reply_paths(messages, chosen)
     score = messages.select("tree", F.col("id").alias("node"), F.coalesce("score", F.lit(0.0)).alias("score"),
                             F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     turns = F.array_sort(F.collect_list(F.struct((-F.col("above")).alias("place"), "role", "text")))
     whole = paths.join(score, ["tree", "node"]).groupBy("tree", "leaf").agg(
         F.avg("score").alias("score"), turns.alias("turns"))
-    order = Window.partitionBy("tree").orderBy(F.desc("score"), "leaf")
     ranked = whole.withColumn("rank", F.row_number().over(order))
-    if best is not None:
-        ranked = ranked.where(F.col("rank") <= best)
 
     @F.pandas_udf("formatted string, loss_spans array<struct<begin:int,end:int>>")
     def rendered(roles: pd.Series, texts: pd.Series) -> pd.DataFrame:

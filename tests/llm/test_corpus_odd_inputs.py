@@ -117,3 +117,19 @@ def test_neighbours_of_equal_and_repeated_rows(spark):
         assert [i for _, i in sorted(lists[q])] == [i for _, i in best]
     assert neighbours.nearest_neighbours(table.limit(0), table).count() == 0
     assert neighbours.nearest_neighbours(table, table.limit(0)).count() == 0
+
+
+def test_only_the_best_paths_are_written_out(spark, monkeypatch):
+    # Made-up thread: a chain of 300 messages, each also answered by one that nobody answers; 900 and 901 form a circle.
+    rows = [(1, i, i - 1, "user", str(i), 0.5) for i in range(300)] + [(1, 1000 + i, i, "assistant", "a", i / 300) for i in range(299)]
+    rows += [(1, 900, 901, "user", "x", 9.0), (1, 901, 900, "user", "x", 9.0)]
+    messages = spark.createDataFrame(rows, "tree long, id long, parent long, role string, text string, score double")
+    written = []
+    paths = chat.reply_paths
+    monkeypatch.setattr(chat, "reply_paths", lambda *args: written.append(paths(*args)) or written[0])
+    out = chat.format_conversations(messages, best=1).collect()
+    mean = {i: (0.5 * (i + 1) + i / 300) / (i + 2) for i in range(299)}
+    best = max(mean, key=lambda i: (round(mean[i], 12), -i))
+    assert [(r.rank, r.leaf) for r in out] == [(1, 1000 + best)] and written[0].count() == best + 2
+    monkeypatch.undo()
+    assert chat.format_conversations(messages).count() == 300
