@@ -13,6 +13,7 @@ import string
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallyloom.llm.components import stored
 
@@ -55,12 +56,15 @@ def benchmark_hits(
     ``start`` counts words from 0.  A window occurs if its words follow each other
     in the text, whatever their case (A-Z) and the punctuation between them.  NULL
     and empty texts and items hold nothing; equal items are reported together, and
-    NULL item ids are left out of ``items``.
+    NULL item ids are left out of ``items``.  The column ``text`` can also hold lists of
+    words made by ``plain_words``: texts are read twice, and a caller that has stored
+    their words spares splitting them each time.
     """
     windows = stored(item_windows(items, item_id, item_text, window).withColumn("nr", F.monotonically_increasing_id()),
                      "windows")
     vocabulary = stored(windows.select(F.explode("words").alias("word")).distinct(), "vocabulary")
-    texts = docs.select(F.col(id_col).alias("id"), plain_words(F.col(text)).alias("all"))
+    split = isinstance(docs.schema[text].dataType, ArrayType)
+    texts = docs.select(F.col(id_col).alias("id"), (F.col(text) if split else plain_words(F.col(text))).alias("all"))
     passes = -(-windows.count() // _WINDOWS_PER_PASS)
     if not passes:
         return docs.select(F.col(id_col).alias("id"), F.lit(0).alias("start"), F.lit(0).alias("length"),
@@ -80,7 +84,7 @@ def benchmark_hits(
     complete = keyed.groupBy("nr").agg(F.count("*").alias("known"))
     keyed = stored(
         keyed.withColumn("rank", F.row_number().over(rarest)).where("rank = 1").join(complete, "nr")
-        .where(F.col("known") == F.size("words")).select("nr", "word", "place", "words", "items"), "prefixes")
+        .where(F.col("known") == F.size("words")).select("nr", "word", "place", "words"), "prefixes")
 
     for i in range(passes):
         places = texts.select("id", "all", F.posexplode("all").alias("at", "word"))
@@ -89,9 +93,10 @@ def benchmark_hits(
             places.join(share(keyed, "nr", i), "word")
             .where((start >= 0) & (start + F.size("words") <= F.size("all")))
             .where(F.slice("all", F.greatest(start, F.lit(0)) + 1, F.size("words")) == F.col("words"))
-            .select("id", start.alias("start"), F.size("words").alias("length"), "items"))
+            .select("id", start.alias("start"), F.size("words").alias("length"), "nr"))
         found = here if found is None else found.union(here)
-    return found
+    # Any number of items can share a window, so their ids are not sent along with the windows.
+    return found.join(windows.select("nr", "items"), "nr").select("id", "start", "length", "items")
 
 
 def contamination(

@@ -71,9 +71,9 @@ def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Words and benchmark items that each document shares with the benchmark."""
-    docs = numbered(_table(spark, root, "documents").select("doc_id", "text"))
-    found = decontaminate.contamination(docs, _table(spark, root, "benchmark"), "row")
-    sizes = docs.select("row", "doc_id", F.size(decontaminate.plain_words(F.col("text"))).cast("long").alias("n_words"))
+    docs = numbered(_table(spark, root, "documents").select("doc_id", decontaminate.plain_words(F.col("text")).alias("words")))
+    found = decontaminate.contamination(docs, _table(spark, root, "benchmark"), "row", "words")
+    sizes = docs.select("row", "doc_id", F.size("words").cast("long").alias("n_words"))
     items = F.coalesce("items", F.array().cast("array<string>"))
     return sizes.join(found, "row", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.size(items).cast("long").alias("n_items"),

@@ -135,6 +135,8 @@ def test_contamination_against_brute_force(spark, docs, texts):
     table = spark.createDataFrame(items, "item_id long, text string")
     got = decontaminate.contamination(docs, table, window=5)
     assert {r.doc_id: (r.n_hit, r["items"]) for r in got.collect()} == expected
+    split = docs.withColumn("text", decontaminate.plain_words(docs["text"]))
+    assert sorted(decontaminate.contamination(split, table, window=5).collect()) == sorted(got.collect())
     assert decontaminate.contamination(docs, table.limit(0)).count() == 0
     assert decontaminate.contamination(docs.limit(0), table).count() == 0
     plan = got._jdf.queryExecution().toString()
