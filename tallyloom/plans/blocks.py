@@ -114,7 +114,7 @@ PARTITIONED_FILE_SQL = f"SELECT provincia, municipio, sexo, total, source_file F
 
 
 def report_round_trip(spark: SparkSession, root: str) -> DataFrame:
-    """A one-file ';' CSV report with header of a check's offending rows, read back."""
+    """A ';' CSV report with header of a check's offending rows, read back."""
     path = f"{new_run_dir(spark, 'report')}/violations"
     offenders = sex_violations(_lines(spark, root))
     export_report(offenders, path)

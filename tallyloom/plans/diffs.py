@@ -18,6 +18,7 @@ from tallyloom.operators.diff import (
 )
 from tallyloom.operators.gate import quality_gate
 from tallyloom.operators.typos import typo_pairs
+from tallyloom.operators.unchanged import without_unchanged_parts
 from tallyloom.plans.sqltext import diff_sql, n_sql
 from tallyloom.session import new_run_dir
 from tallyloom.sources.census import (
@@ -50,6 +51,12 @@ def revision_diff(spark: SparkSession, root: str, year: object = "2024") -> Data
     return snapshot_diff(_old_2024(spark, root, year), _revision(spark, root), KEY_COLUMNS)
 
 
+def republication_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Change rows between the 2024 file and its republication, joining only the parts of them that differ."""
+    old, new = without_unchanged_parts(_old_2024(spark, root), _revision(spark, root), KEY_COLUMNS)
+    return snapshot_diff(old, new, KEY_COLUMNS)
+
+
 def revision_diff_gate(spark: SparkSession, root: str, report_path: str | None = None,
                        raise_on_failure: bool = False) -> DataFrame:
     """Gate the 2024 file against its republication.

@@ -43,12 +43,12 @@ def write_file(
     writer.save(path)
 
 
-def export_report(df: DataFrame, path: str, sep: str = ";", single_file: bool = True) -> None:
+def export_report(df: DataFrame, path: str, sep: str = ";", single_file: bool = False) -> None:
     """Replace the CSV report at ``path`` with the rows of ``df``, header included.
 
-    With ``single_file`` the rows are moved to one writer task after being computed
-    in parallel (``repartition(1)``, not ``coalesce(1)``, so upstream stages keep
-    their parallelism); otherwise each task writes its own part file.
+    Each task writes its own part file.  With ``single_file``, for small reports that
+    people open, the rows are moved to one writer task after being computed in parallel
+    (``repartition(1)``, not ``coalesce(1)``, so upstream stages keep their parallelism).
     """
     out = df.repartition(1) if single_file else df
     writer = out.write.mode("overwrite").option("header", "true").option("sep", sep)

@@ -9,6 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyloom.operators.diff import DiffSchemaError, diff_summary, snapshot_diff
+from tallyloom.operators.unchanged import without_unchanged_parts
+from tests.oracle import canon
 
 SCHEMA = "k1 string, k2 string, v string"
 KEYS = ["k1", "k2"]
@@ -125,3 +127,16 @@ def test_upserted_table_differs_from_source_only_by_removed_rows(spark, old, new
     labels = Counter(r.TIPO_CAMBIO for r in snapshot_diff(merged, n, ["k"]).collect())
     assert set(labels) <= {"ELIMINADO"}
     assert labels.get("ELIMINADO", 0) == len(set(old) - set(new))
+
+
+def test_unchanged_parts_stay_out_of_the_join(spark):
+    same = [(f"p{i % 7}", f"m{i}", str(i)) for i in range(3000)]
+    odd = [(None, "m1", "5"), ("p1", "twice", "1"), ("p1", "twice", "2"), ("p1", "again", "3"), ("p1", "again", "3")]
+    schema = "p string, m string, total string"
+    old = spark.createDataFrame(same + odd + [("p", "x", None), ("p", "gone", "1")], schema)
+    new = spark.createDataFrame(same[::-1] + odd + [("p", "x", ""), ("p", "fresh", "1")], schema)
+    left, right = without_unchanged_parts(old, new, ["p", "m"])
+    assert left.count() < 20 and right.count() < 20
+    found, expected = snapshot_diff(left, right, ["p", "m"]), snapshot_diff(old, new, ["p", "m"])
+    assert canon(found.collect()) == canon(expected.collect())
+    assert found.count() == 7  # one modified, one gone, one fresh, two of the NULL key, two of the key with two lines
