@@ -30,7 +30,9 @@ def write_file(
     """Write ``df`` as a file dataset.
 
     ``partition_by`` takes one column name or a list.  Overwrite of a partitioned
-    path replaces every partition (static overwrite), as a plain overwrite does.
+    path replaces every partition (static overwrite), as a plain overwrite does; with
+    the option ``partitionOverwriteMode`` set to ``dynamic`` it replaces only those that
+    ``df`` has rows for, so loading a date again leaves one copy of it and all others.
     """
     if mode not in SAVE_MODES:
         raise ValueError(f"unknown save mode {mode!r}; expected one of {SAVE_MODES}")
