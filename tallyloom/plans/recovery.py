@@ -100,7 +100,8 @@ def migrated_history(lines: DataFrame) -> DataFrame:
     renewed = {"domain": F.coalesce(F.col("object")["domain"], F.lit(DOMAIN)), "total": total}
     others = F.map_filter("object", lambda name, value: ~name.isin(list(renewed)) & value.isNotNull())
     new = F.map_filter(F.create_map(*[x for name, value in renewed.items() for x in (F.lit(name), value)]), lambda _, v: v.isNotNull())
-    return read.join(dates, "load_date").select(
+    # A row for each date: a join by shuffle would send a whole partition to one task.
+    return read.join(F.broadcast(dates), "load_date").select(
         "load_date", "file_name", F.to_json(F.map_concat(others, new)).alias("line"), F.col("line").alias("was"))
 
 
