@@ -1,5 +1,6 @@
 """Jobs that move each row no more often, and to no fewer tasks, than they need; all rows here are made up."""
 
+from tallyloom.operators.merge import merge_upsert
 from tallyloom.plans.recovery import migrated_history
 
 KEYS, LINE = ["provincia", "municipio", "sexo"], "provincia string, municipio string, sexo string, total string"
@@ -18,3 +19,18 @@ def test_migration_keeps_a_load_date_spread_over_tasks(spark):
         assert "BroadcastHashJoin" in plan(new) and "SortMergeJoin" not in plan(new)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_whole_load_merges_alike_with_fewer_shuffles(spark):
+    target = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), ("b", 3, "z"), (None, 4, "n")], "k string, v int, flag string")
+    source = spark.createDataFrame([("a", None, "s"), ("c", 9, "t"), (None, 8, "u")], "k string, v int, added string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        two_joins, one_join = merge_upsert(target, source, ["k"]), merge_upsert(target, source, ["k"], whole_load=True)
+        shuffles = [plan(df).count("Exchange hashpartitioning") for df in (one_join, two_joins)]
+        rows = lambda df: sorted(map(str, df.collect()))
+        assert one_join.columns == two_joins.columns and rows(one_join) == rows(two_joins)
+        assert shuffles[0] == 2 < shuffles[1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
