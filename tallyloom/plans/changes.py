@@ -125,11 +125,16 @@ LATE_CORRECTION_UPSERT_SQL = (
 )
 
 
+# Parts of the key space by which lines are told apart before they are moved.
+_KEY_PARTS = 1 << 20
+
+
 def suspect_row_trace(spark: SparkSession, root: str) -> DataFrame:
     """Every delivered line behind the keyed table's rows that are flagged as suspect.
 
-    ``in_table`` says whether the table holds the line's total for its key.  Keys are
-    few beside the lines, so only their lines leave the scan once Spark sees their size.
+    ``in_table`` says whether the table holds the line's total for its key.  Lines are
+    first held against the hashes of the suspect keys, at most ``_KEY_PARTS`` numbers that
+    every task gets, so that only lines that may have such a key are moved for the join.
     """
     table = census_table(spark, root, "census_keyed").where(all_not_null(KEY_COLUMNS))
     suspect = table.where("quality_flag = 'suspect'").select(*KEY_COLUMNS).distinct()
@@ -140,6 +145,8 @@ def suspect_row_trace(spark: SparkSession, root: str) -> DataFrame:
         own = census_table(spark, root, name).select(
             F.lit(name).alias("source"), "row_id", "source_file", F.col(delivered).alias("delivered_at"), *FILE_COLUMNS)
         found = own if found is None else found.unionByName(own)
+    part = F.pmod(F.xxhash64(*KEY_COLUMNS), F.lit(_KEY_PARTS)).cast("int").alias("part")
+    found = found.withColumn("part", part).join(F.broadcast(suspect.select(part).distinct()), "part", "left_semi")
     known = F.when(F.col("total").isNull(), F.col("has_null")).otherwise(F.array_contains("totals", F.col("total")))
     return found.join(totals, KEY_COLUMNS).select(
         "source", "row_id", "source_file", "delivered_at", *FILE_COLUMNS, known.alias("in_table"))

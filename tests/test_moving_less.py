@@ -1,6 +1,9 @@
 """Jobs that move each row no more often, and to no fewer tasks, than they need; all rows here are made up."""
 
+import datetime as dt
+
 from tallyloom.operators.merge import merge_upsert
+from tallyloom.plans.changes import suspect_row_trace
 from tallyloom.plans.recovery import migrated_history
 
 KEYS, LINE = ["provincia", "municipio", "sexo"], "provincia string, municipio string, sexo string, total string"
@@ -34,3 +37,17 @@ def test_whole_load_merges_alike_with_fewer_shuffles(spark):
         assert shuffles[0] == 2 < shuffles[1]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_trace_leaves_lines_of_other_keys_where_they_are(spark, tmp_dir):
+    at = dt.datetime(2024, 1, 1)
+    keyed = [("p", "m", "H", "1", "suspect"), ("p", "n", "H", "1", None)]
+    spark.createDataFrame(keyed, f"{LINE}, quality_flag string").write.parquet(f"{tmp_dir}/census_keyed.parquet")
+    for table, when in (("census_rows", "ingested_at"), ("census_revisions", "published_at")):
+        lines = [(1, "f", at, "p", "m", "H", "1"), (2, "f", at, "p", "m", "H", None), (3, "f", at, "p", "n", "H", "1")]
+        spark.createDataFrame(lines, f"row_id bigint, source_file string, {when} timestamp_ntz, {LINE}").write.parquet(f"{tmp_dir}/{table}.parquet")
+    found = suspect_row_trace(spark, tmp_dir)
+    first_plan = plan(found)
+    assert sorted((r.source, r.row_id, r.in_table) for r in found.collect()) == [
+        ("census_revisions", 1, True), ("census_revisions", 2, False), ("census_rows", 1, True), ("census_rows", 2, False)]
+    assert "LeftSemi, BuildRight" in first_plan
