@@ -474,7 +474,9 @@ def clean_population_release(spark: SparkSession, root: str, out_dir: str | None
     status = F.when(~complete, "incomplete").when(F.col("known") == 2, "derived").when(
         F.coalesce(F.try_add(men, women) == all_, F.lit(False)), "delivered").otherwise("conflict")
 
-    coded = read.where(F.col("code").isNotNull())
+    # Texts are counted before they are joined: places are few beside the lines that name them.
+    places = rows.groupBy("municipio", "provincia").agg(F.count(F.lit(1)).alias("lines"))
+    coded = places.withColumn("_town", F.struct("municipio")).join(towns.where(F.col("code").isNotNull()), "_town")
     provinces = rows.select("provincia").distinct().select(F.struct("provincia").alias("_province"), normalize_name("provincia").alias("province"))
     names = _most_frequent(coded, "name").join(_most_frequent(
         coded.withColumn("_province", F.struct("provincia")).join(provinces, "_province"), "province"), "code", "full")
@@ -485,8 +487,8 @@ def clean_population_release(spark: SparkSession, root: str, out_dir: str | None
 
 
 def _most_frequent(rows: DataFrame, column: str) -> DataFrame:
-    """Each code's most frequent text in ``column``; the smallest of equally frequent ones."""
-    counts = rows.where(F.col(column).isNotNull()).groupBy("code", column).agg((-F.count(F.lit(1))).alias("n"))
+    """Each code's most frequent text in ``column`` by ``lines``; the smallest of equally frequent ones."""
+    counts = rows.where(F.col(column).isNotNull()).groupBy("code", column).agg((-F.sum("lines")).alias("n"))
     return counts.groupBy("code").agg(F.min(F.struct("n", column))[column].alias(column))
 
 

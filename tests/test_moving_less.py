@@ -4,6 +4,7 @@ import datetime as dt
 
 from tallyloom.operators.merge import merge_upsert
 from tallyloom.plans.changes import suspect_row_trace
+from tallyloom.plans.deliveries import _most_frequent
 from tallyloom.plans.recovery import migrated_history
 
 KEYS, LINE = ["provincia", "municipio", "sexo"], "provincia string, municipio string, sexo string, total string"
@@ -39,6 +40,11 @@ def test_whole_load_merges_alike_with_fewer_shuffles(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_most_frequent_text_counts_lines(spark):
+    counted = spark.createDataFrame([("1", "b", 5), ("1", "a", 2), ("1", "a", 2), ("2", "d", 1), ("2", "c", 1)], "code string, name string, lines bigint")
+    assert {tuple(r) for r in _most_frequent(counted, "name").collect()} == {("1", "b"), ("2", "c")}
+
+
 def test_trace_leaves_lines_of_other_keys_where_they_are(spark, tmp_dir):
     at = dt.datetime(2024, 1, 1)
     keyed = [("p", "m", "H", "1", "suspect"), ("p", "n", "H", "1", None)]
