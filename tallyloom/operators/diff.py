@@ -152,6 +152,31 @@ def tagged_summary(tagged: DataFrame, keys: list[str], columns: list[str], by: l
     )
 
 
+def consecutive_summary(lines: DataFrame, step: str, keys: list[str], columns: list[str], first: int, last: int) -> DataFrame:
+    """``diff_summary`` of every snapshot from ``first`` to ``last`` with the one before it, in one go.
+
+    ``lines`` holds all snapshots, told apart by the whole number in ``step``.  Each distinct
+    line is one row with its copies in every snapshot, so no line is moved once for the
+    comparison it is new in and again for the one it is old in.
+    """
+    steps, pairs = range(first - 1, last + 1), range(first, last + 1)
+    per_line = lines.groupBy(*[col_of(c) for c in columns]).agg(
+        *[F.count(F.when(col_of(step) == s, F.lit(1))).alias(f"_n{s}") for s in steps])
+    per_key = per_line.groupBy(*[col_of(k) for k in keys]).agg(
+        *[F.sum(f"_n{s}").alias(f"_n{s}") for s in steps],
+        *[F.sum(F.col(f"_n{s - 1}") * F.col(f"_n{s}")).alias(f"_same{s}") for s in pairs])
+    alone, counts = ~all_not_null(keys), {}
+    for s in pairs:
+        old, new = F.col(f"_n{s - 1}"), F.col(f"_n{s}")
+        counts[s, MODIFIED] = F.when(~alone, old * new - F.col(f"_same{s}"))
+        counts[s, REMOVED] = F.when(alone | (new == 0), old)
+        counts[s, ADDED] = F.when(alone | (old == 0), new)
+    totals = per_key.agg(*[F.sum(n).alias(f"{label}{s}") for (s, label), n in counts.items()])
+    rows = F.array(*[F.struct(F.lit(s).alias(step), F.lit(label).alias(LABEL_COLUMN), F.col(f"{label}{s}").alias("count"))
+                     for s, label in counts])
+    return totals.select(F.inline(rows)).where("count > 0")
+
+
 def change_keys(changes: DataFrame, keys: list[str]) -> DataFrame:
     """Key columns taken from the old side when not NULL, else from the new side."""
     return changes.select(

@@ -9,12 +9,11 @@ from tallyloom.functions.numbers import parse_grouped_int
 from tallyloom.operators.diff import (
     LABEL_COLUMN,
     MODIFIED,
-    SIDE,
     change_keys,
+    consecutive_summary,
     counted_pairs,
     diff_summary,
     snapshot_diff,
-    tagged_summary,
 )
 from tallyloom.operators.gate import quality_gate
 from tallyloom.operators.typos import typo_pairs
@@ -29,6 +28,7 @@ from tallyloom.sources.census import (
     by_sex,
     census_table,
     file_year,
+    year_file_name,
     year_lines,
 )
 
@@ -139,27 +139,17 @@ def year_over_year_diff_all(spark: SparkSession, root: str, first: int = FIRST_Y
                             last: int = LAST_YEAR) -> DataFrame:
     """Change counts between every pair of consecutive yearly files, in one job.
 
-    Each line is read once and tagged with the comparison it is the new side of
-    (its own year) and the one it is the old side of (the next year) in a single
-    scan; the year joins the key, so all comparisons are counted by the same two
-    aggregations, with no join.
+    Lines are counted by year and content in a single scan, and all comparisons are
+    taken from those counts, with no join.
     """
-    lines = census_table(spark, root, "census_rows").select(file_year().alias("_y"), *FILE_COLUMNS)
-    roles = F.array(
-        F.struct(F.col("_y").alias("year"), F.lit(2).alias(SIDE)),
-        F.struct((F.col("_y") + 1).alias("year"), F.lit(1).alias(SIDE)),
-    )
-    tagged = (
-        lines.select(F.explode(roles).alias("_r"), *FILE_COLUMNS)
-        .select("_r.year", f"_r.{SIDE}", *FILE_COLUMNS)
-        .filter(F.col("year").between(first, last))
-    )
-    return tagged_summary(tagged, ["year"] + KEY_COLUMNS, ["year"] + FILE_COLUMNS, by=["year"])
+    files = [year_file_name(year) for year in range(first - 1, last + 1)]
+    lines = census_table(spark, root, "census_rows").where(F.col("source_file").isin(files))
+    return consecutive_summary(lines.select(file_year().alias("year"), *FILE_COLUMNS), "year", KEY_COLUMNS, FILE_COLUMNS, first, last)
 
 
 _YEARLY_LINES = (
     "SELECT CAST(regexp_extract(source_file, '([0-9]{4})', 1) AS INTEGER) AS y, provincia, municipio, sexo, total "
-    "FROM census_rows"
+    "FROM census_rows WHERE regexp_full_match(source_file, 'poblacion[0-9]{4}\\.csv')"
 )
 YEAR_OVER_YEAR_DIFF_ALL_SQL = (
     "SELECT CAST(COALESCE(old_year, new_year) AS INTEGER) AS year, TIPO_CAMBIO, COUNT(*) AS count FROM ("

@@ -2,9 +2,13 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from tallyloom.operators.diff import consecutive_summary, diff_summary
 from tallyloom.operators.merge import merge_upsert
 from tallyloom.plans.changes import suspect_row_trace
 from tallyloom.plans.deliveries import _most_frequent
+from tallyloom.plans.diffs import year_over_year_diff_all
 from tallyloom.plans.recovery import migrated_history
 
 KEYS, LINE = ["provincia", "municipio", "sexo"], "provincia string, municipio string, sexo string, total string"
@@ -40,6 +44,23 @@ def test_whole_load_merges_alike_with_fewer_shuffles(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_consecutive_summary_counts_as_single_comparisons_do(spark):
+    rows = [(2020, "p", "m", "H", "1"), (2020, "p", "m", "H", "2"), (2020, None, "m", "H", "1"), (2020, "p", "gone", "H", None),
+            (2021, "p", "m", "H", "1"), (2021, None, "m", "H", "1"), (2021, "p", "new", "H", None),
+            (2022, "p", "m", "H", "3"), (2022, "p", "new", "H", None), (2022, "p", "new", "H", None)]
+    lines = spark.createDataFrame(rows, f"year int, {LINE}")
+    got = {tuple(r) for r in consecutive_summary(lines, "year", KEYS, [*KEYS, "total"], 2021, 2022).collect()}
+    of = lambda year: lines.where(F.col("year") == year).drop("year")
+    assert got == {(year, *r) for year in (2021, 2022) for r in diff_summary(of(year - 1), of(year), KEYS).collect()}
+
+
+def test_yearly_comparison_takes_only_the_yearly_files(spark, tmp_dir):
+    rows = [("poblacion2023.csv", "p", "m", "H", "1"), ("poblacion2024.csv", "p", "m", "H", "2"), ("poblacion2024_rev1.csv", "p", "m", "H", "3")]
+    spark.createDataFrame(rows, f"source_file string, {LINE}").write.parquet(f"{tmp_dir}/census_rows.parquet")
+    got = {tuple(r) for r in year_over_year_diff_all(spark, tmp_dir).collect()}
+    assert got == {(2023, "NUEVO", 1), (2024, "MODIFICADO", 1)}
+
+
 def test_most_frequent_text_counts_lines(spark):
     counted = spark.createDataFrame([("1", "b", 5), ("1", "a", 2), ("1", "a", 2), ("2", "d", 1), ("2", "c", 1)], "code string, name string, lines bigint")
     assert {tuple(r) for r in _most_frequent(counted, "name").collect()} == {("1", "b"), ("2", "c")}
