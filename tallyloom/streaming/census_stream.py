@@ -8,8 +8,10 @@ duplicates a line:
 * raw landing      - file sink (exactly once through its commit log);
 * keyed upsert     - each batch merged newest-wins into a versioned table;
 * line dedup       - each batch's first copies appended unless already landed;
-* running counts and consistency - stateful aggregations whose complete result
-  replaces a versioned table each batch;
+* running counts   - a stateful aggregation whose complete result replaces a
+  versioned table each batch;
+* consistency      - each batch lands its largest numbers per group, from which the
+  violations of the files it brought lines of are found anew;
 * hourly counts    - event-time windows with a watermark; lines later than the
   allowed delay are dropped by Spark;
 * episodes         - each batch lands the newest number of every group, date and
@@ -36,7 +38,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.functions.keys import all_not_null
 from tallyloom.functions.numbers import parse_grouped_int
-from tallyloom.operators.consistency import SEX_LABELS, SEX_PARTS, SEX_TOTAL, holds, sex_wide
+from tallyloom.operators.consistency import SEX_LABELS, SEX_PARTS, SEX_TOTAL, holds, sex_wide, violations
 from tallyloom.operators.latest import pick_per_key
 from tallyloom.sinks.folders import committed
 from tallyloom.sinks.tables import TableStore
@@ -55,6 +57,8 @@ LINE_SCHEMA = T.StructType(
 )
 LINE_COLUMNS = [f.name for f in LINE_SCHEMA.fields]
 CONTENT_COLUMNS = ["source_file"] + FILE_COLUMNS
+GROUPS = ["source_file", "provincia", "municipio"]
+_WIDE = "source_file string, provincia string, municipio string, ambos_sexos bigint, hombres bigint, mujeres bigint"
 
 
 def line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -194,35 +198,36 @@ def running_file_counts(lines: DataFrame, store: TableStore, table: str, checkpo
 def running_sex_consistency(lines: DataFrame, store: TableStore, table: str, checkpoint: str) -> StreamingQuery:
     """Current consistency violations per file, (province, municipality), as lines arrive.
 
-    Late lines count whenever they arrive: the widened groups live in the
-    stream's state without a watermark.  In update mode each batch brings only
-    the groups it changed; the violations table drops those groups (NULL-safe on
-    the group key) and takes back the ones that still violate, so a batch costs
-    the violations plus the changed groups, not every group ever seen.
+    Each batch lands its largest numbers per group in the folder ``<table>_numbers``
+    beside the table, so late lines count whenever they arrive and nothing has to stay in
+    memory between batches.  The violations of the files that a batch has lines of are then
+    found anew from all numbers landed; those of other files stay as they are.
     """
-    groups = ["source_file", "provincia", "municipio"]
-    wide = sex_wide(lines, groups)
+    numbers = f"{store.root}/{table}_numbers"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*batch.columns)
-        violating = changed.filter(~holds(SEX_TOTAL, SEX_PARTS))
+        landed = f"{numbers}/batch={batch_id}"
+        sex_wide(batch, GROUPS).write.mode("overwrite").parquet(landed)
+        files = F.broadcast(batch.sparkSession.read.schema(_WIDE).parquet(landed).select(F.col("source_file").alias("_file")).distinct())
+        of_batch = F.col("source_file").eqNullSafe(F.col("_file"))
+        found = violations(_largest_numbers(read_landed(batch.sparkSession, numbers, _WIDE).join(files, of_batch, "left_semi")),
+                           SEX_TOTAL, SEX_PARTS)
         if store.exists(table):
-            current = store.read(table)
-            keep = current.join(changed, [current[g].eqNullSafe(changed[g]) for g in groups], "left_anti")
-            merged = keep.unionByName(violating)
-        else:
-            merged = violating
-        store.overwrite(table, merged.checkpoint(eager=True), run_id=batch_id)
+            found = store.read(table).join(files, of_batch, "left_anti").unionByName(found)
+        store.overwrite(table, found, run_id=batch_id)
 
     return (
-        wide.writeStream.outputMode("update")
-        .foreachBatch(apply)
+        lines.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
+def _largest_numbers(wide: DataFrame) -> DataFrame:
+    return wide.groupBy(*GROUPS).agg(*[F.max(name).alias(name) for name in SEX_LABELS.values()])
+
+
 def hourly_counts(lines: DataFrame, out_dir: str, checkpoint: str, delay: str = "2 hours") -> StreamingQuery:
     """Lines per file and landing hour, with an event-time watermark on ``ingested_at``.
 
@@ -255,7 +260,6 @@ def read_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
     return landed.groupBy("source_file", "hour_start", "hour_end").agg(F.max("lines").alias("lines"))
 
 
-GROUPS = ["source_file", "provincia", "municipio"]
 _DAILY = ("source_file string, provincia string, municipio string, day date, sexo string, "
           "newest struct<ingested_at:timestamp_ntz,row_id:bigint,number:bigint>")
 

@@ -139,6 +139,22 @@ def test_dedup_keeps_the_smaller_row_of_equal_times_across_batches(spark, tmp_di
     assert [r.row_id for r in cs.read_dedup(spark, f"{tmp_dir}/out").collect()] == [3]
 
 
+def test_running_consistency_keeps_no_groups_between_batches(spark, tmp_dir):
+    import datetime as dt
+    import os
+
+    store = TableStore(spark, f"{tmp_dir}/tables")
+    # made-up deliveries: a group that is complete only with its late line, one without a province, another file
+    batches = [[(1, "f.csv", "a", "Ambos sexos", "3"), (2, "f.csv", "a", "Hombres", "1"), (3, "f.csv", None, "Hombres", "1"),
+                (4, "g.csv", "a", "Hombres", "5")],
+               [(5, "f.csv", "a", "Mujeres", "2")]]
+    for n, rows in enumerate(batches):
+        _stage(spark, f"{tmp_dir}/in", [(i, f, dt.datetime(2025, 1, 1 + n), p, "m", sex, total) for i, f, p, sex, total in rows])
+        cs.run_until_caught_up(cs.running_sex_consistency(cs.line_stream(spark, f"{tmp_dir}/in", 1), store, "viol", f"{tmp_dir}/cp"))
+    assert {tuple(r) for r in store.read("viol").collect()} == {("f.csv", None, "m", None, 1, None), ("g.csv", "a", "m", None, 5, None)}
+    assert not os.path.exists(f"{tmp_dir}/cp/state")
+
+
 def test_gate_writes_its_verdict(spark, tmp_dir):
     import json
 
