@@ -160,7 +160,8 @@ def read_keyed(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def first_copies(lines: DataFrame) -> DataFrame:
     """The first line (ingested_at, then row_id) of each content, NULL equal to NULL."""
-    first = lines.groupBy(*CONTENT_COLUMNS).agg(F.min(F.struct("ingested_at", "row_id")).alias("first"))
+    # The lines get sorted by these columns: what tells most apart comes first.
+    first = lines.groupBy("municipio", "source_file", "sexo", "total", "provincia").agg(F.min(F.struct("ingested_at", "row_id")).alias("first"))
     return first.select("first.row_id", "source_file", "first.ingested_at", *FILE_COLUMNS).select(*LINE_COLUMNS)
 
 

@@ -155,6 +155,20 @@ def test_running_consistency_keeps_no_groups_between_batches(spark, tmp_dir):
     assert not os.path.exists(f"{tmp_dir}/cp/state")
 
 
+def _first_sorted_by(df):
+    """The first column of every sort in the plan."""
+    return {part.split("#")[0] for part in df._jdf.queryExecution().executedPlan().toString().split(" Sort [")[1:]}
+
+
+def test_first_copies_are_sorted_by_what_tells_lines_apart(spark):
+    # made-up lines: two copies, and one that differs only in which column is NULL
+    lines = spark.createDataFrame([(2, "f", None, "x", None, "s", "1"), (1, "f", None, "x", None, "s", "1"), (3, "f", None, None, "x", "s", "1")],
+                                  cs.LINE_SCHEMA)
+    first = cs.first_copies(lines)
+    assert _first_sorted_by(first) == {"municipio"}
+    assert sorted(r.row_id for r in first.collect()) == [1, 3]
+
+
 def test_gate_writes_its_verdict(spark, tmp_dir):
     import json
 
