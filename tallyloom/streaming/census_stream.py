@@ -279,7 +279,9 @@ def land_daily_numbers(lines: DataFrame, out_dir: str, checkpoint: str) -> Strea
 
 
 def _newest_numbers(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*GROUPS, "day", "sexo").agg(F.max("newest").alias("newest"))
+    # The rows get sorted by these columns: what tells most apart comes first.
+    newest = rows.groupBy("municipio", "source_file", "day", "sexo", "provincia").agg(F.max("newest").alias("newest"))
+    return newest.select(*GROUPS, "day", "sexo", "newest")
 
 
 def read_daily_numbers(spark: SparkSession, out_dir: str) -> DataFrame:

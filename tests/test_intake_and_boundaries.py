@@ -132,5 +132,7 @@ def test_corrections_open_and_close_violations(spark, tmp_dir):
         _arrive(spark, tmp_dir, day)
         cs.run_until_caught_up(cs.land_daily_numbers(cs.line_stream(spark, f"{tmp_dir}/in", 1), f"{tmp_dir}/daily", f"{tmp_dir}/cp"))
         cs.compact(spark, f"{tmp_dir}/daily", cs.read_daily_numbers)
+    landed = cs.read_daily_numbers(spark, f"{tmp_dir}/daily")._jdf.queryExecution().executedPlan().toString()
+    assert " Sort [municipio#" in landed and " Sort [source_file#" not in landed  # one file has most lines of a batch
     got = {(r.municipio, r.opened_on.day, r.closed_on and r.closed_on.day) for r in cs.violation_episodes(spark, f"{tmp_dir}/daily").collect()}
     assert got == {("Alba", 1, 2), ("Alba", 4, 7), ("Beta", 8, None)}
