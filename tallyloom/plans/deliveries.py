@@ -113,8 +113,11 @@ LATE_ROW_REPORT_SQL = (
 def duplicate_line_report(spark: SparkSession, root: str) -> DataFrame:
     """Line contents delivered two or more times within the same file."""
     cols = ["source_file"] + FILE_COLUMNS
+    # Counting hashes takes a fraction of the memory of counting texts; only lines with a repeated one can have copies.
+    lines = _rows(spark, root).withColumn("_hash", F.xxhash64(*cols))
+    repeated = lines.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2")
     return (
-        _rows(spark, root)
+        lines.join(repeated, "_hash", "left_semi")
         .groupBy(*cols)
         .agg(
             F.count(F.lit(1)).alias("copies"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators.diff import consecutive_summary, diff_summary
 from tallyloom.operators.merge import merge_upsert
 from tallyloom.plans.changes import suspect_row_trace
-from tallyloom.plans.deliveries import _most_frequent
+from tallyloom.plans.deliveries import _most_frequent, duplicate_line_report
 from tallyloom.plans.diffs import year_over_year_diff_all
 from tallyloom.plans.recovery import migrated_history
 
@@ -61,6 +61,16 @@ def test_yearly_comparison_takes_only_the_yearly_files(spark, tmp_dir):
     assert got == {(2023, "NUEVO", 1), (2024, "MODIFICADO", 1)}
 
 
+def test_only_lines_with_a_repeated_hash_are_compared_as_text(spark, tmp_dir):
+    at = lambda day: dt.datetime(2024, 1, day)
+    # The third and fourth line differ only in which column is NULL, so their hashes are equal.
+    rows = [(at(2), "f", "p", None, "H", "1"), (at(1), "f", "p", None, "H", "1"), (at(3), "f", "x", None, "H", "1"), (at(4), "f", None, "x", "H", "1")]
+    spark.createDataFrame(rows, f"ingested_at timestamp_ntz, source_file string, {LINE}").write.parquet(f"{tmp_dir}/census_rows.parquet")
+    report = duplicate_line_report(spark, tmp_dir)
+    assert [tuple(r) for r in report.collect()] == [("f", "p", None, "H", "1", 2, at(1), at(2))]
+    assert "LeftSemi" in plan(report)
+
+
 def test_most_frequent_text_counts_lines(spark):
     counted = spark.createDataFrame([("1", "b", 5), ("1", "a", 2), ("1", "a", 2), ("2", "d", 1), ("2", "c", 1)], "code string, name string, lines bigint")
     assert {tuple(r) for r in _most_frequent(counted, "name").collect()} == {("1", "b"), ("2", "c")}
