@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tallyloom.operators.diff import consecutive_summary, diff_summary
@@ -9,7 +10,9 @@ from tallyloom.operators.merge import merge_upsert
 from tallyloom.plans.changes import suspect_row_trace
 from tallyloom.plans.deliveries import _most_frequent, duplicate_line_report
 from tallyloom.plans.diffs import year_over_year_diff_all
+from tallyloom.plans.loads import _newest_delivery
 from tallyloom.plans.recovery import migrated_history
+from tallyloom.sinks.tables import TableStore
 
 KEYS, LINE = ["provincia", "municipio", "sexo"], "provincia string, municipio string, sexo string, total string"
 
@@ -44,6 +47,26 @@ def test_whole_load_merges_alike_with_fewer_shuffles(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_whole_load_moves_its_lines_only_once(spark, tmp_dir):
+    rows = [("a", "m", "H", "1", "f", dt.datetime(2024, 1, 1), 1), ("a", "m", "H", "2", "f", dt.datetime(2024, 1, 2), 2),
+            (None, "m", "H", "3", "f", dt.datetime(2024, 1, 1), 3), (None, "m", "H", "3", "f", dt.datetime(2024, 1, 1), 4)]
+    lines = spark.createDataFrame(rows, f"{LINE}, source_file string, ingested_at timestamp_ntz, row_id bigint")
+    table = spark.createDataFrame([("a", "m", "H", "0", "ok"), (None, "m", "H", "9", "ok")], f"{LINE}, flag string")
+    newest, keyless = _newest_delivery(lines)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if both were large
+    try:
+        assert plan(merge_upsert(table, newest, KEYS, whole_load=True)).count("Exchange hashpartitioning") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    store = TableStore(spark, tmp_dir)
+    store.adopt("t", table)
+    record = store.upsert("t", newest, KEYS, unique_source=True, whole_load=True, only_inserted=keyless)
+    assert (record.rows_in, record.rows_after) == (3, 4)
+    assert sorted(map(str, store.read("t").select("provincia", "total", "flag").collect())) == sorted(
+        str(Row(provincia=p, total=t, flag=f)) for p, t, f in [("a", "2", "ok"), (None, "9", "ok"), (None, "3", None), (None, "3", None)])
+
+
 def test_consecutive_summary_counts_as_single_comparisons_do(spark):
     rows = [(2020, "p", "m", "H", "1"), (2020, "p", "m", "H", "2"), (2020, None, "m", "H", "1"), (2020, "p", "gone", "H", None),
             (2021, "p", "m", "H", "1"), (2021, None, "m", "H", "1"), (2021, "p", "new", "H", None),
