@@ -12,6 +12,7 @@ from tallyloom.plans.deliveries import _most_frequent, duplicate_line_report
 from tallyloom.plans.diffs import year_over_year_diff_all
 from tallyloom.plans.loads import _newest_delivery
 from tallyloom.plans.recovery import migrated_history
+from tallyloom.sinks import tables
 from tallyloom.sinks.tables import TableStore
 
 KEYS, LINE = ["provincia", "municipio", "sexo"], "provincia string, municipio string, sexo string, total string"
@@ -67,6 +68,35 @@ def test_whole_load_moves_its_lines_only_once(spark, tmp_dir):
         str(Row(provincia=p, total=t, flag=f)) for p, t, f in [("a", "2", "ok"), (None, "9", "ok"), (None, "3", None), (None, "3", None)])
 
 
+def test_next_whole_load_leaves_the_table_where_it_is(spark, tmp_dir, monkeypatch):
+    plans = []
+
+    def seen(*args):
+        merged = merge_upsert(*args)
+        plans.append(plan(merged))
+        return merged
+
+    monkeypatch.setattr(tables, "merge_upsert", seen)
+    store, named = TableStore(spark, tmp_dir), len(spark.catalog.listTables())
+    store.adopt("t", spark.createDataFrame([("a", "m", "H", "0", "ok"), ("a", "m", "H", "1", "copy"), (None, "m", "H", "9", "ok")], f"{LINE}, flag string"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if both were large
+    try:
+        for total in ("2", "3"):
+            load = spark.createDataFrame([("a", "m", "H", total), ("b", "m", total, total)], LINE)
+            keyless = spark.createDataFrame([(None, "m", "H", total)], LINE)
+            store.upsert("t", load, KEYS, unique_source=True, whole_load=True, only_inserted=keyless)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert [p.count("Exchange hashpartitioning") for p in plans] == [2, 1]
+    rows = lambda version: sorted((r.provincia or "", r.sexo, r.total, r.flag or "") for r in TableStore(spark, tmp_dir).read("t", version).collect())
+    first = [("", "H", "2", ""), ("", "H", "9", "ok"), ("a", "H", "2", "copy"), ("a", "H", "2", "ok"), ("b", "2", "2", "")]
+    assert rows(2) == first
+    assert rows(3) == sorted([("", "H", "2", ""), ("", "H", "3", ""), ("", "H", "9", "ok"), ("a", "H", "3", "copy"), ("a", "H", "3", "ok"),
+                              ("b", "2", "2", ""), ("b", "3", "3", "")])
+    assert len(spark.catalog.listTables()) == named
+
+
 def test_consecutive_summary_counts_as_single_comparisons_do(spark):
     rows = [(2020, "p", "m", "H", "1"), (2020, "p", "m", "H", "2"), (2020, None, "m", "H", "1"), (2020, "p", "gone", "H", None),
             (2021, "p", "m", "H", "1"), (2021, None, "m", "H", "1"), (2021, "p", "new", "H", None),
